@@ -393,3 +393,9 @@ def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
 def pack_documents(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return au.pack_documents(t["inspections"], t["packs"], t["remarks"])
+
+
+def incremental_returns_stream(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
+    """Drain the queue as a stream; each completed inspection with the batch that delivered it."""
+    from herdrecon.streaming.incremental import incremental_returns
+    return incremental_returns(spark, base, ctx or DEFAULT_CONTEXT)

@@ -95,9 +95,18 @@ def manifest_rows(spark: SparkSession, manifest: DataFrame, summary: DataFrame,
         F.col("file_name").alias("bcrd_file_name")).select(*MANIFEST_COLUMNS)
 
 
-def recover_interrupted(state: qo.RunState) -> tuple[qo.RunState, str | None]:
-    """Reset the latest claimed batch if it produced manifest rows."""
-    ref = qo.latest_claimed_ref(state.queue)
+def recover_interrupted(state: qo.RunState, skip_acknowledged: bool = False) -> tuple[qo.RunState, str | None]:
+    """Reset the latest claimed batch if it produced manifest rows.
+
+    With ``skip_acknowledged``, batches that already have ledger rows are
+    left alone: their remaining claimed rows are ones the inspection report
+    did not cover, and resetting the batch would drop a delivery on record.
+    """
+    queue = state.queue
+    if skip_acknowledged:
+        sent = state.ledger.select(F.col("bcr_file_ref").alias("_sent_ref")).distinct()
+        queue = queue.join(sent, queue["bciq_file_ref"] == sent["_sent_ref"], "left_anti")
+    ref = qo.latest_claimed_ref(queue)
     if ref is None:
         return state, None
     new_state, applied = qo.recover_batch(state, ref)
@@ -107,7 +116,7 @@ def recover_interrupted(state: qo.RunState) -> tuple[qo.RunState, str | None]:
 
 
 def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir: str | None = None,
-                        check_answers: bool = True) -> ExtractRun:
+                        check_answers: bool = True, skip_acknowledged: bool = False) -> ExtractRun:
     """Run one weekly extract over ``tables`` and return what it produced."""
     ctx = ctx or RunContext()
     check_batch_size(ctx.batch_size)
@@ -115,7 +124,7 @@ def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir:
     clock = StageClock()
 
     t0 = time.monotonic()
-    state, recovered = recover_interrupted(state_of(tables))
+    state, recovered = recover_interrupted(state_of(tables), skip_acknowledged)
     clock.record("recover", t0)
 
     t0 = time.monotonic()
