@@ -287,12 +287,14 @@ def animal_rows(tables: Tables, batch: Batch, ctx: RunContext) -> DataFrame:
     )
 
 
-ANIMAL_ORDER = ["i_id", "branch_order", "f_iad_id", F.col("t_iad_id").asc_nulls_first(),
-                F.col("effective_code").asc_nulls_first(), F.col("location").asc_nulls_first()]
+def animal_order() -> list[Column]:
+    """Line order: inspection, branch, observed row, registered row, effective code, location."""
+    return [F.col("i_id"), F.col("branch_order"), F.col("f_iad_id"), F.col("t_iad_id").asc_nulls_first(),
+            F.col("effective_code").asc_nulls_first(), F.col("location").asc_nulls_first()]
 
 
 def animal_report(tables: Tables, batch: Batch, ctx: RunContext) -> DataFrame:
-    return number_lines(animal_rows(tables, batch, ctx), ANIMAL_ORDER)
+    return number_lines(animal_rows(tables, batch, ctx), animal_order())
 
 
 def animal_field_frame(report: DataFrame) -> DataFrame:
