@@ -33,6 +33,13 @@ def _t(spark: SparkSession, base: str) -> Tables:
     return load_tables(spark, base)
 
 
+def _staged(tables: Tables) -> rp.Batch:
+    """The claimed batch's animal and finding rows, written once and shared by a report's stages."""
+    staged = rp.stage_batch(tables)
+    return rp.Batch(staged.ids, persist_table(staged.animals, "staged_animals"),
+                    persist_table(staged.findings, "staged_findings"))
+
+
 def _context(tables: Tables, ctx: RunContext | None = None) -> RunContext:
     """Reports built outside a run take the batch number the next run would assign."""
     ctx = ctx or DEFAULT_CONTEXT
@@ -323,33 +330,32 @@ def delivered_not_queued(spark: SparkSession, base: str) -> DataFrame:
 def batch_animals(spark: SparkSession, base: str) -> DataFrame:
     """Staged animal rows of the claimed batch, with the number of staged findings on every row."""
     t = _t(spark, base)
-    staged = rp.stage_batch(t)
-    animals = persist_table(staged.animals, "staged_animals")
-    findings = persist_table(staged.findings, "staged_findings")
+    staged = _staged(t)
+    animals, findings = staged.animals, staged.findings
     total = findings.agg(F.count(F.lit(1))).scalar()
     return animals.select("iad_id", "iad_i_id", "iad_direction", total.alias("batch_findings"))
 
 
 def inspection_report(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
     t = _t(spark, base)
-    return rp.inspection_report(t, rp.stage_batch(t), _context(t, ctx))
+    return rp.inspection_report(t, _staged(t), _context(t, ctx))
 
 
 def delimited_extract_lines(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
     t = _t(spark, base)
     ctx = _context(t, ctx)
-    report = rp.inspection_report(t, rp.stage_batch(t), ctx)
+    report = rp.inspection_report(t, _staged(t), ctx)
     return delimited_lines(rp.inspection_field_frame(report), rp.INSPECTION_FIELDS, "I", date_pattern=ctx.date_format)
 
 
 def holding_report(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
     t = _t(spark, base)
-    return rp.holding_report(t, rp.stage_batch(t), _context(t, ctx))
+    return rp.holding_report(t, _staged(t), _context(t, ctx))
 
 
 def animal_branches(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
     t = _t(spark, base)
-    rows = rp.animal_branches(t, rp.stage_batch(t), _context(t, ctx))
+    rows = rp.animal_branches(t, _staged(t), _context(t, ctx))
     return rows.select("branch", "list", "i_id", F.col("f_iad_id").alias("from_iad_id"),
                        F.col("t_iad_id").alias("to_iad_id"), "location", "code", "effective_code", "docs_retained")
 
@@ -362,7 +368,7 @@ def documents_retained(spark: SparkSession, base: str, ctx: RunContext | None =
 def animal_report(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
     t = _t(spark, base)
     ctx = _context(t, ctx)
-    report = rp.animal_report(t, rp.stage_batch(t), ctx)
+    report = rp.animal_report(t, _staged(t), ctx)
     return delimited_lines(rp.animal_field_frame(report), rp.ANIMAL_FIELDS, "A", date_pattern=ctx.date_format)
 
 

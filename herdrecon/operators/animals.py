@@ -168,13 +168,24 @@ def flag_matches(df: DataFrame, findings: DataFrame, name: str, i_col: str = "ia
                  tag_col: str = "iad_eartag_no", loc_col: str = "iad_location_code") -> DataFrame:
     """Add boolean ``name``: some finding has the row's inspection and tag and a matching location.
 
-    Built from a semi and an anti join over one shuffle, so a row matched by
-    several findings is neither repeated nor lost.
+    A finding with a NULL location applies at any location, so the keys are
+    split in two de-duplicated sets: (inspection, tag) for NULL locations and
+    (inspection, tag, location) for the rest. Two equality left joins then
+    neither repeat a row matched by several findings nor lose one, and the
+    small key sets can be broadcast.
     """
     keys = _finding_keys(findings)
-    cond = _match(df, keys, i_col, tag_col, loc_col)
-    return (df.join(keys, cond, "left_semi").withColumn(name, F.lit(True))
-            .unionByName(df.join(keys, cond, "left_anti").withColumn(name, F.lit(False))))
+    anywhere = (keys.filter(F.col("_k_loc").isNull()).select(F.col("_k_i_id").alias("_a_i"),
+                                                            F.col("_k_tag").alias("_a_tag"))
+                .distinct().withColumn("_a_hit", F.lit(True)))
+    at_loc = (keys.filter(F.col("_k_loc").isNotNull())
+              .select(F.col("_k_i_id").alias("_l_i"), F.col("_k_tag").alias("_l_tag"), F.col("_k_loc").alias("_l_loc"))
+              .withColumn("_l_hit", F.lit(True)))
+    j = (df.join(anywhere, (df[i_col] == anywhere["_a_i"]) & (df[tag_col] == anywhere["_a_tag"]), "left")
+         .join(at_loc, (F.col(i_col) == at_loc["_l_i"]) & (F.col(tag_col) == at_loc["_l_tag"])
+               & (F.col(loc_col) == at_loc["_l_loc"]), "left"))
+    hit = F.coalesce(F.col("_a_hit"), F.lit(False)) | F.coalesce(F.col("_l_hit"), F.lit(False))
+    return j.withColumn(name, hit).drop("_a_i", "_a_tag", "_a_hit", "_l_i", "_l_tag", "_l_loc", "_l_hit")
 
 
 def without_matches(df: DataFrame, findings: DataFrame, i_col: str = "iad_i_id",

@@ -55,25 +55,34 @@ def resolve_overrides(reportable: DataFrame) -> DataFrame:
     code. An ``OR`` row normally overrides itself and, as ``OROR``, drops
     out; it survives as a bare ``OR`` only when nothing pairs it.
 
-    Paired and unpaired rows come from a semi and an anti join over the same
-    shuffled input, so every finding lands in exactly one of them and no
-    fan-out has to be removed afterwards.
+    Whether a finding is overridden is found with two equality left joins
+    against de-duplicated override keys, one for overrides valid at any
+    location (NULL location) and one for overrides at a given location, so
+    a finding matched by several overrides is neither repeated nor lost.
     """
     f = (reportable
          .select("cir_i_id", "cir_bov_eartag", "cir_hh_field", "cir_location_code", "cir_domain",
                  F.col("cir_code").alias("code"))
          .distinct())
-    o = (f.filter(F.col("code") == F.lit(OVERRIDE_CODE))
-         .select(F.col("cir_i_id").alias("o_i_id"), F.col("cir_bov_eartag").alias("o_tag"),
-                 F.col("cir_hh_field").alias("o_field"), F.col("cir_location_code").alias("o_loc"))
-         .distinct())
-    cond = ((f["cir_i_id"] == o["o_i_id"]) & (f["cir_bov_eartag"] == o["o_tag"])
-            & (f["cir_hh_field"] == o["o_field"]) & loc_match(f["cir_location_code"], o["o_loc"]))
-    paired = (f.join(o, cond, "left_semi")
-              .withColumn("effective_code", F.concat(F.lit(OVERRIDE_CODE), F.col("code")))
-              .filter(F.col("effective_code") != F.lit(OVERRIDE_CODE + OVERRIDE_CODE)))
-    unpaired = f.join(o, cond, "left_anti").withColumn("effective_code", F.col("code"))
-    return paired.unionByName(unpaired).select(*RESOLVED_COLUMNS)
+    o = f.filter(F.col("code") == F.lit(OVERRIDE_CODE))
+    anywhere = (o.filter(F.col("cir_location_code").isNull())
+                .select(F.col("cir_i_id").alias("_a_i"), F.col("cir_bov_eartag").alias("_a_tag"),
+                        F.col("cir_hh_field").alias("_a_field"))
+                .distinct().withColumn("_a_hit", F.lit(True)))
+    at_loc = (o.filter(F.col("cir_location_code").isNotNull())
+              .select(F.col("cir_i_id").alias("_l_i"), F.col("cir_bov_eartag").alias("_l_tag"),
+                      F.col("cir_hh_field").alias("_l_field"), F.col("cir_location_code").alias("_l_loc"))
+              .distinct().withColumn("_l_hit", F.lit(True)))
+    j = (f.join(anywhere, (f["cir_i_id"] == anywhere["_a_i"]) & (f["cir_bov_eartag"] == anywhere["_a_tag"])
+                & (f["cir_hh_field"] == anywhere["_a_field"]), "left")
+         .join(at_loc, (F.col("cir_i_id") == at_loc["_l_i"]) & (F.col("cir_bov_eartag") == at_loc["_l_tag"])
+               & (F.col("cir_hh_field") == at_loc["_l_field"]) & (F.col("cir_location_code") == at_loc["_l_loc"]),
+               "left"))
+    paired = F.coalesce(F.col("_a_hit"), F.lit(False)) | F.coalesce(F.col("_l_hit"), F.lit(False))
+    effective = F.when(paired, F.concat(F.lit(OVERRIDE_CODE), F.col("code"))).otherwise(F.col("code"))
+    return (j.withColumn("effective_code", effective)
+            .filter(F.col("effective_code") != F.lit(OVERRIDE_CODE + OVERRIDE_CODE))
+            .select(*RESOLVED_COLUMNS))
 
 
 def resolve_overrides_by_animal_id(findings: DataFrame) -> DataFrame:

@@ -79,7 +79,14 @@ def tag_security_answers(answers: DataFrame) -> DataFrame:
     """Answers to the tag-security question with the number given per inspection."""
     return (answers.filter(F.col("aq_id") == F.lit(TAG_SECURITY_QUESTION))
             .groupBy("insp_id")
-            .agg(F.count(F.lit(1)).alias("answers"), F.first("answer").alias("answer")))
+            .agg(F.count(F.lit(1)).alias("answers"), F.first("answer").alias("answer"),
+                 F.count_if(F.col("answer") == F.lit("No")).alias("no_answers")))
+
+
+def conflicting_answers(per_inspection: DataFrame) -> DataFrame:
+    """Inspections whose repeated tag-security answers disagree on whether tags are insecure."""
+    return per_inspection.filter((F.col("answers") > 1) & (F.col("no_answers") > 0)
+                                 & (F.col("no_answers") < F.col("answers")))
 
 
 class SeveralAnswersError(ValueError):

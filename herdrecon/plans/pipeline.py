@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from herdrecon.context import RunContext, check_batch_size
 from herdrecon.operators import queue as qo
+from herdrecon.operators.inspections import conflicting_answers, tag_security_answers
 from herdrecon.plans import reports as rp
 from herdrecon.plans.export import delimited_lines, file_name, file_summary, write_extract
 from herdrecon.plans.state import persist_state, persist_table, state_of, with_state
@@ -64,10 +65,11 @@ class ExtractRun:
     recovered: str | None = None
 
 
-def report_lines(tables: Tables, batch: rp.Batch, ctx: RunContext, check_answers: bool = True) -> dict[str, DataFrame]:
+def report_lines(tables: Tables, batch: rp.Batch, ctx: RunContext,
+                 strict_answers: bool = False) -> dict[str, DataFrame]:
     """The numbered, pipe-delimited lines of the three files, keyed by file type."""
     ins = rp.inspection_report(tables, batch, ctx)
-    hol = rp.holding_report(tables, batch, ctx, check_answers)
+    hol = rp.holding_report(tables, batch, ctx, strict_answers)
     ani = rp.animal_report(tables, batch, ctx)
     return {
         "I": delimited_lines(rp.inspection_field_frame(ins), rp.INSPECTION_FIELDS, "I", date_pattern=ctx.date_format),
@@ -116,7 +118,7 @@ def recover_interrupted(state: qo.RunState, skip_acknowledged: bool = False) ->
 
 
 def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir: str | None = None,
-                        check_answers: bool = True, skip_acknowledged: bool = False) -> ExtractRun:
+                        strict_answers: bool = False, skip_acknowledged: bool = False) -> ExtractRun:
     """Run one weekly extract over ``tables`` and return what it produced."""
     ctx = ctx or RunContext()
     check_batch_size(ctx.batch_size)
@@ -150,7 +152,10 @@ def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir:
     clock.record("stage_batch", t0)
 
     out_dir = out_dir or fresh_path(spark, f"extract-{file_ref}")
-    lines = report_lines(run_tables, batch, ctx, check_answers)
+    t0 = time.monotonic()
+    answers = tag_security_answers(rp.in_batch(run_tables["answers"], "insp_id", batch.ids))
+    clock.record("tag_answer_conflicts", t0, conflicting_answers(answers).count())
+    lines = report_lines(run_tables, batch, ctx, strict_answers)
     t0 = time.monotonic()
     all_lines = lines["I"].unionByName(lines["H"]).unionByName(lines["A"])
     summary = file_summary(spark, all_lines, ctx.prefix, ctx.run_ts, file_ref).cache()

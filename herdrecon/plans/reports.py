@@ -116,8 +116,14 @@ HOLDING_FIELDS = HEADER_FIELDS + [
 ]
 
 
-def holding_rows(tables: Tables, batch: Batch, ctx: RunContext, check_answers: bool = True) -> DataFrame:
-    """One row per claimed queue row x inspection x pack x requested location, before numbering."""
+def holding_rows(tables: Tables, batch: Batch, ctx: RunContext, strict_answers: bool = False) -> DataFrame:
+    """One row per claimed queue row x inspection x pack x requested location, before numbering.
+
+    The insecure-tags flag is ``Yes`` when the inspection's tag-security
+    answers are all exactly ``No``. An inspection that answered more than
+    once with different answers gets no flag rather than a guessed one; with
+    ``strict_answers`` any repeated answer stops the report instead.
+    """
     insp = in_batch(tables["inspections"], "i_id", batch.ids)
     spine = batch_spine(tables["inspection_queue"], insp, in_batch(tables["packs"], "ipbd_i_id", batch.ids),
                         in_batch(tables["locations"], "rl_i_id", batch.ids))
@@ -135,10 +141,10 @@ def holding_rows(tables: Tables, batch: Batch, ctx: RunContext, check_answers: b
                  .join(remarks, F.col("i_insp_comm") == remarks["_r_id"])
                  .select(F.col("_e_i").alias("_cm_i"), "comment"))
     answers = tag_security_answers(in_batch(tables["answers"], "insp_id", batch.ids))
-    if check_answers:
+    if strict_answers:
         check_single_answer(answers)
     insecure = answers.select(F.col("insp_id").alias("_a_i"),
-                              F.when(F.col("answer") == F.lit("No"), F.lit("Yes")).alias("insecure"))
+                              F.when(F.col("no_answers") == F.col("answers"), F.lit("Yes")).alias("insecure"))
     j = (rated.drop("i_insp_comm")
          .join(commented, F.col("i_id") == commented["_cm_i"], "left")
          .join(insecure, F.col("i_id") == insecure["_a_i"], "left"))
@@ -147,8 +153,8 @@ def holding_rows(tables: Tables, batch: Batch, ctx: RunContext, check_answers: b
                     "i_10pc_double_tag_check", "a1", "a2", "a3", "a4", "rate_seen", "rate_all")
 
 
-def holding_report(tables: Tables, batch: Batch, ctx: RunContext, check_answers: bool = True) -> DataFrame:
-    rows = holding_rows(tables, batch, ctx, check_answers)
+def holding_report(tables: Tables, batch: Batch, ctx: RunContext, strict_answers: bool = False) -> DataFrame:
+    rows = holding_rows(tables, batch, ctx, strict_answers)
     return number_lines(rows, ["i_id", "ipbd_id", "location_code", F.col("contact").asc_nulls_first(),
                                F.col("addr1").asc_nulls_first(), F.col("pcode").asc_nulls_first()])
 
