@@ -363,3 +363,60 @@ FROM delivery_ledger l
 WHERE NOT EXISTS (SELECT 1 FROM inspection_queue q WHERE q.bciq_i_id = l.bcr_i_id)
 GROUP BY 1
 """
+
+CLAIM_NEXT_BATCH_SQL = """
+WITH ref AS (SELECT CAST(COALESCE(MAX(TRY_CAST(bcr_file_ref AS DECIMAL(38, 0))), 0) + 1 AS VARCHAR) AS r
+             FROM delivery_ledger),
+q AS (SELECT bciq_i_id, NULLIF(bciq_file_ref, '') AS bciq_file_ref, NULLIF(bciq_status, '') AS bciq_status,
+             created_date, NULLIF(created_by, '') AS created_by FROM inspection_queue),
+w AS (SELECT *, row_number() OVER (ORDER BY created_date, bciq_i_id) AS rn FROM q
+      WHERE bciq_status IS NULL AND bciq_file_ref IS NULL)
+SELECT bciq_i_id, ref.r AS bciq_file_ref, 'P' AS bciq_status, created_date, created_by FROM w, ref WHERE rn <= 100
+UNION ALL
+SELECT bciq_i_id, bciq_file_ref, bciq_status, created_date, created_by FROM w WHERE rn > 100
+UNION ALL
+SELECT bciq_i_id, bciq_file_ref, bciq_status, created_date, created_by FROM q
+WHERE bciq_status IS NOT NULL OR bciq_file_ref IS NOT NULL
+"""
+
+RECOVER_UNFINISHED_BATCH_SQL = """
+WITH q AS (SELECT bciq_i_id, NULLIF(bciq_file_ref, '') AS bciq_file_ref, NULLIF(bciq_status, '') AS bciq_status,
+                  created_date, NULLIF(created_by, '') AS created_by FROM inspection_queue),
+ref AS (SELECT arg_max(bciq_file_ref, TRY_CAST(bciq_file_ref AS DECIMAL(38, 0))) AS r FROM q
+        WHERE bciq_status = 'P' AND bciq_file_ref IS NOT NULL),
+hit AS (SELECT COUNT(*) > 0 AS h FROM batch_manifest m, ref WHERE m.bcrd_file_ref = ref.r)
+SELECT bciq_i_id,
+       CASE WHEN hit.h AND bciq_status = 'P' THEN NULL ELSE bciq_file_ref END AS bciq_file_ref,
+       CASE WHEN hit.h AND bciq_status = 'P' THEN NULL ELSE bciq_status END AS bciq_status,
+       created_date, created_by
+FROM q, hit
+"""
+
+AUTO_ENQUEUE_CANDIDATES_SQL = """
+WITH c AS (
+  SELECT i_id FROM inspections i
+  WHERE i_type = 'LI' AND i_status = 'C1' AND i_insp_capture_complete_ind = 'Y' AND i_id >= 201614
+    AND EXISTS (SELECT 1 FROM locations l WHERE l.rl_i_id = i.i_id)
+    AND NOT EXISTS (SELECT 1 FROM delivery_ledger d WHERE d.bcr_i_id = i.i_id AND d.bcr_file_type = 'I')
+    AND NOT EXISTS (SELECT 1 FROM inspection_queue q WHERE q.bciq_i_id = i.i_id)
+  ORDER BY i_id LIMIT 10)
+SELECT i_id,
+       CAST(CASE WHEN NOT EXISTS (SELECT 1 FROM packs p WHERE p.ipbd_i_id = c.i_id) THEN 20054
+                 WHEN EXISTS (SELECT 1 FROM delivery_ledger d WHERE d.bcr_i_id = c.i_id) THEN 20037
+                 ELSE 0 END AS INTEGER) AS outcome
+FROM c
+"""
+
+# Acknowledges the greatest claimed reference at the default run time.
+ACKNOWLEDGE_DELIVERY_SQL = """
+WITH ref AS (SELECT arg_max(bciq_file_ref, TRY_CAST(bciq_file_ref AS DECIMAL(38, 0))) AS r FROM inspection_queue
+             WHERE bciq_status = 'P' AND NULLIF(bciq_file_ref, '') IS NOT NULL),
+ids AS (SELECT DISTINCT bciq_i_id AS i_id FROM inspection_queue WHERE bciq_status = 'P'),
+e AS (SELECT i_id, 'I' AS t FROM ids UNION ALL SELECT i_id, 'H' FROM ids
+      UNION ALL SELECT i_id, 'A' FROM ids WHERE i_id IN (SELECT iad_i_id FROM animals))
+SELECT e.i_id AS bcr_i_id, TIMESTAMP '2019-03-20 07:00:00' AS bcr_run_date, e.t AS bcr_file_type,
+       ref.r AS bcr_file_ref
+FROM e, ref
+WHERE NOT EXISTS (SELECT 1 FROM delivery_ledger l
+                  WHERE l.bcr_i_id = e.i_id AND l.bcr_file_type = e.t AND l.bcr_file_ref = ref.r)
+"""

@@ -21,6 +21,7 @@ from herdrecon.functions.codes import (
 from herdrecon.functions.text import format_date, sanitize_text
 from herdrecon.operators import animals as an
 from herdrecon.operators import findings as fd
+from herdrecon.operators import inspections as ins_ops
 from herdrecon.operators.holdings import batch_spine, claimed, compliance_rates, contact_details, holding_counts
 from herdrecon.operators.inspections import (
     ANIMAL_COMMENT_WIDTH, HOLDING_COMMENT_WIDTH, check_single_answer, eligible, lead_inspector, not_yet_sent,
@@ -305,3 +306,46 @@ def animal_report(tables: Tables, batch: Batch, ctx: RunContext) -> DataFrame:
 
 def animal_field_frame(report: DataFrame) -> DataFrame:
     return _header_literals(report).withColumn("_null", F.lit(None).cast("string"))
+
+
+# Reference queries over the raw tables (DuckDB), for a report built outside a run: default run time
+# 2019-03-20 07:00 (day 079, scheme year 2018), prefix SIACS and the next batch number.
+
+BATCH_ANIMALS_SQL = """
+WITH ids AS (SELECT DISTINCT bciq_i_id AS i_id FROM inspection_queue WHERE bciq_status = 'P')
+SELECT a.iad_id, a.iad_i_id, a.iad_direction,
+       (SELECT COUNT(*) FROM findings f WHERE f.cir_i_id IN (SELECT i_id FROM ids)) AS batch_findings
+FROM animals a WHERE a.iad_i_id IN (SELECT i_id FROM ids)
+"""
+
+INSPECTION_REPORT_SQL = """
+WITH ref AS (SELECT CAST(COALESCE(MAX(TRY_CAST(bcr_file_ref AS DECIMAL(38, 0))), 0) + 1 AS VARCHAR) AS r
+             FROM delivery_ledger),
+hours AS (%s), lead AS (%s), office AS (%s),
+rows AS (
+  SELECT i.i_id, p.ipbd_id, i.i_inspected_date AS inspected_date, i.i_insp_completed_date AS completed_date,
+         COALESCE(NULLIF(i.i_type_x, ''), NULLIF(i.i_type_m, '')) AS kind, o.office, h.hours, l.lead,
+         NULLIF(i.i_c_notice, '') AS c_notice
+  FROM inspection_queue q JOIN inspections i ON i.i_id = q.bciq_i_id JOIN packs p ON p.ipbd_i_id = i.i_id
+  JOIN office o ON o.ipbd_id = p.ipbd_id LEFT JOIN hours h ON h.i_id = i.i_id LEFT JOIN lead l ON l.i_id = i.i_id
+  WHERE q.bciq_status = 'P')
+SELECT row_number() OVER (ORDER BY i_id, ipbd_id) AS line_no, 'SIACS2019079S' || ref.r || 'ins' AS file_stem,
+       i_id, ipbd_id, 2018 AS scheme_year, inspected_date, completed_date, kind, office, hours, lead, c_notice
+FROM rows, ref
+""" % (ins_ops.EFFORT_HOURS_SQL, ins_ops.LEAD_INSPECTOR_SQL, ins_ops.AREA_OFFICE_CODES_SQL)
+
+
+def _sql_field(expr: str) -> str:
+    return f"COALESCE(translate(CAST({expr} AS VARCHAR), '|' || chr(13) || chr(10), '   '), '')"
+
+
+def _sql_date(expr: str) -> str:
+    return f"upper(strftime({expr}, '%d-%b-%Y'))"
+
+
+DELIMITED_INSPECTION_LINES_SQL = (
+    "SELECT 'I' AS file_type, line_no, "
+    + " || '|' || ".join(_sql_field(e) for e in [
+        "file_stem", "'D'", "line_no", "'I'", "'S' || i_id", "scheme_year", "'CII'", _sql_date("inspected_date"),
+        _sql_date("completed_date"), "kind", "office", "hours", "lead", "c_notice"])
+    + " AS line FROM (" + INSPECTION_REPORT_SQL + ") r")

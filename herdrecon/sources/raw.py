@@ -70,9 +70,11 @@ def load_raw_inputs(spark: SparkSession, base: str, out_root: str | None = None,
         schema = SCHEMAS[name]
         raw = read_typed(spark, f"{base.rstrip('/')}/{name}.parquet", schema)
         text_cols = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
-        empties = sum(((F.col(c) == F.lit("")).cast("long") for c in sorted(text_cols)), F.lit(0).cast("long"))
+        # Each column contributes 0 or 1; a NULL in one column must not blank out the row's count.
+        empties = sum((F.when(F.col(c) == F.lit(""), F.lit(1)).otherwise(F.lit(0)).cast("long")
+                       for c in sorted(text_cols)), F.lit(0).cast("long"))
         cleaned = raw.select(*[empty_to_null(F.col(c)).alias(c) if c in text_cols else F.col(c) for c in raw.columns],
-                             F.coalesce(empties, F.lit(0).cast("long")).alias("_empties"))
+                             empties.alias("_empties"))
         rules = quarantine_rules(name)
         annotated = cleaned.withColumn("rule", first_broken_rule(rules))
         obs = Observation(f"load_{name}")
@@ -97,3 +99,22 @@ def load_raw_inputs(spark: SparkSession, base: str, out_root: str | None = None,
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     """The kept rows of one cleaned table (partition pruning skips the quarantine)."""
     return spark.read.parquet(path).filter(F.col("status") == F.lit("kept")).drop("status", "rule")
+
+
+def load_raw_inputs_sql() -> str:
+    """Reference query for the load summary (DuckDB over the raw tables)."""
+    parts = []
+    for name in RAW_INPUTS:
+        fields = SCHEMAS[name].fields
+        text = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
+        broken = f"{fields[0].name} IS NULL"
+        if name == "animals":
+            broken += " OR COALESCE(iad_direction NOT IN ('TO', 'FROM'), TRUE)"
+        if name == "contacts":
+            broken += " OR NULLIF(rcr_c_loccode, '') IS NULL"
+        empties = " + ".join(f"CAST(COALESCE({c} = '', FALSE) AS BIGINT)" for c in text) or "0"
+        parts.append(f"SELECT '{name}' AS table_name, COUNT(*) AS rows_read, "
+                     f"COUNT(*) FILTER (WHERE NOT ({broken})) AS rows_kept, "
+                     f"COUNT(*) FILTER (WHERE {broken}) AS rows_quarantined, "
+                     f"COALESCE(SUM({empties}), 0) AS empty_to_null FROM {name}")
+    return "\nUNION ALL\n".join(parts)

@@ -11,6 +11,8 @@ from herdrecon.operators import findings as fd
 from herdrecon.operators import holdings as ho
 from herdrecon.operators import inspections as ins
 from herdrecon.operators import queue as qo
+from herdrecon.plans import reports as rp
+from herdrecon.sources import raw
 
 from .conftest import assert_same_rows
 
@@ -57,6 +59,14 @@ CASES = {
     "repeated_deliveries": (jobs.repeated_deliveries, qo.REPEATED_DELIVERIES_SQL),
     "delivered_not_queued": (jobs.delivered_not_queued, qo.DELIVERED_NOT_QUEUED_SQL),
     "constraint_violations": (jobs.constraint_violations, au.CONSTRAINT_VIOLATIONS_SQL),
+    "claim_next_batch": (jobs.claim_next_batch, qo.CLAIM_NEXT_BATCH_SQL),
+    "recover_unfinished_batch": (jobs.recover_unfinished_batch, qo.RECOVER_UNFINISHED_BATCH_SQL),
+    "auto_enqueue_candidates": (jobs.auto_enqueue_candidates, qo.AUTO_ENQUEUE_CANDIDATES_SQL),
+    "acknowledge_delivery": (jobs.acknowledge_delivery, qo.ACKNOWLEDGE_DELIVERY_SQL),
+    "batch_animals": (jobs.batch_animals, rp.BATCH_ANIMALS_SQL),
+    "inspection_report": (jobs.inspection_report, rp.INSPECTION_REPORT_SQL),
+    "delimited_extract_lines": (jobs.delimited_extract_lines, rp.DELIMITED_INSPECTION_LINES_SQL),
+    "load_raw_inputs": (jobs.load_raw_inputs, raw.load_raw_inputs_sql()),
 }
 
 
