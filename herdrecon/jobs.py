@@ -34,10 +34,8 @@ def _t(spark: SparkSession, base: str) -> Tables:
 
 
 def _staged(tables: Tables) -> rp.Batch:
-    """The claimed batch's animal and finding rows, written once and shared by a report's stages."""
-    staged = rp.stage_batch(tables)
-    return rp.Batch(staged.ids, persist_table(staged.animals, "staged_animals"),
-                    persist_table(staged.findings, "staged_findings"))
+    """The claimed batch's ids, animal rows and finding rows, written once to the work folder."""
+    return rp.stage_batch(tables, persist_table)
 
 
 def _context(tables: Tables, ctx: RunContext | None = None) -> RunContext:
@@ -338,19 +336,19 @@ def batch_animals(spark: SparkSession, base: str) -> DataFrame:
 
 def inspection_report(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
     t = _t(spark, base)
-    return rp.inspection_report(t, _staged(t), _context(t, ctx))
+    return rp.inspection_report(t, rp.stage_batch(t), _context(t, ctx))
 
 
 def delimited_extract_lines(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
     t = _t(spark, base)
     ctx = _context(t, ctx)
-    report = rp.inspection_report(t, _staged(t), ctx)
+    report = rp.inspection_report(t, rp.stage_batch(t), ctx)
     return delimited_lines(rp.inspection_field_frame(report), rp.INSPECTION_FIELDS, "I", date_pattern=ctx.date_format)
 
 
 def holding_report(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
     t = _t(spark, base)
-    return rp.holding_report(t, _staged(t), _context(t, ctx))
+    return rp.holding_report(t, rp.stage_batch(t), _context(t, ctx))
 
 
 def animal_branches(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:

@@ -7,6 +7,10 @@ so the positions are stable. The per-partition counts, one row per
 partition, give each partition its offset; that small table is broadcast
 back. A hot inspection with a large share of the rows is spread over many
 range partitions like any other.
+
+The numbered result keeps the layout of the sort: partition ``i`` holds one
+contiguous run of lines in order, and partitions follow line order. A text
+sink can therefore write it as it is, without another shuffle.
 """
 
 from __future__ import annotations

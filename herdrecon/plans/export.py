@@ -9,9 +9,11 @@ the last one included.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,40 +54,58 @@ def delimited_lines(df: DataFrame, fields: Sequence[str], file_type: str, line_c
                      F.array_join(F.array(*parts), "|", "").alias("line"))
 
 
-def write_extract(lines: DataFrame, path: str) -> None:
-    """Write lines in line order as CRLF-terminated text.
+@dataclass(frozen=True)
+class WrittenExtract:
+    """Where an extract was written, with its line count and length in characters (CRLF included)."""
 
-    The output is a folder of part files in line order: range partitioning on
-    the line number gives each part a contiguous run, and part names follow
-    partition order.
+    path: str
+    line_count: int
+    char_length: int
+
+
+def write_extract(lines: DataFrame, path: str, in_line_order: bool = False) -> WrittenExtract:
+    """Write lines in line order as CRLF-terminated text, counting lines and characters on the way.
+
+    The output is a folder of part files in line order, each part a
+    contiguous run of lines; part names follow partition order. Lines
+    straight from ``number_lines`` are already laid out that way
+    (``in_line_order``), so they are written without another shuffle;
+    any other input is range-partitioned and sorted on the line number
+    first. The counts are observed metrics of the write itself, not a
+    second pass over the lines.
     """
-    (lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
+    ordered = lines if in_line_order else lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
+    obs = Observation(f"extract_{uuid.uuid4().hex}")
+    (ordered.observe(obs, F.count(F.lit(1)).alias("lines"),
+                     F.coalesce(F.sum(F.length("line") + F.lit(len(LINE_END))), F.lit(0)).alias("chars"))
      .select("line").write.mode("errorifexists").option("lineSep", LINE_END).text(path))
+    metrics = obs.get
+    return WrittenExtract(path, int(metrics["lines"]), int(metrics["chars"]))
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", LINE_END).text(path)
 
 
-MANIFEST_SUMMARY_SCHEMA = T.StructType([
+SUMMARY_SCHEMA = T.StructType([
     T.StructField("file_type", T.StringType(), False),
     T.StructField("file_ref", T.StringType(), False),
     T.StructField("file_name", T.StringType(), False),
+    T.StructField("line_count", T.LongType(), False),
+    T.StructField("char_length", T.LongType(), False),
 ])
 
 
-def file_summary(spark: SparkSession, lines: DataFrame, prefix: str, run_ts: _dt.datetime,
+def file_summary(spark: SparkSession, written: dict[str, WrittenExtract], prefix: str, run_ts: _dt.datetime,
                  file_ref: str) -> DataFrame:
     """One row per file type (always three): name, line count and length with CRLF.
 
-    The three file types are a fixed lookup; line counts come from one
-    aggregation over the lines, so an empty file still gets its row.
+    A file type that was not written, or was written empty, still gets its
+    row with zero lines.
     """
-    kinds = spark.createDataFrame(
-        [(t, str(file_ref), file_name(prefix, run_ts, file_ref, t)) for t in FILE_KINDS], MANIFEST_SUMMARY_SCHEMA)
-    stats = (lines.groupBy(F.col("file_type").alias("_t"))
-             .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.length("line") + F.lit(len(LINE_END))).alias("_c")))
-    return (kinds.join(stats, kinds["file_type"] == stats["_t"], "left")
-            .select("file_type", "file_ref", "file_name",
-                    F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("line_count"),
-                    F.coalesce(F.col("_c"), F.lit(0)).cast("long").alias("char_length")))
+    rows = []
+    for t in FILE_KINDS:
+        w = written.get(t)
+        rows.append((t, str(file_ref), file_name(prefix, run_ts, file_ref, t),
+                     w.line_count if w else 0, w.char_length if w else 0))
+    return spark.createDataFrame(rows, SUMMARY_SCHEMA)

@@ -14,9 +14,13 @@ rebuilds the same batch under the same number.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +29,7 @@ from herdrecon.context import RunContext, check_batch_size
 from herdrecon.operators import queue as qo
 from herdrecon.operators.inspections import conflicting_answers, tag_security_answers
 from herdrecon.plans import reports as rp
-from herdrecon.plans.export import delimited_lines, file_name, file_summary, write_extract
+from herdrecon.plans.export import SUMMARY_SCHEMA, WrittenExtract, delimited_lines, file_name, file_summary, write_extract
 from herdrecon.plans.state import persist_state, persist_table, state_of, with_state
 from herdrecon.session import fresh_path
 from herdrecon.sources.tables import MANIFEST_COLUMNS, Tables
@@ -45,9 +49,12 @@ class StageClock:
     """Row counts and elapsed seconds per stage, kept as a table."""
 
     stages: list[tuple[int, str, int | None, float]] = field(default_factory=list)
+    _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     def record(self, stage: str, started: float, rows: int | None = None) -> None:
-        self.stages.append((len(self.stages) + 1, stage, rows, round(time.monotonic() - started, 3)))
+        elapsed = round(time.monotonic() - started, 3)
+        with self._lock:
+            self.stages.append((len(self.stages) + 1, stage, rows, elapsed))
 
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.stages, METRICS_SCHEMA)
@@ -65,17 +72,50 @@ class ExtractRun:
     recovered: str | None = None
 
 
+def line_builders(tables: Tables, batch: rp.Batch, ctx: RunContext,
+                  strict_answers: bool = False) -> dict[str, Callable[[], DataFrame]]:
+    """Per file type, a function that builds the numbered, pipe-delimited lines of that file.
+
+    Building numbers the lines, which runs the report, so each builder is
+    called only when its file is produced.
+    """
+    fmt = ctx.date_format
+    return {
+        "I": lambda: delimited_lines(rp.inspection_field_frame(rp.inspection_report(tables, batch, ctx)),
+                                     rp.INSPECTION_FIELDS, "I", date_pattern=fmt),
+        "H": lambda: delimited_lines(rp.holding_field_frame(rp.holding_report(tables, batch, ctx, strict_answers)),
+                                     rp.HOLDING_FIELDS, "H", date_pattern=fmt),
+        "A": lambda: delimited_lines(rp.animal_field_frame(rp.animal_report(tables, batch, ctx)),
+                                     rp.ANIMAL_FIELDS, "A", date_pattern=fmt),
+    }
+
+
 def report_lines(tables: Tables, batch: rp.Batch, ctx: RunContext,
                  strict_answers: bool = False) -> dict[str, DataFrame]:
     """The numbered, pipe-delimited lines of the three files, keyed by file type."""
-    ins = rp.inspection_report(tables, batch, ctx)
-    hol = rp.holding_report(tables, batch, ctx, strict_answers)
-    ani = rp.animal_report(tables, batch, ctx)
-    return {
-        "I": delimited_lines(rp.inspection_field_frame(ins), rp.INSPECTION_FIELDS, "I", date_pattern=ctx.date_format),
-        "H": delimited_lines(rp.holding_field_frame(hol), rp.HOLDING_FIELDS, "H", date_pattern=ctx.date_format),
-        "A": delimited_lines(rp.animal_field_frame(ani), rp.ANIMAL_FIELDS, "A", date_pattern=ctx.date_format),
-    }
+    return {t: build() for t, build in line_builders(tables, batch, ctx, strict_answers).items()}
+
+
+def write_reports(tables: Tables, batch: rp.Batch, ctx: RunContext, out_dir: str, clock: "StageClock",
+                  strict_answers: bool = False) -> tuple[dict[str, str], dict[str, WrittenExtract]]:
+    """Build and write the three extracts concurrently; return their paths and what was written.
+
+    The three reports share only the staged batch, so their jobs are
+    submitted from one thread each: the small inspection and holding
+    extracts run beside the large animal extract instead of after it.
+    """
+    builders = line_builders(tables, batch, ctx, strict_answers)
+    paths = {t: f"{out_dir.rstrip('/')}/{file_name(ctx.prefix, ctx.run_ts, ctx.file_ref, t)}" for t in builders}
+
+    def produce(file_type: str) -> WrittenExtract:
+        t0 = time.monotonic()
+        written = write_extract(builders[file_type](), paths[file_type], in_line_order=True)
+        clock.record(f"extract_{file_type}", t0, written.line_count)
+        return written
+
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        written = dict(zip(builders, pool.map(inheritable_thread_target(tables.spark)(produce), builders)))
+    return paths, written
 
 
 def reported_ids(tables: Tables) -> DataFrame:
@@ -133,9 +173,7 @@ def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir:
     waiting = qo.waiting(state.queue).count()
     clock.record("count_waiting", t0, waiting)
     if waiting == 0:
-        empty = spark.createDataFrame([], "file_type string, file_ref string, file_name string, "
-                                          "line_count bigint, char_length bigint")
-        return ExtractRun(empty, state, None, {}, clock, recovered)
+        return ExtractRun(spark.createDataFrame([], SUMMARY_SCHEMA), state, None, {}, clock, recovered)
 
     t0 = time.monotonic()
     file_ref = qo.next_file_ref(state.ledger).first()["file_ref"]
@@ -146,28 +184,17 @@ def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir:
     clock.record("claim", t0)
 
     t0 = time.monotonic()
-    staged = rp.stage_batch(run_tables)
-    batch = rp.Batch(staged.ids, persist_table(staged.animals, "staged_animals"),
-                     persist_table(staged.findings, "staged_findings"))
+    batch = rp.stage_batch(run_tables, persist_table)
     clock.record("stage_batch", t0)
 
     out_dir = out_dir or fresh_path(spark, f"extract-{file_ref}")
     t0 = time.monotonic()
     answers = tag_security_answers(rp.in_batch(run_tables["answers"], "insp_id", batch.ids))
     clock.record("tag_answer_conflicts", t0, conflicting_answers(answers).count())
-    lines = report_lines(run_tables, batch, ctx, strict_answers)
     t0 = time.monotonic()
-    all_lines = lines["I"].unionByName(lines["H"]).unionByName(lines["A"])
-    summary = file_summary(spark, all_lines, ctx.prefix, ctx.run_ts, file_ref).cache()
-    counts = {r["file_type"]: r["line_count"] for r in summary.collect()}
-    clock.record("build_reports", t0, sum(counts.values()))
-
-    paths: dict[str, str] = {}
-    for file_type, df in lines.items():
-        t0 = time.monotonic()
-        paths[file_type] = f"{out_dir.rstrip('/')}/{file_name(ctx.prefix, ctx.run_ts, file_ref, file_type)}"
-        write_extract(df, paths[file_type])
-        clock.record(f"write_{file_type}", t0, counts.get(file_type, 0))
+    paths, written = write_reports(run_tables, batch, ctx, out_dir, clock, strict_answers)
+    summary = file_summary(spark, written, ctx.prefix, ctx.run_ts, file_ref)
+    clock.record("write_extracts", t0, sum(w.line_count for w in written.values()))
 
     t0 = time.monotonic()
     manifest = persist_table(state.manifest.select(*MANIFEST_COLUMNS)

@@ -8,6 +8,7 @@ a few batches of 5000, which lets AQE broadcast them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,17 +44,39 @@ def in_batch(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Batch:
-    """Staged rows of the claimed batch, shared by the three reports."""
+    """Staged rows of the claimed batch, shared by the three reports.
+
+    ``persist``, when set, writes an intermediate result that several
+    branches of a report read, so it is computed once.
+    """
 
     ids: DataFrame
     animals: DataFrame
     findings: DataFrame
+    persist: Callable[[DataFrame, str], DataFrame] | None = None
+
+    def shared(self, df: DataFrame, name: str) -> DataFrame:
+        return self.persist(df, name) if self.persist is not None else df
 
 
-def stage_batch(tables: Tables) -> Batch:
-    """Animal and finding rows of the claimed inspections (both directions, all columns)."""
+def stage_batch(tables: Tables, persist: Callable[[DataFrame, str], DataFrame] | None = None) -> Batch:
+    """Animal and finding rows of the claimed inspections (both directions, all columns).
+
+    Without ``persist`` the batch is a lazy plan, enough for one report.
+    With it (a function writing a DataFrame to durable storage and
+    returning the written table), the batch ids and then the staged rows
+    are written once, so the three reports of a run read the small staged
+    tables instead of cutting down the full ones again, and a lost executor
+    recomputes from those files.
+    """
     ids = batch_ids(tables["inspection_queue"])
-    return Batch(ids, in_batch(tables["animals"], "iad_i_id", ids), in_batch(tables["findings"], "cir_i_id", ids))
+    if persist is not None:
+        ids = persist(ids, "batch_ids")
+    animals = in_batch(tables["animals"], "iad_i_id", ids)
+    findings = in_batch(tables["findings"], "cir_i_id", ids)
+    if persist is not None:
+        animals, findings = persist(animals, "staged_animals"), persist(findings, "staged_findings")
+    return Batch(ids, animals, findings, persist)
 
 
 def _header(ctx: RunContext, file_type: str) -> list[Column]:
@@ -230,7 +253,9 @@ def animal_branches(tables: Tables, batch: Batch, ctx: RunContext) -> DataFrame:
     several matching findings is removed on the narrow key before the wide
     fields are built.
     """
-    subjects = _subjects(tables, batch, ctx)
+    # Both the coded and the clean branches start from the subjects; written once, they are not
+    # paired and classified twice.
+    subjects = batch.shared(_subjects(tables, batch, ctx), "animal_subjects")
     translated = fd.translated_findings(batch.findings)
     resolved = fd.resolve_overrides(fd.reportable_findings(translated))
     coded = (an.attach_effective_codes(subjects, resolved, tag_col="f_iad_eartag_no", loc_col="f_iad_location_code")

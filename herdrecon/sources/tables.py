@@ -143,9 +143,10 @@ def id_list(spark: SparkSession, ids: Iterable[int], name: str = "i_id") -> Data
 
 
 def snapshot_table(df: DataFrame, path: str) -> DataFrame:
-    """Materialise ``df`` at ``path`` (replacing earlier contents) and read it back.
+    """Materialise ``df`` at the new location ``path`` and read it back.
 
+    The path must not exist yet: a snapshot never replaces earlier contents.
     Reading back cuts the lineage, so later stages start from durable files.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

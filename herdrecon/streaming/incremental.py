@@ -18,6 +18,7 @@ already present, so no delivery is recorded twice.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
@@ -74,9 +75,12 @@ class StateLog:
     def commit(self, state: qo.RunState, merged_batch: int, previous: Commit | None) -> Commit:
         version = (previous.version + 1) if previous else 1
         paths = {}
+        # Every attempt writes to new folders; a version left behind by a stopped attempt is never
+        # named in the commit log, so it is neither read nor removed.
+        attempt = uuid.uuid4().hex
         for name, df in (("queue", state.queue), ("ledger", state.ledger), ("manifest", state.manifest)):
-            paths[name] = f"{self.root}/v{version}-{name}"
-            df.write.mode("overwrite").parquet(paths[name])
+            paths[name] = f"{self.root}/v{version}-{name}-{attempt}"
+            df.write.mode("errorifexists").parquet(paths[name])
         row = (version, merged_batch, paths["queue"], paths["ledger"], paths["manifest"],
                _dt.datetime.now().replace(microsecond=0))
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits)
