@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,11 +31,18 @@ def constraint_violations(df: DataFrame, not_null: Sequence[str], widths: Sequen
                           key: Sequence[str]) -> DataFrame:
     """One row per row and broken rule (``not_null``, ``width``, ``duplicate``), naming the first column.
 
-    Duplicates are found with a count per key; the window partitions are
-    single keys, which the not-null key promise keeps small.
+    Duplicates are found with a grouped count per key (NULLs form one key),
+    which is aggregated map-side first, so a key holding a large share of
+    the rows is counted in parallel; only the repeated keys are joined back.
     """
-    df = df.withColumn("_dup", F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1)
-    dup = F.col("_dup")
+    repeated = (df.groupBy(*key).count().filter(F.col("count") > 1)
+                .select(*[F.col(k).alias("_r_" + k) for k in key], F.lit(True).alias("_dup")))
+    cond = None
+    for k in key:
+        c = df[k].eqNullSafe(repeated["_r_" + k])
+        cond = c if cond is None else cond & c
+    df = df.join(repeated, cond, "left").drop(*["_r_" + k for k in key])
+    dup = F.coalesce(F.col("_dup"), F.lit(False))
     checks = F.array(
         F.struct(F.lit("not_null").alias("rule"), _first([(c, F.col(c).isNull()) for c in not_null]).alias("column")),
         F.struct(F.lit("width").alias("rule"),

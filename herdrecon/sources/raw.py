@@ -10,8 +10,11 @@ a run log, one message per table and rule.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,38 +63,50 @@ class RawLoad:
     paths: dict[str, str]
 
 
+def _load_one(spark: SparkSession, base: str, name: str, path: str) -> dict:
+    """Clean one table into ``path`` and return the observed counts of that write."""
+    schema = SCHEMAS[name]
+    raw = read_typed(spark, f"{base.rstrip('/')}/{name}.parquet", schema)
+    text_cols = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    # Each column contributes 0 or 1; a NULL in one column must not blank out the row's count.
+    empties = sum((F.when(F.col(c) == F.lit(""), F.lit(1)).otherwise(F.lit(0)).cast("long")
+                   for c in sorted(text_cols)), F.lit(0).cast("long"))
+    cleaned = raw.select(*[empty_to_null(F.col(c)).alias(c) if c in text_cols else F.col(c) for c in raw.columns],
+                         empties.alias("_empties"))
+    rules = quarantine_rules(name)
+    annotated = cleaned.withColumn("rule", first_broken_rule(rules))
+    obs = Observation(f"load_{name}_{uuid.uuid4().hex}")
+    metrics = [F.count(F.lit(1)).alias("read"), F.count_if(F.col("rule").isNull()).alias("kept"),
+               F.count_if(F.col("rule").isNotNull()).alias("quarantined"),
+               F.sum("_empties").alias("empty")]
+    metrics += [F.count_if(F.col("rule") == F.lit(label)).alias(f"rule_{i}") for i, (label, _) in enumerate(rules)]
+    (annotated.observe(obs, *metrics).drop("_empties")
+     .withColumn("status", F.when(F.col("rule").isNull(), F.lit("kept")).otherwise(F.lit("quarantined")))
+     .write.mode("errorifexists").partitionBy("status").parquet(path))
+    m = obs.get
+    return {"counts": (name, int(m["read"]), int(m["kept"]), int(m["quarantined"]), int(m["empty"] or 0)),
+            "broken": [(label, int(m[f"rule_{i}"])) for i, (label, _) in enumerate(rules)]}
+
+
 def load_raw_inputs(spark: SparkSession, base: str, out_root: str | None = None,
                     logged_at: _dt.datetime | None = None) -> RawLoad:
-    """Clean each raw input into ``out_root/<table>/status=kept|quarantined``."""
+    """Clean each raw input into ``out_root/<table>/status=kept|quarantined``.
+
+    Tables are independent, so their write jobs are submitted from one
+    thread each and the small tables load beside the large ones.
+    """
     out_root = out_root or fresh_path(spark, "raw")
     logged_at = logged_at or _dt.datetime.now().replace(microsecond=0)
-    summaries, log, paths = [], [], {}
+    paths = {name: f"{out_root}/{name}" for name in RAW_INPUTS}
+    load = inheritable_thread_target(spark)(lambda name: _load_one(spark, base, name, paths[name]))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = dict(zip(RAW_INPUTS, pool.map(load, RAW_INPUTS)))
+    summaries, log = [], []
     for name in RAW_INPUTS:
-        schema = SCHEMAS[name]
-        raw = read_typed(spark, f"{base.rstrip('/')}/{name}.parquet", schema)
-        text_cols = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
-        # Each column contributes 0 or 1; a NULL in one column must not blank out the row's count.
-        empties = sum((F.when(F.col(c) == F.lit(""), F.lit(1)).otherwise(F.lit(0)).cast("long")
-                       for c in sorted(text_cols)), F.lit(0).cast("long"))
-        cleaned = raw.select(*[empty_to_null(F.col(c)).alias(c) if c in text_cols else F.col(c) for c in raw.columns],
-                             empties.alias("_empties"))
-        rules = quarantine_rules(name)
-        annotated = cleaned.withColumn("rule", first_broken_rule(rules))
-        obs = Observation(f"load_{name}")
-        metrics = [F.count(F.lit(1)).alias("read"), F.count_if(F.col("rule").isNull()).alias("kept"),
-                   F.count_if(F.col("rule").isNotNull()).alias("quarantined"),
-                   F.sum("_empties").alias("empty")]
-        metrics += [F.count_if(F.col("rule") == F.lit(label)).alias(f"rule_{i}") for i, (label, _) in enumerate(rules)]
-        path = f"{out_root}/{name}"
-        (annotated.observe(obs, *metrics).drop("_empties")
-         .withColumn("status", F.when(F.col("rule").isNull(), F.lit("kept")).otherwise(F.lit("quarantined")))
-         .write.mode("errorifexists").partitionBy("status").parquet(path))
-        m = obs.get
-        paths[name] = path
-        summaries.append((name, int(m["read"]), int(m["kept"]), int(m["quarantined"]), int(m["empty"] or 0)))
-        for i, (label, _) in enumerate(rules):
-            if m[f"rule_{i}"]:
-                log.append((len(log) + 1, logged_at, f"{name}: {m[f'rule_{i}']} row(s) quarantined: {label}"))
+        summaries.append(results[name]["counts"])
+        for label, broken in results[name]["broken"]:
+            if broken:
+                log.append((len(log) + 1, logged_at, f"{name}: {broken} row(s) quarantined: {label}"))
     return RawLoad(spark.createDataFrame(summaries, SUMMARY_SCHEMA), spark.createDataFrame(log, RUN_LOG_SCHEMA),
                    paths)
 

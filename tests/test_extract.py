@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from herdrecon.context import RunContext
 from herdrecon.operators.numbering import number_lines
 from herdrecon.plans import pipeline as pl
+from herdrecon.plans.export import write_extract
 from herdrecon.plans.state import with_state
 from herdrecon.sources.tables import load_tables
 
@@ -23,6 +24,20 @@ def test_numbering_is_gap_free_across_partitions(spark):
     assert all(r["line_no"] == r["k"] + 1 for r in rows)
 
 
+def test_numbered_lines_are_written_in_order_without_another_shuffle(spark, tmp_path):
+    df = spark.range(0, 3000).repartition(9).withColumn("k", (F.col("id") * 7919) % 3000)
+    numbered = number_lines(df, ["k"])
+    lines = numbered.select(F.lit("X").alias("file_type"), "line_no",
+                            F.concat(F.col("line_no").cast("string"), F.lit("|"), F.col("k").cast("string"))
+                            .alias("line"))
+    path = str(tmp_path / "extract")
+    written = write_extract(lines, path, in_line_order=True)
+    got = [x.decode("utf-8") for x in _file_lines(path)]
+    assert got == [f"{k + 1}|{k}" for k in range(3000)]
+    assert written.line_count == 3000
+    assert written.char_length == sum(len(x) + 2 for x in got)
+
+
 def _file_lines(path: str) -> list[bytes]:
     data = b"".join(open(p, "rb").read() for p in sorted(glob.glob(os.path.join(path, "part-*"))))
     assert data == b"" or data.endswith(b"\r\n")
