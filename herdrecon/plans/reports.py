@@ -291,7 +291,14 @@ def animal_rows(tables: Tables, batch: Batch, ctx: RunContext) -> DataFrame:
     rows = animal_branches(tables, batch, ctx)
     remarks = tables["remarks"].select(F.col("coma_id").alias("_r_id"),
                                        sanitize_text(F.col("coma_text"), ANIMAL_COMMENT_WIDTH).alias("comment"))
-    rows = rows.join(remarks, F.col("f_iad_comm") == remarks["_r_id"], "left").drop("_r_id")
+    # Most animal rows carry no remark. Joined on the bare remark id, their NULL keys would all
+    # hash into one task of a sort-merge join; keyed on (has remark, remark id or own row id)
+    # instead, they spread over all tasks and still match nothing.
+    has = F.col("f_iad_comm").isNotNull()
+    rows = rows.withColumns({"_rk_has": has, "_rk": F.when(has, F.col("f_iad_comm")).otherwise(F.col("f_iad_id"))})
+    remarks = remarks.withColumn("_r_has", F.lit(True))
+    rows = (rows.join(remarks, (F.col("_rk_has") == remarks["_r_has"]) & (F.col("_rk") == remarks["_r_id"]), "left")
+            .drop("_rk_has", "_rk", "_r_has", "_r_id"))
     rows = an.field_changes(rows)
     # The location compared is the reported one, which late additions take from the main location.
     rows = rows.withColumn("diff_location", F.when(~F.col("location").eqNullSafe(F.col("t_iad_location_code")),
