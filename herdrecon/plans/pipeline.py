@@ -30,9 +30,9 @@ from herdrecon.operators import queue as qo
 from herdrecon.operators.inspections import conflicting_answers, tag_security_answers
 from herdrecon.plans import reports as rp
 from herdrecon.plans.export import SUMMARY_SCHEMA, WrittenExtract, delimited_lines, file_name, file_summary, write_extract
-from herdrecon.plans.state import persist_state, persist_table, state_of, with_state
+from herdrecon.plans.state import persist_table, state_of, with_state
 from herdrecon.session import fresh_path
-from herdrecon.sources.tables import MANIFEST_COLUMNS, Tables
+from herdrecon.sources.tables import LEDGER_COLUMNS, MANIFEST_COLUMNS, Tables
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("stage_no", T.IntegerType(), False),
@@ -154,7 +154,10 @@ def recover_interrupted(state: qo.RunState, skip_acknowledged: bool = False) ->
     new_state, applied = qo.recover_batch(state, ref)
     if not applied:
         return state, None
-    return persist_state(new_state), ref
+    # The ledger only loses the batch's rows, a filter over files that stay in place, so it is not
+    # copied; the queue and the small manifest are written.
+    return qo.RunState(persist_table(new_state.queue, "queue"), new_state.ledger,
+                       persist_table(new_state.manifest, "manifest")), ref
 
 
 def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir: str | None = None,
@@ -214,11 +217,9 @@ def acknowledge_delivery(tables: Tables, file_ref: str, run_ts: _dt.datetime) ->
     """After delivery: append the batch's ledger rows once, then complete its reported queue rows."""
     ack = qo.acknowledge(tables["inspection_queue"], tables["animals"], tables["delivery_ledger"], file_ref,
                          run_ts, reported_ids(tables))
-    ledger = persist_table(ack.ledger, "ledger")
+    # The ledger only grows: the new rows are written on their own and the new ledger is the old
+    # one plus them, so an acknowledgement never copies the delivery history.
+    new_rows = persist_table(ack.new_ledger_rows, "ledger_rows")
     queue = persist_table(ack.queue, "queue")
-    new_rows = ledger.filter(F.col("bcr_file_ref") == F.lit(str(file_ref))).join(
-        tables["delivery_ledger"].select(F.col("bcr_i_id").alias("_o_i"), F.col("bcr_file_type").alias("_o_t"),
-                                         F.col("bcr_file_ref").alias("_o_r")),
-        (F.col("bcr_i_id") == F.col("_o_i")) & (F.col("bcr_file_type") == F.col("_o_t"))
-        & (F.col("bcr_file_ref") == F.col("_o_r")), "left_anti")
+    ledger = tables["delivery_ledger"].select(*LEDGER_COLUMNS).unionByName(new_rows)
     return Delivery(new_rows, qo.RunState(queue, ledger, tables["batch_manifest"]))

@@ -29,15 +29,18 @@ from pyspark.sql import types as T
 from herdrecon.context import RunContext, check_batch_size
 from herdrecon.operators import queue as qo
 from herdrecon.plans import pipeline as pl
-from herdrecon.plans.state import persist_table, read_state
+from herdrecon.plans.state import persist_table
 from herdrecon.session import fresh_path
-from herdrecon.sources.tables import QUEUE_COLUMNS, SCHEMAS, Tables, load_tables, normalize_text
+from herdrecon.sources.tables import (
+    LEDGER_COLUMNS, MANIFEST_COLUMNS, QUEUE_COLUMNS, SCHEMAS, Tables, load_tables, normalize_text,
+)
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("merged_batch", T.LongType(), False),
-    T.StructField("queue_path", T.StringType(), False),
-    T.StructField("ledger_path", T.StringType(), False),
+    T.StructField("open_queue_path", T.StringType(), False),
+    T.StructField("done_queue_paths", T.ArrayType(T.StringType(), False), False),
+    T.StructField("ledger_paths", T.ArrayType(T.StringType(), False), False),
     T.StructField("manifest_path", T.StringType(), False),
     T.StructField("committed_at", T.TimestampNTZType(), False),
 ])
@@ -45,11 +48,32 @@ COMMIT_SCHEMA = T.StructType([
 
 @dataclass
 class Commit:
+    """One committed version of the run state.
+
+    The queue is kept in two parts: ``open_queue`` (waiting and claimed
+    rows), rewritten at every step, and the completed rows, which never
+    change and are appended part by part. The ledger is likewise a list of
+    appended parts. A version therefore writes only what changed, never the
+    whole delivery history.
+    """
+
     version: int
     merged_batch: int
+    open_queue_path: str | None
+    done_queue_paths: list[str]
+    ledger_paths: list[str]
+    manifest_path: str | None
+    open_queue: DataFrame
     state: qo.RunState
 
 
+def _read_parts(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    schema = SCHEMAS[name]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return normalize_text(spark.read.schema(schema).parquet(*paths))
+
+
 class StateLog:
     """Versions of the run state and the commit log that names the current one."""
 
@@ -58,6 +82,14 @@ class StateLog:
         self.root = root.rstrip("/")
         self.commits = f"{self.root}/commits"
 
+    def _load(self, version: int, merged_batch: int, open_path: str, done: list[str], ledger: list[str],
+              manifest: str) -> Commit:
+        open_queue = _read_parts(self.spark, "inspection_queue", [open_path])
+        queue = open_queue.unionByName(_read_parts(self.spark, "inspection_queue", done))
+        state = qo.RunState(queue, _read_parts(self.spark, "delivery_ledger", ledger),
+                            _read_parts(self.spark, "batch_manifest", [manifest]))
+        return Commit(version, merged_batch, open_path, list(done), list(ledger), manifest, open_queue, state)
+
     def latest(self) -> Commit | None:
         try:
             rows = (self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits)
@@ -69,23 +101,50 @@ class StateLog:
         if not rows:
             return None
         r = rows[0]
-        return Commit(r["version"], r["merged_batch"],
-                      read_state(self.spark, r["queue_path"], r["ledger_path"], r["manifest_path"]))
-
-    def commit(self, state: qo.RunState, merged_batch: int, previous: Commit | None) -> Commit:
-        version = (previous.version + 1) if previous else 1
-        paths = {}
-        # Every attempt writes to new folders; a version left behind by a stopped attempt is never
-        # named in the commit log, so it is neither read nor removed.
+        return self._load(r["version"], r["merged_batch"], r["open_queue_path"], r["done_queue_paths"],
+                          r["ledger_paths"], r["manifest_path"])
+
+    def _write(self, df: DataFrame, name: str, version: int, attempt: str) -> str:
+        path = f"{self.root}/v{version}-{name}-{attempt}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def commit(self, previous: Commit, merged_batch: int, open_queue: DataFrame | None = None,
+               completed: DataFrame | None = None, ledger_rows: DataFrame | None = None,
+               ledger_paths: list[str] | None = None, manifest: DataFrame | None = None) -> Commit:
+        """Write the changed parts as a new version and append it to the commit log.
+
+        ``open_queue`` and ``manifest`` replace the previous ones;
+        ``completed`` queue rows and ``ledger_rows`` are appended as new
+        parts; ``ledger_paths`` names a ledger outright (the first version).
+        Every attempt writes to new folders; a version left behind by a
+        stopped attempt is never named in the commit log, so it is neither
+        read nor removed.
+        """
+        version = previous.version + 1
         attempt = uuid.uuid4().hex
-        for name, df in (("queue", state.queue), ("ledger", state.ledger), ("manifest", state.manifest)):
-            paths[name] = f"{self.root}/v{version}-{name}-{attempt}"
-            df.write.mode("errorifexists").parquet(paths[name])
-        row = (version, merged_batch, paths["queue"], paths["ledger"], paths["manifest"],
+        open_path = (self._write(open_queue.select(*QUEUE_COLUMNS), "open-queue", version, attempt)
+                     if open_queue is not None else previous.open_queue_path)
+        done = list(previous.done_queue_paths)
+        if completed is not None:
+            done.append(self._write(completed.select(*QUEUE_COLUMNS), "done-queue", version, attempt))
+        ledger = list(ledger_paths if ledger_paths is not None else previous.ledger_paths)
+        if ledger_rows is not None:
+            ledger.append(self._write(ledger_rows.select(*LEDGER_COLUMNS), "ledger", version, attempt))
+        manifest_path = (self._write(manifest.select(*MANIFEST_COLUMNS), "manifest", version, attempt)
+                         if manifest is not None else previous.manifest_path)
+        row = (version, merged_batch, open_path, done, ledger, manifest_path,
                _dt.datetime.now().replace(microsecond=0))
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits)
-        return Commit(version, merged_batch, read_state(self.spark, paths["queue"], paths["ledger"],
-                                                        paths["manifest"]))
+        return self._load(version, merged_batch, open_path, done, ledger, manifest_path)
+
+
+def _is_open(df: DataFrame) -> DataFrame:
+    return df.filter(F.col("bciq_status").isNull() | (F.col("bciq_status") != F.lit("C")))
+
+
+def _is_done(df: DataFrame) -> DataFrame:
+    return df.filter(F.col("bciq_status") == F.lit("C"))
 
 
 def arrivals_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -95,23 +154,32 @@ def arrivals_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drain(tables: Tables, log: StateLog, commit: Commit, ctx: RunContext, merged_batch: int) -> Commit:
-    """Extract and acknowledge batches until nothing waits, committing after each step."""
+    """Extract and acknowledge batches until nothing waits, committing after each step.
+
+    Runs read only the open queue rows: recovery, claims and reports never
+    look at completed ones. Recovery here skips batches that already have
+    ledger rows, so it never removes ledger rows and the ledger stays a list
+    of appended parts.
+    """
     while True:
-        run_tables = tables.with_state(inspection_queue=commit.state.queue, delivery_ledger=commit.state.ledger,
+        run_tables = tables.with_state(inspection_queue=commit.open_queue, delivery_ledger=commit.state.ledger,
                                        batch_manifest=commit.state.manifest)
         run = pl.returns_extract_run(run_tables, replace(ctx, file_ref=None),
                                      out_dir=f"{log.root}/extracts/{_dt.datetime.now():%Y%m%d%H%M%S%f}",
                                      skip_acknowledged=True)
         if run.file_ref is None:
             if run.recovered:
-                commit = log.commit(run.state, merged_batch, commit)
+                commit = log.commit(commit, merged_batch, open_queue=run.state.queue, manifest=run.state.manifest)
             return commit
-        commit = log.commit(run.state, merged_batch, commit)
-        acked = pl.acknowledge_delivery(tables.with_state(inspection_queue=commit.state.queue,
+        commit = log.commit(commit, merged_batch, open_queue=run.state.queue, manifest=run.state.manifest)
+        acked = pl.acknowledge_delivery(tables.with_state(inspection_queue=commit.open_queue,
                                                           delivery_ledger=commit.state.ledger,
                                                           batch_manifest=commit.state.manifest),
                                         run.file_ref, ctx.run_ts)
-        commit = log.commit(acked.state, merged_batch, commit)
+        # The acknowledged queue was read from the open rows, so its completed rows are exactly the ones
+        # this acknowledgement completed.
+        commit = log.commit(commit, merged_batch, open_queue=_is_open(acked.state.queue),
+                            completed=_is_done(acked.state.queue), ledger_rows=acked.new_ledger_rows)
 
 
 def incremental_returns(spark: SparkSession, base: str, ctx: RunContext | None = None,
@@ -130,11 +198,15 @@ def incremental_returns(spark: SparkSession, base: str, ctx: RunContext | None =
         commit = log.latest()
         if commit is None:
             empty_queue = spark.createDataFrame([], SCHEMAS["inspection_queue"])
-            commit = Commit(0, -1, qo.RunState(empty_queue, tables["delivery_ledger"], tables["batch_manifest"]))
+            start = Commit(0, -1, None, [], [], None, empty_queue,
+                           qo.RunState(empty_queue, tables["delivery_ledger"], tables["batch_manifest"]))
+            commit = log.commit(start, -1, open_queue=empty_queue,
+                                ledger_paths=[f"{base.rstrip('/')}/delivery_ledger.parquet"],
+                                manifest=tables["batch_manifest"])
         if batch_id > commit.merged_batch:
-            merged = commit.state.queue.select(*QUEUE_COLUMNS).unionByName(arrivals.select(*QUEUE_COLUMNS))
-            state = qo.RunState(persist_table(merged, "queue"), commit.state.ledger, commit.state.manifest)
-            commit = log.commit(state, batch_id, commit if commit.version else None)
+            rows = persist_table(arrivals.select(*QUEUE_COLUMNS), "arrivals")
+            commit = log.commit(commit, batch_id, open_queue=commit.open_queue.unionByName(_is_open(rows)),
+                                completed=_is_done(rows))
         drain(tables, log, commit, ctx, batch_id)
 
     query = (arrivals_stream(spark, base).writeStream.foreachBatch(on_batch)
