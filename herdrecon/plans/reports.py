@@ -177,10 +177,15 @@ def holding_rows(tables: Tables, batch: Batch, ctx: RunContext, strict_answers:
                     "i_10pc_double_tag_check", "a1", "a2", "a3", "a4", "rate_seen", "rate_all")
 
 
+# Line order: inspection, pack, location, then contact, first address line and postcode; the remaining
+# fields that can differ within an (inspection, location) break any tie.
+HOLDING_ORDER = ["i_id", "ipbd_id", "location_code", "contact", "addr1", "pcode", "location_type", "addr2",
+                 "addr3", "addr4", "tel", "mapref"]
+
+
 def holding_report(tables: Tables, batch: Batch, ctx: RunContext, strict_answers: bool = False) -> DataFrame:
     rows = holding_rows(tables, batch, ctx, strict_answers)
-    return number_lines(rows, ["i_id", "ipbd_id", "location_code", F.col("contact").asc_nulls_first(),
-                               F.col("addr1").asc_nulls_first(), F.col("pcode").asc_nulls_first()])
+    return number_lines(rows, [F.col(c).asc_nulls_first() for c in HOLDING_ORDER])
 
 
 def holding_field_frame(report: DataFrame) -> DataFrame:
@@ -381,3 +386,57 @@ DELIMITED_INSPECTION_LINES_SQL = (
         "file_stem", "'D'", "line_no", "'I'", "'S' || i_id", "scheme_year", "'CII'", _sql_date("inspected_date"),
         _sql_date("completed_date"), "kind", "office", "hours", "lead", "c_notice"])
     + " AS line FROM (" + INSPECTION_REPORT_SQL + ") r")
+
+
+def holding_report_sql() -> str:
+    """Reference query for the holding extract built outside a run (DuckDB over the raw tables)."""
+    from herdrecon.operators import holdings as ho
+    groups = {
+        "g1": ho.ANIMALS_SEEN_COUNTS_SQL, "g2": ho.RECORDS_CHECKED_COUNTS_SQL,
+        "g3": ho.SEEN_WITH_FINDINGS_COUNTS_SQL, "g4": ho.GONE_WITH_FINDINGS_COUNTS_SQL,
+    }
+    joins = "\n".join(
+        f"LEFT JOIN ({sql}) {g} ON {g}.i_id = s.i_id AND {g}.location_code = s.location_code"
+        for g, sql in groups.items())
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in HOLDING_ORDER)
+    return f"""
+WITH ref AS (SELECT CAST(COALESCE(MAX(TRY_CAST(bcr_file_ref AS DECIMAL(38, 0))), 0) + 1 AS VARCHAR) AS r
+             FROM delivery_ledger),
+s AS (SELECT q.bciq_i_id AS i_id, p.ipbd_id, l.rl_location_code AS location_code,
+             NULLIF(l.rl_location_type, '') AS location_type,
+             CASE WHEN l.rl_location_type IN ('Main Location Code', 'Main Farm Code') THEN 'Y' END AS main,
+             NULLIF(i.i_10pc_double_tag_check, '') AS i_10pc_double_tag_check
+      FROM inspection_queue q JOIN inspections i ON i.i_id = q.bciq_i_id
+      JOIN packs p ON p.ipbd_i_id = q.bciq_i_id JOIN locations l ON l.rl_i_id = q.bciq_i_id
+      WHERE q.bciq_status = 'P'),
+c AS (SELECT rcr_i_id, NULLIF(replace(substr(rcr_c_loccode, 4), '/', ''), '') AS loc,
+             NULLIF(rcr_c_contact, '') AS contact, NULLIF(rcr_c_addr1, '') AS addr1,
+             NULLIF(rcr_c_addr2, '') AS addr2, NULLIF(rcr_c_addr3, '') AS addr3, NULLIF(rcr_c_addr4, '') AS addr4,
+             NULLIF(rcr_c_pcode, '') AS pcode, NULLIF(rcr_c_tel, '') AS tel, NULLIF(rcr_c_mapref, '') AS mapref
+      FROM contacts),
+cm AS (SELECT i.i_id,
+              NULLIF(substr(translate(r.coma_text, '|' || chr(13) || chr(10), '   '), 1, {HOLDING_COMMENT_WIDTH}), '')
+                AS comment
+       FROM inspections i JOIN remarks r ON r.coma_id = i.i_insp_comm
+       WHERE i.i_type = 'LI' AND i.i_status = 'C1' AND i.i_insp_capture_complete_ind = 'Y'
+         AND NOT EXISTS (SELECT 1 FROM delivery_ledger l WHERE l.bcr_i_id = i.i_id AND l.bcr_file_type = 'H')),
+ans AS (SELECT insp_id, CASE WHEN COUNT(*) = COUNT(*) FILTER (WHERE answer = 'No') THEN 'Yes' END AS insecure
+        FROM answers WHERE aq_id = 70000330 GROUP BY insp_id),
+rows AS (
+  SELECT s.i_id, s.ipbd_id, s.location_code, s.location_type, s.main, c.mapref, cm.comment, ans.insecure,
+         c.contact, c.addr1, c.addr2, c.addr3, c.addr4, c.pcode, c.tel, s.i_10pc_double_tag_check,
+         COALESCE(g1.count, 0) AS a1, COALESCE(g2.count, 0) AS a2, COALESCE(g3.count, 0) AS a3,
+         COALESCE(g4.count, 0) AS a4,
+         CAST(CASE WHEN g1.count > 0 AND g3.count IS NOT NULL THEN (200 * g3.count + g1.count) // (2 * g1.count)
+                   ELSE 0 END AS INTEGER) AS rate_seen,
+         CAST(CASE WHEN g1.count IS NOT NULL AND g2.count IS NOT NULL AND g3.count IS NOT NULL
+                    AND g4.count IS NOT NULL AND g1.count + g2.count > 0
+                   THEN (200 * (g3.count + g4.count) + g1.count + g2.count) // (2 * (g1.count + g2.count))
+                   ELSE 0 END AS INTEGER) AS rate_all
+  FROM s LEFT JOIN c ON c.rcr_i_id = s.i_id AND c.loc = s.location_code
+  LEFT JOIN cm ON cm.i_id = s.i_id LEFT JOIN ans ON ans.insp_id = s.i_id
+  {joins})
+SELECT 'SIACS2019079S' || ref.r || 'hol' AS file_stem, 2018 AS scheme_year, rows.*,
+       row_number() OVER (ORDER BY {order}) AS line_no
+FROM rows, ref
+"""
