@@ -440,3 +440,94 @@ SELECT 'SIACS2019079S' || ref.r || 'hol' AS file_stem, 2018 AS scheme_year, rows
        row_number() OVER (ORDER BY {order}) AS line_no
 FROM rows, ref
 """
+
+
+def animal_branches_sql() -> str:
+    """Reference query for the branch rows of the animal extract (DuckDB over the raw tables)."""
+    from herdrecon.functions.codes import RETENTION_CODES
+    from herdrecon.operators.findings import RESOLVE_OVERRIDES_SQL
+
+    def quoted(codes) -> str:
+        return ", ".join(f"'{c}'" for c in codes)
+
+    retained_codes = quoted(RETENTION_CODES)
+    al1_yes = quoted(c for c in RETENTION_CODES if c != "DD1")
+    moves = quoted(_MOVEMENT_CODES)
+    any_doc = "(s.old_pp = 'Y' OR s.cts_pp = 'Y' OR s.ccd = 'Y' OR s.cor = 'Y')"
+    return f"""
+WITH ids AS (SELECT DISTINCT bciq_i_id AS i_id FROM inspection_queue WHERE bciq_status = 'P'),
+a AS (SELECT iad_id, created_date, iad_i_id, iad_seq_no, iad_direction, NULLIF(iad_eartag_no, '') AS tag,
+             NULLIF(iad_location_code, '') AS loc, iad_dob, iad_date_moved_on, iad_date_moved_off,
+             iad_date_of_death, iad_old_passport_seen AS old_pp, iad_cts_passport_seen AS cts_pp,
+             iad_ccd_seen AS ccd, iad_cor_seen AS cor
+      FROM animals x
+      WHERE iad_i_id IN (SELECT i_id FROM ids)
+        AND NOT EXISTS (SELECT 1 FROM delivery_ledger l WHERE l.bcr_i_id = x.iad_i_id AND l.bcr_file_type = 'A')),
+f AS (SELECT * FROM a WHERE iad_direction = 'FROM'),
+t AS (SELECT * FROM a WHERE iad_direction = 'TO'),
+pairs AS (
+  SELECT f.iad_i_id AS i_id, f.iad_id AS from_iad_id, t.iad_id AS to_iad_id, f.tag AS f_tag, t.tag AS t_tag,
+         f.loc AS f_loc, f.loc AS location,
+         CASE WHEN f.iad_date_moved_off IS NULL AND f.iad_date_of_death IS NULL THEN 'AL1'
+              WHEN f.iad_date_moved_on IS NULL OR CAST(f.iad_date_moved_on AS DATE) = CAST(f.iad_dob AS DATE)
+                THEN 'AL2'
+              WHEN f.iad_dob IS NOT NULL THEN 'AL3' END AS list,
+         f.old_pp, f.cts_pp, f.ccd, f.cor
+  FROM f JOIN t ON f.iad_i_id = t.iad_i_id AND f.iad_seq_no = t.iad_seq_no),
+firsts AS (SELECT iad_i_id, MIN(created_date) AS first_created FROM f GROUP BY iad_i_id),
+adds AS (
+  SELECT f.iad_i_id AS i_id, f.iad_id AS from_iad_id, CAST(NULL AS BIGINT) AS to_iad_id, f.tag AS f_tag,
+         CAST(NULL AS VARCHAR) AS t_tag, f.loc AS f_loc, COALESCE(f.loc, l.rl_location_code) AS location,
+         'ADD' AS list, f.old_pp, f.cts_pp, f.ccd, f.cor
+  FROM f JOIN firsts m ON m.iad_i_id = f.iad_i_id
+  JOIN locations l ON l.rl_i_id = f.iad_i_id AND l.rl_location_type = 'Main Location Code'
+  WHERE f.created_date > m.first_created + INTERVAL 60 SECOND),
+subj AS (
+  SELECT u.*, i.i_type = 'LI' AS is_li
+  FROM (SELECT * FROM pairs WHERE list IS NOT NULL UNION ALL SELECT * FROM adds) u
+  JOIN inspections i ON i.i_id = u.i_id),
+tr AS (SELECT cir_i_id, NULLIF(cir_bov_eartag, '') AS tag, NULLIF(cir_location_code, '') AS loc,
+              NULLIF(cir_domain, '') AS domain,
+              CASE cir_code WHEN 'FB' THEN 'FM' WHEN 'FD' THEN 'DD' WHEN 'IB' THEN 'DB' WHEN 'ID' THEN 'MV'
+                            WHEN 'IDAM' THEN 'ID' WHEN 'IM' THEN 'MV' WHEN 'ISB' THEN 'OP'
+                            ELSE NULLIF(cir_code, '') END AS code
+       FROM findings
+       WHERE NULLIF(cir_code, '') IS NULL
+          OR cir_code NOT IN ('SM-FM','SM-IM','LB','LD','LM','SM-LM','LR','SM-LR','SM-NF',
+                              'RES','ORNR','ORD','NORD','APP','NAPP')),
+r AS (SELECT DISTINCT cir_i_id, cir_bov_eartag, cir_location_code, code, effective_code
+      FROM ({RESOLVE_OVERRIDES_SQL})),
+coded AS (
+  SELECT s.*, r.code, r.effective_code,
+         EXISTS (SELECT 1 FROM tr WHERE tr.cir_i_id = s.i_id AND tr.tag = s.f_tag
+                   AND (tr.loc IS NULL OR tr.loc = s.f_loc) AND tr.code IN ({retained_codes})) AS retained
+  FROM subj s JOIN r ON r.cir_i_id = s.i_id AND r.cir_bov_eartag = s.f_tag
+    AND (r.cir_location_code IS NULL OR r.cir_location_code = s.f_loc)
+  WHERE s.list <> 'ADD' OR s.is_li)
+SELECT DISTINCT s.list || '-1' AS branch, s.list, s.i_id, s.from_iad_id, s.to_iad_id, s.location, s.code,
+       s.effective_code,
+       CASE WHEN s.list = 'AL1' THEN
+              CASE WHEN s.code IN ({moves}) THEN 'No' WHEN s.code IN ({al1_yes}) THEN 'Yes'
+                   WHEN s.code = 'OR' THEN CASE WHEN s.retained THEN 'Yes' ELSE 'No' END END
+            WHEN s.list = 'ADD' THEN
+              CASE WHEN s.code IN ({moves}) THEN 'No'
+                   WHEN s.code = 'OR' THEN CASE WHEN s.retained THEN 'Yes' ELSE 'No' END ELSE 'Yes' END
+            ELSE CASE WHEN s.code = 'NP' THEN 'No' WHEN {any_doc} THEN 'Yes' ELSE 'No' END END AS docs_retained
+FROM coded s
+UNION ALL
+SELECT DISTINCT s.list || '-2', s.list, s.i_id, s.from_iad_id, s.to_iad_id, s.location, CAST(NULL AS VARCHAR),
+       CAST(NULL AS VARCHAR),
+       CASE WHEN s.list = 'AL1' THEN CASE WHEN s.f_tag IS NOT DISTINCT FROM s.t_tag THEN 'No'
+                                          WHEN {any_doc} THEN 'Yes' ELSE 'No' END
+            WHEN s.list = 'ADD' THEN 'No'
+            ELSE CASE WHEN {any_doc} THEN 'Yes' ELSE 'No' END END
+FROM subj s
+WHERE s.is_li AND NOT EXISTS (
+  SELECT 1 FROM tr WHERE tr.cir_i_id = s.i_id AND tr.tag = s.f_tag AND (tr.loc IS NULL OR tr.loc = s.f_loc)
+    AND tr.domain = 'CII IRREGULARITY CODES' AND tr.code NOT IN ('OR', 'OE', 'BP', 'SP'))
+"""
+
+
+def documents_retained_sql() -> str:
+    return ("SELECT branch, i_id, from_iad_id, to_iad_id, location, effective_code, docs_retained FROM ("
+            + animal_branches_sql() + ") b")
