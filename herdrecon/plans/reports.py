@@ -531,3 +531,77 @@ WHERE s.is_li AND NOT EXISTS (
 def documents_retained_sql() -> str:
     return ("SELECT branch, i_id, from_iad_id, to_iad_id, location, effective_code, docs_retained FROM ("
             + animal_branches_sql() + ") b")
+
+
+def animal_report_sql() -> str:
+    """Reference query for the lines of the animal extract built outside a run (DuckDB over the raw tables)."""
+    from herdrecon.functions.codes import FLAG_CODES_AFTER_TAG, FLAG_CODES_BEFORE_TAG
+
+    def text(c: str) -> str:
+        return f"NULLIF({c}, '')"
+
+    def date(c: str) -> str:
+        return f"upper(strftime({c}, '%d-%b-%Y'))"
+
+    def sex(c: str) -> str:
+        return (f"CASE WHEN {c} IN ('c','C','h','H','f') THEN 'F' "
+                f"WHEN {c} IN ('B','b','ST','st','m') THEN 'M' ELSE {c} END")
+
+    def changed(frm: str, to: str, shown: str | None = None) -> str:
+        return f"CASE WHEN {frm} IS DISTINCT FROM {to} THEN {shown or frm} END"
+
+    def flag(code: str) -> str:
+        return f"CASE b.effective_code WHEN '{code}' THEN 'Yes' WHEN 'OR{code}' THEN 'OR' END"
+
+    def passport(c: str) -> str:
+        return f"NULLIF(substr({text(c)}, 2, 2), '')"
+
+    def dam(c: str) -> str:
+        return f"NULLIF(rtrim({text(c)}), '')"
+
+    order = "', '".join(BRANCHES)
+    fields = [
+        "'SIACS2019079S' || ref.r || 'ani'", "'D'", "line_no", "'I'", "'S' || b.i_id", "2018",
+        text("t.iad_location_code"), text("t.iad_eartag_no"), "b.list",
+        "CASE WHEN b.list = 'AL1' THEN 'S1' WHEN b.list = 'ADD' THEN CASE WHEN f.iad_animal_seen = 'Y' "
+        "THEN 'S1' ELSE 'S2' END ELSE 'S2' END",
+        date("t.iad_dob"), text("t.iad_breed"), sex(text("t.iad_sex")), "NULL", text("t.iad_passport_version"),
+        date("t.iad_date_moved_on"), date("t.iad_date_moved_off"), "NULL", date("t.iad_date_of_death"), "NULL",
+        "NULL", text("t.iad_dam_ear_tag"), date("t.iad_first_calving_date"),
+        "CASE WHEN f.iad_animal_seen = 'Y' THEN 'Yes' ELSE 'No' END",
+        "CASE WHEN f.iad_dts = 'Y' THEN 'Yes' ELSE 'No' END",
+        "CASE WHEN b.effective_code IS NULL THEN 'Yes' ELSE 'No' END",
+        f"CASE WHEN b.list = 'AL1' AND {text('f.iad_location_code')} IS NOT DISTINCT FROM "
+        f"{text('t.iad_location_code')} THEN 'Yes' ELSE 'No' END",
+        "b.docs_retained", "NULL", "NULL",
+        *[flag(c) for c in FLAG_CODES_BEFORE_TAG],
+        "CASE WHEN substr(b.effective_code, 1, 3) IN ('TG1', 'TG2') THEN 'Yes' "
+        "WHEN substr(b.effective_code, 3, 3) IN ('TG1', 'TG2') THEN 'OR' END",
+        *[flag(c) for c in FLAG_CODES_AFTER_TAG],
+        f"NULLIF(substr(translate(r.coma_text, '|' || chr(13) || chr(10), '   '), 1, {ANIMAL_COMMENT_WIDTH}), '')",
+        changed(text("f.iad_eartag_no"), text("t.iad_eartag_no")),
+        date(changed("f.iad_dob", "date_trunc('day', t.iad_dob)")),
+        changed(text("f.iad_breed"), text("t.iad_breed")),
+        changed(sex(text("f.iad_sex")), sex(text("t.iad_sex"))),
+        changed(passport("f.iad_passport_version"), passport("t.iad_passport_version"),
+                text("f.iad_passport_version")),
+        date(changed("f.iad_date_moved_on", "t.iad_date_moved_on")),
+        date(changed("f.iad_date_moved_off", "t.iad_date_moved_off")),
+        "NULL",
+        date(changed("f.iad_date_of_death", "t.iad_date_of_death")),
+        changed(dam("f.iad_dam_ear_tag"), dam("t.iad_dam_ear_tag")),
+        changed("b.location", text("t.iad_location_code")),
+        "CASE WHEN b.list = 'AL2' AND f.iad_records_seen = 'Y' THEN 'Yes' END",
+    ]
+    line = " || '|' || ".join(_sql_field(e) for e in fields)
+    return f"""
+WITH ref AS (SELECT CAST(COALESCE(MAX(TRY_CAST(bcr_file_ref AS DECIMAL(38, 0))), 0) + 1 AS VARCHAR) AS r
+             FROM delivery_ledger),
+b AS (SELECT *, list_position(['{order}'], branch) AS branch_order FROM ({animal_branches_sql()})),
+n AS (SELECT b.*, row_number() OVER (ORDER BY i_id, branch_order, from_iad_id, to_iad_id NULLS FIRST,
+                                              effective_code NULLS FIRST, location NULLS FIRST) AS line_no
+      FROM b)
+SELECT 'A' AS file_type, line_no, {line} AS line
+FROM n b JOIN animals f ON f.iad_id = b.from_iad_id LEFT JOIN animals t ON t.iad_id = b.to_iad_id
+LEFT JOIN remarks r ON r.coma_id = f.iad_comm, ref
+"""

@@ -67,6 +67,7 @@ CASES = {
     "inspection_report": (jobs.inspection_report, rp.INSPECTION_REPORT_SQL),
     "holding_report": (jobs.holding_report, rp.holding_report_sql()),
     "animal_branches": (jobs.animal_branches, rp.animal_branches_sql()),
+    "animal_report": (jobs.animal_report, rp.animal_report_sql()),
     "documents_retained": (jobs.documents_retained, rp.documents_retained_sql()),
     "delimited_extract_lines": (jobs.delimited_extract_lines, rp.DELIMITED_INSPECTION_LINES_SQL),
     "load_raw_inputs": (jobs.load_raw_inputs, raw.load_raw_inputs_sql()),
