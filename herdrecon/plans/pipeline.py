@@ -223,3 +223,45 @@ def acknowledge_delivery(tables: Tables, file_ref: str, run_ts: _dt.datetime) ->
     queue = persist_table(ack.queue, "queue")
     ledger = tables["delivery_ledger"].select(*LEDGER_COLUMNS).unionByName(new_rows)
     return Delivery(new_rows, qo.RunState(queue, ledger, tables["batch_manifest"]))
+
+
+def returns_extract_run_sql(batch_size: int = 100) -> str:
+    """Reference query for the file summary of one run at the default run time (DuckDB over the raw tables).
+
+    Recovery and the claim are stated as queue and ledger relations that
+    shadow the tables of the same name, so the three extracts' reference
+    queries read the state the run reports on.
+    """
+    lines = " UNION ALL ".join(f"SELECT * FROM ({q})" for q in (
+        rp.DELIMITED_INSPECTION_LINES_SQL, rp.holding_lines_sql(), rp.animal_report_sql()))
+    return f"""
+WITH q0 AS (SELECT bciq_i_id, NULLIF(bciq_file_ref, '') AS bciq_file_ref, NULLIF(bciq_status, '') AS bciq_status,
+                   created_date, NULLIF(created_by, '') AS created_by FROM inspection_queue),
+rec AS (SELECT arg_max(bciq_file_ref, TRY_CAST(bciq_file_ref AS DECIMAL(38, 0))) AS r FROM q0
+        WHERE bciq_status = 'P' AND bciq_file_ref IS NOT NULL),
+hit AS (SELECT COUNT(*) > 0 AS h FROM batch_manifest m, rec WHERE m.bcrd_file_ref = rec.r),
+q1 AS (SELECT bciq_i_id,
+              CASE WHEN hit.h AND bciq_status = 'P' THEN NULL ELSE bciq_file_ref END AS bciq_file_ref,
+              CASE WHEN hit.h AND bciq_status = 'P' THEN NULL ELSE bciq_status END AS bciq_status,
+              created_date, created_by
+       FROM q0, hit),
+delivery_ledger AS (SELECT d.* FROM delivery_ledger d, hit, rec
+                    WHERE NOT (hit.h AND d.bcr_file_ref IS NOT DISTINCT FROM rec.r)),
+w AS (SELECT *, row_number() OVER (ORDER BY created_date, bciq_i_id) AS rn FROM q1
+      WHERE bciq_status IS NULL AND bciq_file_ref IS NULL),
+next_ref AS (SELECT CAST(COALESCE(MAX(TRY_CAST(bcr_file_ref AS DECIMAL(38, 0))), 0) + 1 AS VARCHAR) AS r
+             FROM delivery_ledger),
+inspection_queue AS (
+  SELECT bciq_i_id, next_ref.r AS bciq_file_ref, 'P' AS bciq_status, created_date, created_by
+  FROM w, next_ref WHERE rn <= {int(batch_size)}
+  UNION ALL SELECT bciq_i_id, bciq_file_ref, bciq_status, created_date, created_by FROM w WHERE rn > {int(batch_size)}
+  UNION ALL SELECT bciq_i_id, bciq_file_ref, bciq_status, created_date, created_by FROM q1
+  WHERE bciq_status IS NOT NULL OR bciq_file_ref IS NOT NULL),
+lines AS ({lines}),
+kinds AS (SELECT * FROM (VALUES ('I', 'ins'), ('H', 'hol'), ('A', 'ani')) k(file_type, kind))
+SELECT k.file_type, next_ref.r AS file_ref, 'SIACS2019079S' || next_ref.r || k.kind || '.txt' AS file_name,
+       COUNT(l.line) AS line_count, COALESCE(SUM(length(l.line) + 2), 0) AS char_length
+FROM kinds k CROSS JOIN next_ref LEFT JOIN lines l ON l.file_type = k.file_type
+WHERE EXISTS (SELECT 1 FROM w)
+GROUP BY k.file_type, next_ref.r, k.kind
+"""

@@ -605,3 +605,11 @@ SELECT 'A' AS file_type, line_no, {line} AS line
 FROM n b JOIN animals f ON f.iad_id = b.from_iad_id LEFT JOIN animals t ON t.iad_id = b.to_iad_id
 LEFT JOIN remarks r ON r.coma_id = f.iad_comm, ref
 """
+
+
+def holding_lines_sql() -> str:
+    """Reference query for the lines of the holding extract built outside a run."""
+    fields = ["file_stem", "'D'", "line_no", "'I'", "'S' || i_id", "scheme_year"] + [
+        "NULL" if f == "_null" else "'Yes'" if f == "_yes" else f for f in HOLDING_FIELDS[6:]]
+    return ("SELECT 'H' AS file_type, line_no, " + " || '|' || ".join(_sql_field(e) for e in fields)
+            + " AS line FROM (" + holding_report_sql() + ") h")

@@ -11,6 +11,7 @@ from herdrecon.operators import findings as fd
 from herdrecon.operators import holdings as ho
 from herdrecon.operators import inspections as ins
 from herdrecon.operators import queue as qo
+from herdrecon.plans import pipeline as pl
 from herdrecon.plans import reports as rp
 from herdrecon.sources import raw
 
@@ -68,6 +69,7 @@ CASES = {
     "holding_report": (jobs.holding_report, rp.holding_report_sql()),
     "animal_branches": (jobs.animal_branches, rp.animal_branches_sql()),
     "animal_report": (jobs.animal_report, rp.animal_report_sql()),
+    "returns_extract_run": (jobs.returns_extract_run, pl.returns_extract_run_sql()),
     "documents_retained": (jobs.documents_retained, rp.documents_retained_sql()),
     "delimited_extract_lines": (jobs.delimited_extract_lines, rp.DELIMITED_INSPECTION_LINES_SQL),
     "load_raw_inputs": (jobs.load_raw_inputs, raw.load_raw_inputs_sql()),
