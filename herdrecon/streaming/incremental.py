@@ -22,7 +22,7 @@ import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,33 +153,104 @@ def arrivals_stream(spark: SparkSession, base: str) -> DataFrame:
                           .option("pathGlobFilter", "inspection_queue.parquet").parquet(base))
 
 
+def split_open_rows(open_queue: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Open rows a run may work on, and rows held back so that each inspection is delivered once.
+
+    Held back are:
+
+    - claimed rows whose batch was already acknowledged: the inspection
+      report did not cover them (no pack), so they stay claimed with their
+      delivery on record and are neither reported nor recorded again;
+    - waiting rows of an inspection that is claimed, or that has an older
+      waiting row: an inspection queued twice is one piece of work. A
+      waiting row of an inspection held in an acknowledged batch takes that
+      claim's status and batch at once.
+
+    Only the distinct batch numbers of the ledger, one row per batch, are
+    joined to the queue; the windows partition by inspection, whose open
+    rows are few.
+    """
+    sent = ledger.select(F.col("bcr_file_ref").alias("_sent_ref")).distinct().withColumn("_sent", F.lit(True))
+    q = open_queue.select(*QUEUE_COLUMNS)
+    # Every flag is a definite boolean: a NULL would drop the row from both parts.
+    claimed = F.coalesce(F.col("bciq_status") == F.lit("P"), F.lit(False))
+    waiting = F.col("bciq_status").isNull() & F.col("bciq_file_ref").isNull()
+    per_id = Window.partitionBy("bciq_i_id")
+    flagged = (q.join(sent, q["bciq_file_ref"] == sent["_sent_ref"], "left")
+               .withColumn("_done_claim", claimed & F.coalesce(F.col("_sent"), F.lit(False)))
+               .withColumn("_adopt_ref", F.max(F.when(F.col("_done_claim"), F.col("bciq_file_ref"))).over(per_id))
+               .withColumn("_any_claim", F.max(claimed).over(per_id))
+               .withColumn("_wait_rank", F.when(waiting, F.row_number().over(
+                   per_id.orderBy(waiting.desc(), "created_date", "created_by")))))
+    is_waiting = F.col("_wait_rank").isNotNull()
+    adopted = is_waiting & F.col("_adopt_ref").isNotNull()
+    held = (F.col("_done_claim") | adopted | (is_waiting & (F.col("_wait_rank") > F.lit(1)))
+            | (is_waiting & F.col("_any_claim")))
+    out = flagged.select(
+        "bciq_i_id",
+        F.when(adopted, F.col("_adopt_ref")).otherwise(F.col("bciq_file_ref")).alias("bciq_file_ref"),
+        F.when(adopted, F.lit("P")).otherwise(F.col("bciq_status")).alias("bciq_status"),
+        "created_date", "created_by", held.alias("_held"))
+    return (out.filter(~F.col("_held")).select(*QUEUE_COLUMNS), out.filter(F.col("_held")).select(*QUEUE_COLUMNS))
+
+
+def settle_held_rows(held: DataFrame, acknowledged: DataFrame, file_ref: str) -> tuple[DataFrame, DataFrame]:
+    """Held waiting rows of inspections the batch just delivered take the batch's outcome.
+
+    Returns (open rows, completed rows): a held copy of an inspection that
+    the batch completed is completed with it; one of an inspection that
+    stayed claimed stays claimed with it; any other held row is unchanged.
+    """
+    outcome = (acknowledged.filter(F.col("bciq_file_ref") == F.lit(str(file_ref)))
+               .groupBy(F.col("bciq_i_id").alias("_o_i"))
+               .agg(F.max(F.col("bciq_status") == F.lit("C")).alias("_o_done")))
+    waiting = F.col("bciq_status").isNull() & F.col("bciq_file_ref").isNull()
+    j = held.join(outcome, held["bciq_i_id"] == outcome["_o_i"], "left")
+    takes = waiting & F.col("_o_i").isNotNull()
+    done = F.coalesce(F.col("_o_done"), F.lit(False))
+    settled = j.select(
+        "bciq_i_id",
+        F.when(takes, F.lit(str(file_ref))).otherwise(F.col("bciq_file_ref")).alias("bciq_file_ref"),
+        F.when(takes, F.when(done, F.lit("C")).otherwise(F.lit("P")))
+        .otherwise(F.col("bciq_status")).alias("bciq_status"),
+        "created_date", "created_by")
+    return _is_open(settled), _is_done(settled)
+
+
 def drain(tables: Tables, log: StateLog, commit: Commit, ctx: RunContext, merged_batch: int) -> Commit:
     """Extract and acknowledge batches until nothing waits, committing after each step.
 
     Runs read only the open queue rows: recovery, claims and reports never
-    look at completed ones. Recovery here skips batches that already have
-    ledger rows, so it never removes ledger rows and the ledger stays a list
-    of appended parts.
+    look at completed ones, nor at rows held back for exactly-once delivery
+    (``split_open_rows``), which are written back beside them. Recovery here
+    skips batches that already have ledger rows, so it never removes ledger
+    rows and the ledger stays a list of appended parts.
     """
     while True:
-        run_tables = tables.with_state(inspection_queue=commit.open_queue, delivery_ledger=commit.state.ledger,
+        active, held = split_open_rows(commit.open_queue, commit.state.ledger)
+        run_tables = tables.with_state(inspection_queue=active, delivery_ledger=commit.state.ledger,
                                        batch_manifest=commit.state.manifest)
         run = pl.returns_extract_run(run_tables, replace(ctx, file_ref=None),
                                      out_dir=f"{log.root}/extracts/{_dt.datetime.now():%Y%m%d%H%M%S%f}",
                                      skip_acknowledged=True)
         if run.file_ref is None:
             if run.recovered:
-                commit = log.commit(commit, merged_batch, open_queue=run.state.queue, manifest=run.state.manifest)
+                commit = log.commit(commit, merged_batch, open_queue=run.state.queue.unionByName(held),
+                                    manifest=run.state.manifest)
             return commit
-        commit = log.commit(commit, merged_batch, open_queue=run.state.queue, manifest=run.state.manifest)
-        acked = pl.acknowledge_delivery(tables.with_state(inspection_queue=commit.open_queue,
+        commit = log.commit(commit, merged_batch, open_queue=run.state.queue.unionByName(held),
+                            manifest=run.state.manifest)
+        active, held = split_open_rows(commit.open_queue, commit.state.ledger)
+        acked = pl.acknowledge_delivery(tables.with_state(inspection_queue=active,
                                                           delivery_ledger=commit.state.ledger,
                                                           batch_manifest=commit.state.manifest),
                                         run.file_ref, ctx.run_ts)
+        held_open, held_done = settle_held_rows(held, acked.state.queue, run.file_ref)
         # The acknowledged queue was read from the open rows, so its completed rows are exactly the ones
         # this acknowledgement completed.
-        commit = log.commit(commit, merged_batch, open_queue=_is_open(acked.state.queue),
-                            completed=_is_done(acked.state.queue), ledger_rows=acked.new_ledger_rows)
+        commit = log.commit(commit, merged_batch, open_queue=_is_open(acked.state.queue).unionByName(held_open),
+                            completed=_is_done(acked.state.queue).unionByName(held_done),
+                            ledger_rows=acked.new_ledger_rows)
 
 
 def incremental_returns(spark: SparkSession, base: str, ctx: RunContext | None = None,

@@ -14,7 +14,8 @@ from herdrecon.plans import pipeline as pl
 from herdrecon.sources.tables import load_tables
 from herdrecon.streaming import incremental as inc
 
-CTX = RunContext(batch_size=10)
+# The odd rows hold claimed inspections without a pack, which stay claimed after acknowledgement.
+CTX = RunContext(batch_size=100)
 
 
 def _final_state(spark, root: str):
@@ -30,49 +31,65 @@ def _new_deliveries(spark, base: str, root: str) -> list[tuple]:
 
 
 def _expected_ids(spark, base: str) -> set[int]:
-    """Waiting and claimed rows (recovery re-queues every claimed row) whose inspection has a pack."""
+    """Waiting and claimed rows (recovery re-queues every claimed row) whose inspection has a pack.
+
+    A row is waiting only when both its status and its batch are NULL.
+    """
     t = load_tables(spark, base)
-    q = t["inspection_queue"].filter(F.col("bciq_status").isNull() | (F.col("bciq_status") == "P"))
+    waiting = F.col("bciq_status").isNull() & F.col("bciq_file_ref").isNull()
+    q = t["inspection_queue"].filter(waiting | (F.col("bciq_status") == "P"))
     with_pack = q.join(t["packs"], q["bciq_i_id"] == t["packs"]["ipbd_i_id"], "left_semi")
     return {r[0] for r in with_pack.select("bciq_i_id").distinct().collect()}
 
 
 @pytest.fixture(scope="module")
-def drained(spark, sf0001):
+def drained(spark, odd):
     root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "stream")
-    result = inc.incremental_returns(spark, sf0001, CTX, stream_root=root)
+    result = inc.incremental_returns(spark, odd, CTX, stream_root=root)
     return root, {r["i_id"]: r["file_ref"] for r in result.collect()}
 
 
-def test_stream_delivers_each_waiting_inspection_once(spark, sf0001, drained):
+def test_stream_delivers_each_waiting_inspection_once(spark, odd, drained):
     root, done = drained
-    added = _new_deliveries(spark, sf0001, root)
+    added = _new_deliveries(spark, odd, root)
     assert added and all(n == 1 for *_, n in added)
     per_type = {}
     for i, t, _, _ in added:
         per_type[(i, t)] = per_type.get((i, t), 0) + 1
     assert all(n == 1 for n in per_type.values())
     new_ids = {i for i, *_ in added}
-    assert _expected_ids(spark, sf0001) <= new_ids
-    assert all(done[i] is not None for i in _expected_ids(spark, sf0001))
+    assert _expected_ids(spark, odd) <= new_ids
+    assert all(done[i] is not None for i in _expected_ids(spark, odd))
     queue = _final_state(spark, root).queue
-    assert queue.filter(F.col("bciq_status").isNull()).count() == 0
+    assert queue.filter(F.col("bciq_status").isNull() & F.col("bciq_file_ref").isNull()).count() == 0
+
 
+def test_stream_keeps_every_queue_row(spark, odd, drained):
+    """Rows change status and batch, but none is lost or added."""
+    root, _ = drained
+    before = load_tables(spark, odd)["inspection_queue"]
+    after = _final_state(spark, root).queue
+    key = ["bciq_i_id", "created_date", "created_by"]
+    assert sorted(tuple(r) for r in before.select(*key).collect()) == sorted(tuple(r) for r in after.select(*key).collect())
 
-def test_stream_batches_follow_queue_age(spark, sf0001, drained):
+
+def test_stream_batches_follow_queue_age(spark, odd, drained):
     """New batches have increasing numbers, and each claims rows no newer than the next batch's."""
     root, _ = drained
-    old_refs = load_tables(spark, sf0001)["inspection_queue"].select("bciq_file_ref").distinct()
-    queue = _final_state(spark, root).queue
-    spans = [(r[1], r[2]) for r in queue.filter(F.col("bciq_status") == "C")
-             .join(old_refs, "bciq_file_ref", "left_anti")
-             .groupBy("bciq_file_ref").agg(F.min("created_date"), F.max("created_date"))
+    # Batches delivered before the stream; interrupted ones are rebuilt under their own numbers.
+    old_refs = (load_tables(spark, odd)["delivery_ledger"]
+                .select(F.col("bcr_file_ref").alias("bciq_file_ref")).distinct())
+    queue = _final_state(spark, root).queue.filter(F.col("bciq_file_ref").isNotNull())
+    # An inspection queued twice is claimed by its oldest row; later copies follow it into its batch.
+    firsts = (queue.filter(F.col("bciq_status") == "C").join(old_refs, "bciq_file_ref", "left_anti")
+              .groupBy("bciq_file_ref", "bciq_i_id").agg(F.min("created_date").alias("first")))
+    spans = [(r[1], r[2]) for r in firsts.groupBy("bciq_file_ref").agg(F.min("first"), F.max("first"))
              .orderBy(ref_number(F.col("bciq_file_ref"))).collect()]
     assert len(spans) > 1
     assert all(spans[k][1] <= spans[k + 1][0] for k in range(len(spans) - 1))
 
 
-def test_restart_after_a_stop_gives_the_same_deliveries(spark, sf0001, drained, monkeypatch):
+def test_restart_after_a_stop_gives_the_same_deliveries(spark, odd, drained, monkeypatch):
     root, done = drained
     stopped_root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "stream")
     real = pl.acknowledge_delivery
@@ -86,8 +103,8 @@ def test_restart_after_a_stop_gives_the_same_deliveries(spark, sf0001, drained,
 
     monkeypatch.setattr(pl, "acknowledge_delivery", stop_on_second)
     with pytest.raises(Exception):
-        inc.incremental_returns(spark, sf0001, CTX, stream_root=stopped_root)
+        inc.incremental_returns(spark, odd, CTX, stream_root=stopped_root)
     monkeypatch.setattr(pl, "acknowledge_delivery", real)
-    resumed = inc.incremental_returns(spark, sf0001, CTX, stream_root=stopped_root)
+    resumed = inc.incremental_returns(spark, odd, CTX, stream_root=stopped_root)
     assert {r["i_id"]: r["file_ref"] for r in resumed.collect()} == done
-    assert sorted(_new_deliveries(spark, sf0001, stopped_root)) == sorted(_new_deliveries(spark, sf0001, root))
+    assert sorted(_new_deliveries(spark, odd, stopped_root)) == sorted(_new_deliveries(spark, odd, root))
