@@ -35,6 +35,9 @@ class RunContext:
     def with_file_ref(self, file_ref: str) -> "RunContext":
         return replace(self, file_ref=str(file_ref))
 
+    def with_run_ts(self, run_ts: _dt.datetime) -> "RunContext":
+        return replace(self, run_ts=run_ts)
+
 
 def check_batch_size(n: int) -> int:
     """Reject a batch size outside the accepted range."""

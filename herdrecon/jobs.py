@@ -385,8 +385,14 @@ def load_raw_inputs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recent_errors(spark: SparkSession, base: str, now: _dt.datetime = DEFAULT_CONTEXT.run_ts) -> DataFrame:
-    """Errors the input load logged within the minute before ``now``, newest first."""
-    log = _load_raw_inputs(spark, base, logged_at=now).run_log
+    """Errors logged within the minute before ``now``, newest first.
+
+    The log is what a load of the raw inputs and an extract run over
+    ``base`` at ``now`` wrote: quarantined rows, and the run's data errors.
+    """
+    load_log = _load_raw_inputs(spark, base, logged_at=now).run_log
+    run = pl.returns_extract_run(_t(spark, base), DEFAULT_CONTEXT.with_run_ts(now))
+    log = load_log if run.errors is None else load_log.unionByName(run.errors)
     return au.recent_errors(log, now)
 
 

@@ -70,6 +70,46 @@ class ExtractRun:
     paths: dict[str, str]
     metrics: StageClock
     recovered: str | None = None
+    errors: DataFrame | None = None
+
+
+ERROR_LOG_SCHEMA = T.StructType([
+    T.StructField("sel_err_id", T.LongType(), False),
+    T.StructField("created_date", T.TimestampNTZType(), False),
+    T.StructField("sel_err_msg", T.StringType(), False),
+])
+
+
+def run_errors(tables: Tables, batch: rp.Batch, ctx: RunContext) -> DataFrame:
+    """Data errors met by a run, one log row per inspection or batch, stamped with the run time.
+
+    - a claimed inspection whose repeated tag-security answers disagree
+      (its insecure flag is left empty);
+    - a claimed inspection without a pack, which gets no inspection line
+      and so stays claimed after acknowledgement;
+    - claimed rows of another batch riding along with this one.
+
+    Everything stays distributed; the ids are hashes of the messages.
+    """
+    answers = tag_security_answers(rp.in_batch(tables["answers"], "insp_id", batch.ids))
+    conflicts = conflicting_answers(answers).select(F.concat(
+        F.lit("inspection "), F.col("insp_id").cast("string"),
+        F.lit(": conflicting answers to the tag-security question; insecure flag left empty")).alias("msg"))
+    packs = tables["packs"].select(F.col("ipbd_i_id").alias("_p"))
+    no_pack = (batch.ids.join(packs, F.col("i_id") == F.col("_p"), "left_anti")
+               .select(F.concat(F.lit("inspection "), F.col("i_id").cast("string"),
+                                F.lit(": claimed without a pack; no inspection line")).alias("msg")))
+    queue = tables["inspection_queue"]
+    riders = (queue.filter((F.col("bciq_status") == F.lit("P"))
+                           & ~F.col("bciq_file_ref").eqNullSafe(F.lit(str(ctx.file_ref))))
+              .groupBy("bciq_file_ref").agg(F.count(F.lit(1)).alias("_n"))
+              .select(F.concat(F.lit("batch "), F.coalesce(F.col("bciq_file_ref"), F.lit("(none)")), F.lit(": "),
+                               F.col("_n").cast("string"), F.lit(" claimed row(s) ride along with batch "),
+                               F.lit(str(ctx.file_ref))).alias("msg")))
+    msgs = conflicts.unionByName(no_pack).unionByName(riders)
+    return msgs.select(F.xxhash64("msg").alias("sel_err_id"),
+                       F.lit(ctx.run_ts).cast("timestamp_ntz").alias("created_date"),
+                       F.col("msg").alias("sel_err_msg"))
 
 
 def line_builders(tables: Tables, batch: rp.Batch, ctx: RunContext,
@@ -192,8 +232,8 @@ def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir:
 
     out_dir = out_dir or fresh_path(spark, f"extract-{file_ref}")
     t0 = time.monotonic()
-    answers = tag_security_answers(rp.in_batch(run_tables["answers"], "insp_id", batch.ids))
-    clock.record("tag_answer_conflicts", t0, conflicting_answers(answers).count())
+    errors = persist_table(run_errors(run_tables, batch, ctx), "run_errors")
+    clock.record("error_log", t0, errors.count())
     t0 = time.monotonic()
     paths, written = write_reports(run_tables, batch, ctx, out_dir, clock, strict_answers)
     summary = file_summary(spark, written, ctx.prefix, ctx.run_ts, file_ref)
@@ -204,7 +244,7 @@ def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir:
                              .unionByName(manifest_rows(spark, state.manifest, summary, ctx)), "manifest")
     state = qo.RunState(state.queue, state.ledger, manifest)
     clock.record("manifest", t0, 3)
-    return ExtractRun(summary.select(*SUMMARY_COLUMNS), state, file_ref, paths, clock, recovered)
+    return ExtractRun(summary.select(*SUMMARY_COLUMNS), state, file_ref, paths, clock, recovered, errors)
 
 
 @dataclass

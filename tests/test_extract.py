@@ -81,3 +81,24 @@ def test_acknowledgement_is_recorded_once(spark, sf0001):
     reported = pl.reported_ids(t1).count()
     done = first.state.queue.filter((F.col("bciq_status") == "C") & (F.col("bciq_file_ref") == run.file_ref))
     assert done.select("bciq_i_id").distinct().count() == reported
+
+
+def test_run_logs_its_data_errors(spark, odd):
+    tables = load_tables(spark, odd)
+    run = pl.returns_extract_run(tables, RunContext())
+    claimed = {r[0] for r in run.state.queue.filter((F.col("bciq_status") == "P")
+                                                    & (F.col("bciq_file_ref") == run.file_ref))
+               .select("bciq_i_id").collect()}
+    packs = {r[0] for r in tables["packs"].select("ipbd_i_id").collect()}
+    answers = {}
+    for r in tables["answers"].filter(F.col("aq_id") == 70000330).select("insp_id", "answer").collect():
+        answers.setdefault(r[0], []).append(r[1] == "No")
+    conflicting = {i for i, a in answers.items() if i in claimed and len(a) > 1 and 0 < sum(a) < len(a)}
+    messages = [r[0] for r in run.errors.select("sel_err_msg").collect()]
+
+    def ids(marker: str) -> set[int]:
+        return {int(m.split()[1].rstrip(":")) for m in messages if marker in m}
+
+    assert ids("without a pack") == claimed - packs
+    assert ids("conflicting answers") == conflicting
+    assert conflicting
