@@ -94,6 +94,17 @@ def _header_literals(df: DataFrame) -> DataFrame:
                            "_s_id": F.concat(F.lit("S"), F.col("i_id").cast("string"))})
 
 
+def batch_remarks(remarks: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The remarks whose ids appear in ``ids`` (one column), made safe for one field of ``width``.
+
+    The batch references few remarks, so the remark table is first cut down
+    by a semi join on the distinct ids and only the kept texts are cleaned.
+    """
+    keep = ids.select(F.col(ids.columns[0]).alias("_keep")).filter(F.col("_keep").isNotNull()).distinct()
+    return (remarks.join(keep, remarks["coma_id"] == keep["_keep"], "left_semi")
+            .select(F.col("coma_id").alias("_r_id"), sanitize_text(F.col("coma_text"), width).alias("comment")))
+
+
 # Inspection extract ---------------------------------------------------------------------------
 
 INSPECTION_COLUMNS = ["line_no", "file_stem", "i_id", "ipbd_id", "scheme_year", "inspected_date", "completed_date",
@@ -159,8 +170,7 @@ def holding_rows(tables: Tables, batch: Batch, ctx: RunContext, strict_answers:
                        & (F.col("location_code") == contacts["_c_loc"]), "left")
     # The inspection's remark is shown only while its holdings still count.
     counted = not_yet_sent(eligible(insp).select(F.col("i_id").alias("_e_i")), ledger, "H", key="_e_i")
-    remarks = tables["remarks"].select(F.col("coma_id").alias("_r_id"),
-                                       sanitize_text(F.col("coma_text"), HOLDING_COMMENT_WIDTH).alias("comment"))
+    remarks = batch_remarks(tables["remarks"], insp.select("i_insp_comm"), HOLDING_COMMENT_WIDTH)
     commented = (counted.join(insp.select(F.col("i_id").alias("_ci"), "i_insp_comm"), F.col("_e_i") == F.col("_ci"))
                  .join(remarks, F.col("i_insp_comm") == remarks["_r_id"])
                  .select(F.col("_e_i").alias("_cm_i"), "comment"))
@@ -294,8 +304,7 @@ ANIMAL_FIELDS = HEADER_FIELDS + [
 def animal_rows(tables: Tables, batch: Batch, ctx: RunContext) -> DataFrame:
     """Branch rows with every field of the animal record, before numbering."""
     rows = animal_branches(tables, batch, ctx)
-    remarks = tables["remarks"].select(F.col("coma_id").alias("_r_id"),
-                                       sanitize_text(F.col("coma_text"), ANIMAL_COMMENT_WIDTH).alias("comment"))
+    remarks = batch_remarks(tables["remarks"], an.observed(batch.animals).select("iad_comm"), ANIMAL_COMMENT_WIDTH)
     # Most animal rows carry no remark. Joined on the bare remark id, their NULL keys would all
     # hash into one task of a sort-merge join; keyed on (has remark, remark id or own row id)
     # instead, they spread over all tasks and still match nothing.
