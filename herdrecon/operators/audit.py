@@ -141,3 +141,12 @@ SELECT * FROM v WHERE "column" IS NOT NULL
 
 
 CONSTRAINT_VIOLATIONS_SQL = _contact_violations_sql()
+
+
+PACK_DOCUMENTS_SQL = """
+WITH d AS (SELECT i_id, i_insp_comm AS doc_id, 'inspector' AS doc_kind FROM inspections
+           UNION ALL SELECT i_id, i_producers_comm, 'producer' FROM inspections)
+SELECT d.i_id, p.ipbd_id, d.doc_id, d.doc_kind, length(NULLIF(r.coma_text, '')) AS doc_chars
+FROM d JOIN packs p ON p.ipbd_i_id = d.i_id JOIN remarks r ON r.coma_id = d.doc_id
+WHERE d.doc_id IS NOT NULL
+"""

@@ -60,6 +60,7 @@ CASES = {
     "repeated_deliveries": (jobs.repeated_deliveries, qo.REPEATED_DELIVERIES_SQL),
     "delivered_not_queued": (jobs.delivered_not_queued, qo.DELIVERED_NOT_QUEUED_SQL),
     "constraint_violations": (jobs.constraint_violations, au.CONSTRAINT_VIOLATIONS_SQL),
+    "pack_documents": (jobs.pack_documents, au.PACK_DOCUMENTS_SQL),
     "claim_next_batch": (jobs.claim_next_batch, qo.CLAIM_NEXT_BATCH_SQL),
     "recover_unfinished_batch": (jobs.recover_unfinished_batch, qo.RECOVER_UNFINISHED_BATCH_SQL),
     "auto_enqueue_candidates": (jobs.auto_enqueue_candidates, qo.AUTO_ENQUEUE_CANDIDATES_SQL),
