@@ -191,6 +191,8 @@ def split_open_rows(open_queue: DataFrame, ledger: DataFrame) -> tuple[DataFrame
         F.when(adopted, F.col("_adopt_ref")).otherwise(F.col("bciq_file_ref")).alias("bciq_file_ref"),
         F.when(adopted, F.lit("P")).otherwise(F.col("bciq_status")).alias("bciq_status"),
         "created_date", "created_by", held.alias("_held"))
+    # A run reads its queue many times; written once, the split is not recomputed at every read.
+    out = persist_table(out, "split-queue")
     return (out.filter(~F.col("_held")).select(*QUEUE_COLUMNS), out.filter(F.col("_held")).select(*QUEUE_COLUMNS))
 
 
