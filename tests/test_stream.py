@@ -108,3 +108,53 @@ def test_restart_after_a_stop_gives_the_same_deliveries(spark, odd, drained, mon
     resumed = inc.incremental_returns(spark, odd, CTX, stream_root=stopped_root)
     assert {r["i_id"]: r["file_ref"] for r in resumed.collect()} == done
     assert sorted(_new_deliveries(spark, odd, stopped_root)) == sorted(_new_deliveries(spark, odd, root))
+
+
+def _queue_rows(df) -> set[tuple]:
+    return {(r["bciq_i_id"], r["bciq_file_ref"], r["bciq_status"]) for r in df.collect()}
+
+
+def test_split_holds_back_delivered_claims_and_later_copies(spark):
+    from datetime import datetime, timedelta
+
+    from .helpers import table
+
+    t0 = datetime(2019, 1, 1)
+    # Made-up queue: 1 is claimed in acknowledged batch 10; 2 waits twice; 3 is claimed in open batch 11
+    # and also waits; 4 waits once; 1 also has a waiting copy.
+    queue = table(spark, "inspection_queue", [
+        {"bciq_i_id": 1, "bciq_file_ref": "10", "bciq_status": "P", "created_date": t0},
+        {"bciq_i_id": 1, "created_date": t0 + timedelta(days=1)},
+        {"bciq_i_id": 2, "created_date": t0 + timedelta(days=2)},
+        {"bciq_i_id": 2, "created_date": t0 + timedelta(days=3)},
+        {"bciq_i_id": 3, "bciq_file_ref": "11", "bciq_status": "P", "created_date": t0},
+        {"bciq_i_id": 3, "created_date": t0 + timedelta(days=4)},
+        {"bciq_i_id": 4, "created_date": t0 + timedelta(days=5)},
+    ])
+    ledger = table(spark, "delivery_ledger", [{"bcr_i_id": 1, "bcr_file_type": "I", "bcr_file_ref": "10"}])
+    active, held = inc.split_open_rows(queue, ledger)
+    assert sorted(_queue_rows(active)) == [(2, None, None), (3, "11", "P"), (4, None, None)]
+    assert sorted(_queue_rows(held)) == [(1, "10", "P"), (2, None, None), (3, None, None)]
+    assert active.count() + held.count() == queue.count()
+    # Only the older copy of 2 runs.
+    assert active.filter(F.col("bciq_i_id") == 2).first()["created_date"] == t0 + timedelta(days=2)
+
+
+def test_held_copies_take_the_outcome_of_their_batch(spark):
+    from datetime import datetime
+
+    from .helpers import table
+
+    t0 = datetime(2019, 1, 1)
+    # Made-up rows: batch 11 completed 3 and left 5 claimed (no pack); 2 was not in the batch.
+    held = table(spark, "inspection_queue", [
+        {"bciq_i_id": 3, "created_date": t0}, {"bciq_i_id": 5, "created_date": t0},
+        {"bciq_i_id": 2, "created_date": t0},
+    ])
+    acknowledged = table(spark, "inspection_queue", [
+        {"bciq_i_id": 3, "bciq_file_ref": "11", "bciq_status": "C", "created_date": t0},
+        {"bciq_i_id": 5, "bciq_file_ref": "11", "bciq_status": "P", "created_date": t0},
+    ])
+    still_open, done = inc.settle_held_rows(held, acknowledged, "11")
+    assert _queue_rows(done) == {(3, "11", "C")}
+    assert _queue_rows(still_open) == {(5, "11", "P"), (2, None, None)}
