@@ -42,6 +42,25 @@ def in_batch(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     return df.join(ids.select(F.col("i_id").alias("_b_id")), df[key] == F.col("_b_id"), "left_semi")
 
 
+# Largest id set handed to a scan as a literal filter; beyond it the semi join alone applies.
+SCAN_FILTER_ID_LIMIT = 10000
+
+
+def scan_in_batch(df: DataFrame, key: str, ids: DataFrame, limit: int = SCAN_FILTER_ID_LIMIT) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is a batch id, with the ids also given to the scan when few.
+
+    A semi join is invisible to the Parquet reader, which then reads every
+    row group of a large table. When the batch has at most ``limit`` ids
+    (checked by fetching at most ``limit + 1``), they become an IN filter
+    that the reader can test against row-group statistics; a larger set
+    keeps the plain semi join. Either way the rows are the same.
+    """
+    few = [r[0] for r in ids.select("i_id").limit(limit + 1).collect()]
+    if len(few) <= limit:
+        return df.filter(F.col(key).isin(few))
+    return in_batch(df, key, ids)
+
+
 @dataclass(frozen=True)
 class Batch:
     """Staged rows of the claimed batch, shared by the three reports.
@@ -70,12 +89,11 @@ def stage_batch(tables: Tables, persist: Callable[[DataFrame, str], DataFrame] |
     recomputes from those files.
     """
     ids = batch_ids(tables["inspection_queue"])
-    if persist is not None:
-        ids = persist(ids, "batch_ids")
-    animals = in_batch(tables["animals"], "iad_i_id", ids)
-    findings = in_batch(tables["findings"], "cir_i_id", ids)
-    if persist is not None:
-        animals, findings = persist(animals, "staged_animals"), persist(findings, "staged_findings")
+    if persist is None:
+        return Batch(ids, in_batch(tables["animals"], "iad_i_id", ids), in_batch(tables["findings"], "cir_i_id", ids))
+    ids = persist(ids, "batch_ids")
+    animals = persist(scan_in_batch(tables["animals"], "iad_i_id", ids), "staged_animals")
+    findings = persist(scan_in_batch(tables["findings"], "cir_i_id", ids), "staged_findings")
     return Batch(ids, animals, findings, persist)
 
 
