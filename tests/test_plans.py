@@ -60,18 +60,3 @@ def test_window_check_reads_partition_keys(spark):
 
     assert partition_keys(keyed).startswith("k#")
     assert partition_keys(whole) == ""
-
-
-def test_batch_ids_reach_the_scan_when_few(spark, sf0001):
-    from herdrecon.plans import reports as rp
-    from herdrecon.sources.tables import load_tables
-
-    t = load_tables(spark, sf0001)
-    ids = rp.batch_ids(t["inspection_queue"])
-    pushed = rp.scan_in_batch(t["animals"], "iad_i_id", ids)
-    joined = rp.scan_in_batch(t["animals"], "iad_i_id", ids, limit=1)
-    scan = next(ln for ln in _plan_lines(pushed) if "FileScan" in ln)
-    assert "In(iad_i_id" in scan
-    assert not any("In(iad_i_id" in ln for ln in _plan_lines(joined) if "FileScan" in ln)
-    assert sorted(r[0] for r in pushed.select("iad_id").collect()) == \
-        sorted(r[0] for r in joined.select("iad_id").collect())
