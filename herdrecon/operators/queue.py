@@ -213,10 +213,6 @@ def rollback_batch(state: RunState, file_ref: str) -> tuple[RunState, bool]:
     return _drop_batch(state, file_ref, cond), True
 
 
-def claimed_refs(queue: DataFrame) -> DataFrame:
-    return claimed(queue).select("bciq_file_ref").distinct()
-
-
 def latest_claimed_ref(queue: DataFrame) -> str | None:
     """The greatest (numeric) reference among claimed rows, or None (a scalar)."""
     row = (claimed(queue).filter(F.col("bciq_file_ref").isNotNull())

@@ -130,12 +130,6 @@ def line_builders(tables: Tables, batch: rp.Batch, ctx: RunContext,
     }
 
 
-def report_lines(tables: Tables, batch: rp.Batch, ctx: RunContext,
-                 strict_answers: bool = False) -> dict[str, DataFrame]:
-    """The numbered, pipe-delimited lines of the three files, keyed by file type."""
-    return {t: build() for t, build in line_builders(tables, batch, ctx, strict_answers).items()}
-
-
 def write_reports(tables: Tables, batch: rp.Batch, ctx: RunContext, out_dir: str, clock: "StageClock",
                   strict_answers: bool = False) -> tuple[dict[str, str], dict[str, WrittenExtract]]:
     """Build and write the three extracts concurrently; return their paths and what was written.
