@@ -230,6 +230,14 @@ def drain(tables: Tables, log: StateLog, commit: Commit, ctx: RunContext, merged
     """
     while True:
         active, held = split_open_rows(commit.open_queue, commit.state.ledger)
+        # Reset an interrupted batch before the rows are split, so its rows follow the same rules as
+        # any waiting row: one claim per inspection, in order of the inspection's oldest row.
+        state, recovered = pl.recover_interrupted(qo.RunState(active, commit.state.ledger, commit.state.manifest),
+                                                  skip_acknowledged=True)
+        if recovered:
+            commit = log.commit(commit, merged_batch, open_queue=state.queue.unionByName(held),
+                                manifest=state.manifest)
+            active, held = split_open_rows(commit.open_queue, commit.state.ledger)
         run_tables = tables.with_state(inspection_queue=active, delivery_ledger=commit.state.ledger,
                                        batch_manifest=commit.state.manifest)
         run = pl.returns_extract_run(run_tables, replace(ctx, file_ref=None),
@@ -297,3 +305,37 @@ def completed_inspections(queue: DataFrame) -> DataFrame:
     done = queue.filter(F.col("bciq_status") == F.lit("C"))
     return (done.groupBy(F.col("bciq_i_id").alias("i_id"))
             .agg(F.max_by("bciq_file_ref", qo.ref_number(F.col("bciq_file_ref"))).alias("file_ref")))
+
+
+# Reference query for the stream's result with batches of 100 (DuckDB over the raw tables): recovery
+# of the interrupted batch, then inspections claimed in order of their oldest waiting row, 100 per
+# batch; an inspection with a pack completes in its batch, one without stays claimed.
+INCREMENTAL_RETURNS_SQL = """
+WITH q0 AS (SELECT bciq_i_id, NULLIF(bciq_file_ref, '') AS ref, NULLIF(bciq_status, '') AS status, created_date,
+                   NULLIF(created_by, '') AS created_by FROM inspection_queue),
+sent AS (SELECT DISTINCT bcr_file_ref AS ref FROM delivery_ledger),
+held_claims AS (SELECT * FROM q0 WHERE status = 'P' AND ref IN (SELECT ref FROM sent)),
+rec AS (SELECT arg_max(ref, TRY_CAST(ref AS DECIMAL(38, 0))) AS r FROM q0
+        WHERE status = 'P' AND ref IS NOT NULL AND ref NOT IN (SELECT ref FROM sent)),
+hit AS (SELECT COUNT(*) > 0 AS h FROM batch_manifest m, rec WHERE m.bcrd_file_ref = rec.r),
+q1 AS (SELECT q0.bciq_i_id, q0.created_date, q0.created_by,
+              CASE WHEN hit.h AND q0.status = 'P' AND (q0.ref IS NULL OR q0.ref NOT IN (SELECT ref FROM sent))
+                   THEN NULL ELSE q0.ref END AS ref,
+              CASE WHEN hit.h AND q0.status = 'P' AND (q0.ref IS NULL OR q0.ref NOT IN (SELECT ref FROM sent))
+                   THEN NULL ELSE q0.status END
+                AS status
+       FROM q0, hit),
+riders AS (SELECT * FROM q1 WHERE status = 'P' AND (ref IS NULL OR ref NOT IN (SELECT ref FROM sent))),
+waiting AS (SELECT * FROM q1 WHERE status IS NULL AND ref IS NULL),
+firsts AS (SELECT * FROM (SELECT w.*, row_number() OVER (PARTITION BY bciq_i_id ORDER BY created_date, created_by) AS k
+                          FROM waiting w) x
+           WHERE k = 1 AND bciq_i_id NOT IN (SELECT bciq_i_id FROM q1 WHERE status = 'P')),
+base AS (SELECT COALESCE(MAX(TRY_CAST(bcr_file_ref AS DECIMAL(38, 0))), 0) + 1 AS b FROM delivery_ledger),
+claimed AS (SELECT bciq_i_id, (row_number() OVER (ORDER BY created_date, bciq_i_id) - 1) // 100 AS k FROM firsts
+            UNION ALL SELECT bciq_i_id, 0 FROM riders),
+batches AS (SELECT bciq_i_id, CAST(CAST(base.b + MIN(k) AS DECIMAL(38, 0)) AS VARCHAR) AS ref FROM claimed, base
+            GROUP BY bciq_i_id, base.b),
+done_now AS (SELECT bciq_i_id, ref FROM batches WHERE bciq_i_id IN (SELECT ipbd_i_id FROM packs)),
+completed AS (SELECT bciq_i_id, ref FROM q0 WHERE status = 'C' UNION ALL SELECT bciq_i_id, ref FROM done_now)
+SELECT bciq_i_id AS i_id, arg_max(ref, TRY_CAST(ref AS DECIMAL(38, 0))) AS file_ref FROM completed GROUP BY 1
+"""

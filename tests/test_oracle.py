@@ -14,6 +14,7 @@ from herdrecon.operators import queue as qo
 from herdrecon.plans import pipeline as pl
 from herdrecon.plans import reports as rp
 from herdrecon.sources import raw
+from herdrecon.streaming import incremental as inc
 
 from .conftest import assert_same_rows
 
@@ -71,6 +72,7 @@ CASES = {
     "animal_branches": (jobs.animal_branches, rp.animal_branches_sql()),
     "animal_report": (jobs.animal_report, rp.animal_report_sql()),
     "returns_extract_run": (jobs.returns_extract_run, pl.returns_extract_run_sql()),
+    "incremental_returns_stream": (jobs.incremental_returns_stream, inc.INCREMENTAL_RETURNS_SQL),
     "documents_retained": (jobs.documents_retained, rp.documents_retained_sql()),
     "delimited_extract_lines": (jobs.delimited_extract_lines, rp.DELIMITED_INSPECTION_LINES_SQL),
     "load_raw_inputs": (jobs.load_raw_inputs, raw.load_raw_inputs_sql()),
