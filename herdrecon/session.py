@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,13 +35,16 @@ def work_root(spark: SparkSession) -> str:
 
     State tables (queue, ledger, manifest), extracts and checkpoints go below
     it, so every executor can read what another one wrote and a lost
-    executor's work can be recomputed from durable files.
+    executor's work can be recomputed from durable files. Only a session that
+    runs in one local process may leave it unset; it gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for state and checkpoints")
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for state and checkpoints")
+        root = tempfile.mkdtemp(prefix="herdrecon-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
