@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from herdrecon.llm.common import slices
 
@@ -99,6 +100,7 @@ def train(docs: DataFrame, per_language: int = 400, most_languages: int = 200) -
 
 
 def _predicted(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+    """Add the columns ``lang_pred`` and ``score``."""
     for batch in slices(batches, "text"):
         texts = [t or "" for t in batch.column("text").to_pylist()]
         readable = np.array([any(map(str.isalpha, t)) for t in texts], bool) & bool(model.languages)
@@ -107,8 +109,8 @@ def _predicted(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Itera
             found = model.scores([t for t, r in zip(texts, readable, strict=True) if r])
             langs[readable] = np.array(model.languages, object)[found.argmax(axis=1)]
             scores[readable] = np.clip((found.max(axis=1) + 1) / 2, 0, 1)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores)],
-                                         names=["doc_id", "lang_pred", "score"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(scores)],
+                                         names=[*batch.schema.names, "lang_pred", "score"])
 
 
 def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -118,9 +120,11 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     learnt no language.
     """
     return docs.select("doc_id", "text").mapInArrow(
-        lambda it: _predicted(it, model), "doc_id long, lang_pred string, score double")
+        lambda it: _predicted(it, model), "doc_id long, text string, lang_pred string, score double").drop("text")
 
 
-def readable_documents(docs: DataFrame) -> DataFrame:
-    """Reject the documents whose language can't be told, those without any letter; columns stay as they are."""
-    return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Keep the documents whose language the model can tell, with all their columns as they are."""
+    whole = docs.select("text", F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    schema = StructType(list(whole.schema.fields)).add("lang_pred", "string").add("score", "double")
+    return whole.mapInArrow(lambda it: _predicted(it, model), schema).where(F.col("lang_pred") != UNKNOWN).select("doc.*")

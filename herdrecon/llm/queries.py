@@ -6,16 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdrecon.llm.language import held_out, identified, train
+from herdrecon.llm.leaks import leaking_documents
 from herdrecon.llm.line_runs import without_repeated_lines
+from herdrecon.llm.lm_scoring import scored
+from herdrecon.llm.mixing import taken_words
 from herdrecon.llm.near_copies import near_copy_groups
+from herdrecon.llm.quality import judged
 from herdrecon.llm.repeats import without_repeats
 from herdrecon.llm.sharding import sharded
+from herdrecon.llm.warc import archived
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{table}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """The documents that hold benchmark items, also re-parameterised ones, with the items' ids."""
+    return leaking_documents(read(spark, base, "documents"), read(spark, base, "benchmark"))
+
+
+def target_likeness(spark: SparkSession, base: str) -> DataFrame:
+    """How much more each document reads like the documents labelled good than like the corpus; lower is closer."""
+    good = read(spark, base, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    return scored(read(spark, base, "documents"), good)
+
+
 def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines per document, how many repeat an earlier document's, and the SHA-256 of what stays."""
     return without_repeated_lines(read(spark, base, "documents")).select(
@@ -34,6 +50,11 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """The words that a mix of the sources by weight takes of each document."""
+    return taken_words(read(spark, base, "documents"))
+
+
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """The fingerprint of each document and the component of near copies it belongs to."""
     return near_copy_groups(read(spark, base, "documents"), shingle=3, max_bits=2).select(
@@ -43,3 +64,14 @@ def near_copies(spark: SparkSession, base: str) -> DataFrame:
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
     """The shard of each document among 128."""
     return sharded(read(spark, base, "documents").select("doc_id"), 128)
+
+
+def text_quality(spark: SparkSession, base: str) -> DataFrame:
+    """The counts behind the quality rules for each document, and whether it is kept."""
+    return judged(read(spark, base, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def page_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages as WARC archives and list their records as read back."""
+    return archived(read(spark, base, "pages"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from herdrecon.llm.language import fit, held_out, identified, readable_documents, train
+from herdrecon.llm.language import fit, held_out, identified, train, with_known_language
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -23,7 +23,8 @@ def test_odd_rows(spark):
     assert got == [("1", "und"), ("2", "und"), ("3", "und"), ("4", "de"), ("4", "en"), ("4", "en"), ("None", "en")]
     assert all(0 <= r.score <= 1 for r in identified(df, model).collect())
     assert {r.lang_pred for r in identified(df, fit([], [])).collect()} == {"und"}
-    assert readable_documents(df).count() == 4 and readable_documents(df).columns == df.columns
+    kept = with_known_language(df, model)
+    assert kept.columns == df.columns and sorted(map(tuple, kept.collect()), key=str) == sorted(rows[3:], key=str)
 
 
 def test_empty_table(spark):
