@@ -124,7 +124,7 @@ def scored(docs: DataFrame, examples: DataFrame) -> DataFrame:
     known = {word: i for i, word in enumerate(common_words(docs))}
     picked = examples.select(order_id().alias("id"), F.lit(True).alias("target")).where("doc_id is not null").distinct()
     texts = docs.select("doc_id", order_id().alias("id"), "text")
-    marked = texts.join(picked, "id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
+    marked = texts.join(picked.hint("merge"), "id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
     counts = written(marked.mapInArrow(lambda it: _counted(it, known), "pair long, target long, everything long"), "pairs")
     differences = loss_differences(counts)
     shared = docs.sparkSession.sparkContext.broadcast(differences)
