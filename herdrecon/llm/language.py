@@ -64,12 +64,13 @@ def fit(texts: list[str], langs: list[str], landmarks: int = 256, ridge: float =
     languages = sorted(set(langs))
     if not languages:
         return LanguageModel([], np.zeros((GRAMS, 0), np.float32), np.zeros(0))
-    grams = np.stack([_unit(present_grams([t]))[0] for t in texts])
-    marks = grams[np.unique(np.linspace(0, len(texts) - 1, min(landmarks, len(texts))).astype(int))]
+    at = np.unique(np.linspace(0, len(texts) - 1, min(landmarks, len(texts))).astype(int))
+    marks = _unit(present_grams([texts[i] for i in at]))
+    kernel = np.concatenate([_unit(present_grams(texts[i:i + _ROWS])) @ marks.T for i in range(0, len(texts), _ROWS)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     sound = values > 1e-6 * values[-1]
     to_coordinates = vectors[:, sound] / np.sqrt(values[sound])
-    x = (grams @ marks.T).astype(np.float64) @ to_coordinates
+    x = kernel.astype(np.float64) @ to_coordinates
     y = np.where(np.array(langs)[:, None] == np.array(languages), 1.0, -1.0)
     middle, mean = x.mean(axis=0), y.mean(axis=0)
     x = x - middle
