@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def null_if_empty(c: Column) -> Column:
     return F.when(c == F.lit(""), F.lit(None).cast("string")).otherwise(c)
 
 
+def wall_clock(at: _dt.datetime) -> Column:
+    """A fixed time without zone; it keeps its value whatever zones the process and the session use."""
+    return F.lit(at.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def one_line(c: Column) -> Column:
     """Replace every pipe, carriage return and line feed by a space."""
     return F.translate(c, LINE_BREAKERS, " " * len(LINE_BREAKERS))

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from herdrecon.context import RunContext
 from herdrecon.operators import animals as an
 from herdrecon.operators import audit as au
+from herdrecon.operators import checks as ck
 from herdrecon.operators import findings as fd
 from herdrecon.operators import holdings as ho
 from herdrecon.operators import inspections as ins
 from herdrecon.operators import queue as qo
 from herdrecon.plans import pipeline as pl
 from herdrecon.plans import reports as rp
-from herdrecon.plans.export import delimited_lines
+from herdrecon.plans.export import delimited_lines, write_extract
 from herdrecon.plans.state import persist_table, state_of
+from herdrecon.session import fresh_path
 from herdrecon.sources.raw import load_raw_inputs as _load_raw_inputs
 from herdrecon.sources.tables import QUEUE_COLUMNS, Tables, load_tables
 
@@ -176,9 +178,12 @@ def area_office_codes(spark: SparkSession, base: str) -> DataFrame:
     return ins.area_office_codes(_t(spark, base)["packs"])
 
 
-def tag_security_answer(spark: SparkSession, base: str) -> DataFrame:
+def tag_security_answer(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Answers that differ are also written to the work folder as a table, for whoever puts them right."""
     t = _t(spark, base)
-    return ins.tag_security_answer(t["inspections"], t["answers"])
+    persist_table(ck.repeated_answers(t["answers"], t["inspection_queue"])
+                  .filter(F.col("conflict") & (F.col("aq_id") == F.lit(ins.TAG_SECURITY_QUESTION))), "tag-answers")
+    return ins.tag_security_answer(t["inspections"], t["answers"], strict)
 
 
 def referenced_comments(spark: SparkSession, base: str) -> DataFrame:
@@ -226,7 +231,8 @@ def batch_spine(spark: SparkSession, base: str) -> DataFrame:
 def holding_compliance_rates(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     spine = ho.batch_spine(t["inspection_queue"], t["inspections"], t["packs"], t["locations"])
-    counts = ho.holding_counts(t["inspections"], t["animals"], t["findings"], t["delivery_ledger"])
+    batch = rp.stage_batch(t)
+    counts = ho.holding_counts(t["inspections"], batch.animals, batch.findings, t["delivery_ledger"])
     return (ho.compliance_rates(spine, counts)
             .select("i_id", "ipbd_id", "location_code", "a1", "a2", "a3", "a4", "rate_seen", "rate_all"))
 
@@ -335,15 +341,24 @@ def batch_animals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def inspection_report(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
+    """The report's rows; its lines are written to the work folder."""
     t = _t(spark, base)
-    return rp.inspection_report(t, rp.stage_batch(t), _context(t, ctx))
+    ctx = _context(t, ctx)
+    report = persist_table(rp.inspection_report(t, rp.stage_batch(t), ctx), "inspection-report")
+    write_extract(_inspection_lines(report, ctx), fresh_path(spark, "inspection-lines"))
+    return report
+
+
+def _inspection_lines(report: DataFrame, ctx: RunContext) -> DataFrame:
+    return delimited_lines(rp.inspection_field_frame(report), rp.INSPECTION_FIELDS, "I", date_pattern=ctx.date_format)
 
 
 def delimited_extract_lines(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
     t = _t(spark, base)
     ctx = _context(t, ctx)
-    report = rp.inspection_report(t, rp.stage_batch(t), ctx)
-    return delimited_lines(rp.inspection_field_frame(report), rp.INSPECTION_FIELDS, "I", date_pattern=ctx.date_format)
+    lines = persist_table(_inspection_lines(rp.inspection_report(t, rp.stage_batch(t), ctx), ctx), "lines")
+    write_extract(lines, fresh_path(spark, "inspection-lines"))
+    return lines
 
 
 def holding_report(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
@@ -376,8 +391,7 @@ def returns_extract_run(spark: SparkSession, base: str, ctx: RunContext | None =
 
 def run_metrics(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
     """Row counts and seconds per stage of one extract run over ``base``."""
-    run = pl.returns_extract_run(_t(spark, base), ctx or DEFAULT_CONTEXT)
-    return persist_table(run.metrics.table(spark), "run_metrics")
+    return pl.returns_extract_run(_t(spark, base), ctx or DEFAULT_CONTEXT).metrics_table
 
 
 def load_raw_inputs(spark: SparkSession, base: str) -> DataFrame:
@@ -409,3 +423,24 @@ def incremental_returns_stream(spark: SparkSession, base: str, ctx: RunContext |
     """Drain the queue as a stream; each completed inspection with the batch that delivered it."""
     from herdrecon.streaming.incremental import incremental_returns
     return incremental_returns(spark, base, ctx or DEFAULT_CONTEXT)
+
+
+# Checks before and after a run ----------------------------------------------------------------
+
+def repeated_answers(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ck.repeated_answers(t["answers"], t["inspection_queue"])
+
+
+def delivery_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ck.delivery_reconciliation(t["inspection_queue"], t["delivery_ledger"], t["batch_manifest"], t["animals"])
+
+
+def queue_preflight(spark: SparkSession, base: str) -> DataFrame:
+    return ck.queue_preflight(_t(spark, base))
+
+
+def office_compliance_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ck.office_compliance_summary(t["inspections"], t["packs"], t["animals"], t["findings"])

@@ -119,6 +119,10 @@ def status_flags(pairs_with_list: DataFrame) -> DataFrame:
     )
 
 
+#: Parts that an inspection's animals are dealt into when they are compared with its first observation.
+LATE_PARTS = 16
+
+
 def first_observations(animals: DataFrame) -> DataFrame:
     """Earliest observed creation time per inspection (a grouped aggregate, not a window)."""
     return observed(animals).groupBy("iad_i_id").agg(F.min("created_date").alias("first_created"))
@@ -129,10 +133,12 @@ def late_observations(animals: DataFrame, gap_seconds: int = 60) -> DataFrame:
 
     Whether the row has a registered partner does not matter.
     """
-    firsts = first_observations(animals)
-    return (observed(animals).join(firsts, "iad_i_id")
+    # The first observations are repeated once per part, which spreads a very large inspection.
+    part = F.pmod(F.coalesce("iad_seq_no", F.lit(0)), F.lit(LATE_PARTS)).cast("int")
+    firsts = first_observations(animals).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(LATE_PARTS - 1))))
+    return (observed(animals).withColumn("_part", part).join(firsts, ["iad_i_id", "_part"])
             .filter(F.col("created_date") > F.col("first_created") + F.make_dt_interval(secs=F.lit(gap_seconds)))
-            .drop("first_created"))
+            .drop("first_created", "_part"))
 
 
 def main_locations(locations: DataFrame) -> DataFrame:

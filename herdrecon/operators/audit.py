@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from herdrecon.functions.text import wall_clock
 
 # Declared widths of the contact table, in characters, in column order.
 CONTACT_WIDTHS = (
@@ -61,8 +62,8 @@ def contact_constraint_violations(contacts: DataFrame) -> DataFrame:
 def recent_errors(run_log: DataFrame, now: _dt.datetime, span_seconds: int = 60) -> DataFrame:
     """Log rows created within ``span_seconds`` before ``now``, newest first."""
     ts = F.col("created_date")
-    start = F.lit(now).cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(span_seconds))
-    return (run_log.filter((ts > start) & (ts <= F.lit(now).cast("timestamp_ntz")))
+    start = wall_clock(now) - F.make_dt_interval(secs=F.lit(span_seconds))
+    return (run_log.filter((ts > start) & (ts <= wall_clock(now)))
             .orderBy(ts.desc(), F.col("sel_err_id").desc()))
 
 
@@ -108,7 +109,7 @@ def latest_step(event_steps: DataFrame, events: DataFrame, step_ids: Sequence[in
 def letter_after_lock(letters: DataFrame, locks: DataFrame, now: _dt.datetime,
                       letter_type: str = "RESULT") -> DataFrame:
     """Inspections whose latest past ``letter_type`` letter is newer than their latest lock."""
-    past = F.col("created_date") <= F.lit(now).cast("timestamp_ntz")
+    past = F.col("created_date") <= wall_clock(now)
     latest_letter = (letters.filter((F.col("ild_type") == F.lit(letter_type)) & past)
                      .groupBy(F.col("ild_i_id").alias("i_id")).agg(F.max("created_date").alias("letter_date")))
     latest_lock = (locks.groupBy(F.col("il_i_id").alias("_k_i")).agg(F.max("created_date").alias("lock_date")))

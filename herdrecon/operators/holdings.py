@@ -27,7 +27,8 @@ def counted_inspections(inspections: DataFrame, ledger: DataFrame) -> DataFrame:
     return not_yet_sent(eligible(inspections).select("i_id"), ledger, "H")
 
 
-def holding_counts(inspections: DataFrame, animals: DataFrame, findings: DataFrame, ledger: DataFrame) -> DataFrame:
+def holding_counts(inspections: DataFrame, animals: DataFrame, findings: DataFrame,
+                   ledger: DataFrame | None) -> DataFrame:
     """Per (inspection, observed location): the four animal counts and which groups exist.
 
     ``a1`` present and seen, ``a2`` gone with records checked (both leaving
@@ -36,10 +37,9 @@ def holding_counts(inspections: DataFrame, animals: DataFrame, findings: DataFra
     (location ignored, deleted animals included). ``counted`` says whether
     any not-deleted row exists, which is when ``a1`` and ``a2`` have a group;
     ``a3`` and ``a4`` have one only when positive. NULL tags form groups but
-    are never counted.
+    are never counted. Without a ``ledger`` every inspection counts, delivered and eligible or not.
     """
-    ids = counted_inspections(inspections, ledger)
-    rows = observed(animals).join(ids, F.col("iad_i_id") == ids["i_id"], "left_semi")
+    rows = observed(animals)
     present = is_present(F.col("iad_date_moved_off"), F.col("iad_date_of_death"))
     per_tag = (rows.groupBy("iad_i_id", "iad_location_code", "iad_eartag_no")
                .agg(F.max(present & is_yes(F.col("iad_animal_seen"))).alias("seen_present"),
@@ -55,12 +55,17 @@ def holding_counts(inspections: DataFrame, animals: DataFrame, findings: DataFra
                .drop("_u_i_id", "_u_tag"))
     tagged = F.col("iad_eartag_no").isNotNull()
     kept = ~F.col("deleted")
-    return (per_tag.groupBy(F.col("iad_i_id").alias("i_id"), F.col("iad_location_code").alias("location_code"))
+    counts = (per_tag.groupBy(F.col("iad_i_id").alias("i_id"), F.col("iad_location_code").alias("location_code"))
             .agg(F.max(kept).alias("counted"),
                  F.count_if(kept & tagged & F.col("seen_present")).alias("a1"),
                  F.count_if(kept & tagged & F.col("gone_checked")).alias("a2"),
                  F.count_if(F.col("unwaived") & F.col("seen_present")).alias("a3"),
                  F.count_if(F.col("unwaived") & F.col("gone")).alias("a4")))
+    # Joined on the inspection alone, so only now, with one row per holding: a very large inspection
+    # would put all its animals into one task.
+    if ledger is None:
+        return counts
+    return counts.join(counted_inspections(inspections, ledger), "i_id", "left_semi")
 
 
 def animals_seen_counts(counts: DataFrame) -> DataFrame:

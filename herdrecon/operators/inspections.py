@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdrecon.functions.arith import hours_for_animals
@@ -46,14 +46,13 @@ def seen_tag_counts(animals: DataFrame) -> DataFrame:
     final count.
     """
     return (animals
-            .filter((F.col("iad_direction") == F.lit("FROM")) & is_yes(F.col("iad_animal_seen"))
-                    & F.col("iad_eartag_no").isNotNull())
+            .filter((F.col("iad_direction") == F.lit("FROM")) & is_yes(F.col("iad_animal_seen")))
             .groupBy("iad_i_id")
             .agg(F.count_distinct("iad_eartag_no").alias("seen_tags")))
 
 
 def effort_hours(inspections: DataFrame, animals: DataFrame) -> DataFrame:
-    """Hours per inspection at ten minutes per distinct seen tag, rounded up; NULL with none seen."""
+    """Hours per inspection at ten minutes per distinct seen tag, rounded up; 0 if no seen animal has a tag, NULL with none seen."""
     counts = seen_tag_counts(animals)
     return (inspections.select("i_id")
             .join(counts, F.col("i_id") == counts["iad_i_id"], "left")
@@ -76,47 +75,53 @@ def area_office_codes(packs: DataFrame) -> DataFrame:
 
 
 def tag_security_answers(answers: DataFrame) -> DataFrame:
-    """Answers to the tag-security question with the number given per inspection."""
+    """Per inspection: how often it answered the tag-security question, and the answer if all are equal.
+
+    NULL is an answer like any other. ``conflict`` says that the answers differ; then ``answer`` is NULL.
+    """
+    given = F.struct("answer")  # not NULL itself, so that a NULL answer counts
     return (answers.filter(F.col("aq_id") == F.lit(TAG_SECURITY_QUESTION))
             .groupBy("insp_id")
-            .agg(F.count(F.lit(1)).alias("answers"), F.first("answer").alias("answer"),
-                 F.count_if(F.col("answer") == F.lit("No")).alias("no_answers")))
+            .agg(F.count(F.lit(1)).alias("answers"), F.min(given).alias("_least"), F.max(given).alias("_most"))
+            .withColumn("conflict", ~F.col("_least").eqNullSafe(F.col("_most")))
+            .select("insp_id", "answers", "conflict",
+                    F.when(~F.col("conflict"), F.col("_least.answer")).alias("answer")))
 
 
 def conflicting_answers(per_inspection: DataFrame) -> DataFrame:
-    """Inspections whose repeated tag-security answers disagree on whether tags are insecure."""
-    return per_inspection.filter((F.col("answers") > 1) & (F.col("no_answers") > 0)
-                                 & (F.col("no_answers") < F.col("answers")))
+    return per_inspection.filter("conflict")
+
+
+def insecure_flag() -> Column:
+    return F.when(F.col("answer") == F.lit("No"), F.lit("Yes"))
 
 
 class SeveralAnswersError(ValueError):
     """An inspection answered a single-answer question more than once."""
 
 
-def check_single_answer(per_inspection: DataFrame, ids: DataFrame | None = None, show: int = 20) -> None:
-    """Fail, naming the inspections, when any has several tag-security answers.
-
-    Only a bounded sample of ids and one count reach the driver.
-    """
+def check_single_answer(per_inspection: DataFrame, ids: DataFrame | None = None) -> None:
+    """Fail, naming every inspection that has several tag-security answers, equal or not."""
     several = per_inspection.filter(F.col("answers") > 1)
     if ids is not None:
         several = several.join(ids, several["insp_id"] == ids[ids.columns[0]], "left_semi")
-    sample = [r[0] for r in several.select("insp_id").orderBy("insp_id").limit(show).collect()]
-    if sample:
-        total = several.count()
+    named = [r[0] for r in several.select("insp_id").orderBy("insp_id").collect()]
+    if named:
         raise SeveralAnswersError(
-            f"{total} inspection(s) answer question {TAG_SECURITY_QUESTION} more than once, e.g. {sample}")
+            f"{len(named)} inspection(s) answer question {TAG_SECURITY_QUESTION} more than once: {named}")
 
 
-def tag_security_answer(inspections: DataFrame, answers: DataFrame, check: bool = True) -> DataFrame:
-    """Per inspection: the tag-security answer and ``Yes`` as insecure flag when it is exactly ``No``."""
+def tag_security_answer(inspections: DataFrame, answers: DataFrame, strict: bool = False) -> DataFrame:
+    """Per inspection: the common tag-security answer, whether answers differ, and the insecure flag.
+
+    No value is picked from differing answers. With ``strict``, any repeated answer is an error.
+    """
     per = tag_security_answers(answers)
-    if check:
+    if strict:
         check_single_answer(per, inspections.select("i_id"))
-    return (inspections.select("i_id")
-            .join(per, F.col("i_id") == per["insp_id"], "left")
-            .select("i_id", "answer",
-                    F.when(F.col("answer") == F.lit("No"), F.lit("Yes")).alias("insecure")))
+    return (inspections.select("i_id").join(per, F.col("i_id") == per["insp_id"], "left")
+            .select("i_id", "answer", F.coalesce("conflict", F.lit(False)).alias("conflict"),
+                    insecure_flag().alias("insecure")))
 
 
 def referenced_comments(inspections: DataFrame, remarks: DataFrame) -> DataFrame:
@@ -153,8 +158,8 @@ WHERE NOT EXISTS (SELECT 1 FROM delivery_ledger l WHERE l.bcr_i_id = i.i_id AND
 """
 
 EFFORT_HOURS_SQL = """
-WITH n AS (SELECT iad_i_id, COUNT(DISTINCT iad_eartag_no) AS n FROM animals
-           WHERE iad_direction = 'FROM' AND iad_animal_seen = 'Y' AND NULLIF(iad_eartag_no, '') IS NOT NULL
+WITH n AS (SELECT iad_i_id, COUNT(DISTINCT NULLIF(iad_eartag_no, '')) AS n FROM animals
+           WHERE iad_direction = 'FROM' AND iad_animal_seen = 'Y'
            GROUP BY iad_i_id)
 SELECT i.i_id, CAST((10 * n.n + 59) // 60 AS INTEGER) AS hours FROM inspections i LEFT JOIN n ON n.iad_i_id = i.i_id
 """
@@ -192,3 +197,12 @@ SELECT DISTINCT insp_id, CAST(30016 AS INTEGER) AS error_no FROM answers a
 WHERE psq_id = 70000700 AND answer = 'No'
   AND NOT EXISTS (SELECT 1 FROM answers r WHERE r.insp_id = a.insp_id AND r.psq_id = 173957 AND r.answer = 'SMR 8/9')
 """
+
+TAG_SECURITY_ANSWER_SQL = """
+WITH a AS (SELECT insp_id, NULLIF(answer, '') AS answer FROM answers WHERE aq_id = 70000330),
+p AS (SELECT insp_id, COUNT(DISTINCT answer) + MAX(CASE WHEN answer IS NULL THEN 1 ELSE 0 END) > 1 AS conflict,
+             MAX(answer) AS answer FROM a GROUP BY insp_id)
+SELECT i.i_id, CASE WHEN NOT p.conflict THEN p.answer END AS answer, COALESCE(p.conflict, FALSE) AS conflict,
+       CASE WHEN NOT p.conflict AND p.answer = 'No' THEN 'Yes' END AS insecure
+FROM inspections i LEFT JOIN p ON p.insp_id = i.i_id
+"""

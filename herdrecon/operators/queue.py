@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdrecon.functions.text import wall_clock
 from herdrecon.context import check_batch_size
 from herdrecon.operators.holdings import claimed
 from herdrecon.operators.inspections import DISCOVERY_MIN_ID, eligible
@@ -50,7 +51,7 @@ def queue_counts(queue: DataFrame) -> DataFrame:
 
 def oldest_waiting(queue: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` earliest waiting rows, ties by inspection id (a bounded top-k)."""
-    return waiting(queue).orderBy("created_date", "bciq_i_id").limit(n)
+    return waiting(queue).orderBy("created_date", "bciq_i_id", "created_by").limit(n)
 
 
 def next_file_ref(ledger: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def _exists(ids: DataFrame, other: DataFrame, other_key: str, name: str) -> Data
 def new_queue_rows(ids: DataFrame, now: _dt.datetime, user: str) -> DataFrame:
     return ids.select(F.col("i_id").alias("bciq_i_id"), F.lit(None).cast("string").alias("bciq_file_ref"),
                       F.lit(None).cast("string").alias("bciq_status"),
-                      F.lit(now).cast("timestamp_ntz").alias("created_date"),
+                      wall_clock(now).alias("created_date"),
                       F.lit(user).cast("string").alias("created_by"))
 
 
@@ -204,6 +205,15 @@ def recover_batch(state: RunState, file_ref: str) -> tuple[RunState, bool]:
     return _drop_batch(state, file_ref, F.col("bciq_status") == F.lit("P")), True
 
 
+def recover_batches(state: RunState, refs: list[str]) -> RunState:
+    """Reset several interrupted batches at once; every claimed row is re-queued."""
+    return RunState(
+        queue=_requeue(state.queue.select(*QUEUE_COLUMNS), F.col("bciq_status") == F.lit("P")),
+        ledger=state.ledger.filter(~F.coalesce(F.col("bcr_file_ref").isin(refs), F.lit(False))),
+        manifest=state.manifest.filter(~F.coalesce(F.col("bcrd_file_ref").isin(refs), F.lit(False))),
+    )
+
+
 def rollback_batch(state: RunState, file_ref: str) -> tuple[RunState, bool]:
     """Undo a delivered batch: as recovery, and its completed rows are re-queued too."""
     if not manifest_has(state.manifest, file_ref):
@@ -230,13 +240,14 @@ class Acknowledgement:
 def ledger_entries(queue: DataFrame, animals: DataFrame, file_ref: str, run_ts: _dt.datetime) -> DataFrame:
     """For each claimed inspection: ``I`` and ``H``, and ``A`` when it has any animal row."""
     ids = claimed(queue).select(F.col("bciq_i_id").alias("i_id")).distinct()
-    has = animals.select(F.col("iad_i_id").alias("_an")).distinct()
+    has = (animals.join(ids, animals["iad_i_id"] == ids["i_id"], "left_semi")
+           .select(F.col("iad_i_id").alias("_an")).distinct())
     flagged = (ids.join(has, ids["i_id"] == has["_an"], "left")
                .withColumn("_has_animals", F.col("_an").isNotNull()))
     types = F.array(F.lit("I"), F.lit("H"), F.when(F.col("_has_animals"), F.lit("A")))
     return (flagged.select("i_id", F.explode(types).alias("bcr_file_type"))
             .filter(F.col("bcr_file_type").isNotNull())
-            .select(F.col("i_id").alias("bcr_i_id"), F.lit(run_ts).cast("timestamp_ntz").alias("bcr_run_date"),
+            .select(F.col("i_id").alias("bcr_i_id"), wall_clock(run_ts).alias("bcr_run_date"),
                     "bcr_file_type", F.lit(str(file_ref)).alias("bcr_file_ref")))
 
 
@@ -249,7 +260,8 @@ def acknowledge(queue: DataFrame, animals: DataFrame, ledger: DataFrame, file_re
     report keep ``P``.
     """
     entries = ledger_entries(queue, animals, file_ref, run_ts)
-    known = ledger.select(F.col("bcr_i_id").alias("_k_i"), F.col("bcr_file_type").alias("_k_t"),
+    of_batch = ledger.filter(F.col("bcr_file_ref") == F.lit(str(file_ref)))
+    known = of_batch.select(F.col("bcr_i_id").alias("_k_i"), F.col("bcr_file_type").alias("_k_t"),
                           F.col("bcr_file_ref").alias("_k_r")).distinct()
     new_rows = entries.join(known, (entries["bcr_i_id"] == known["_k_i"])
                             & (entries["bcr_file_type"] == known["_k_t"])

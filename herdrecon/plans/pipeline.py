@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from herdrecon.context import RunContext, check_batch_size
+from herdrecon.functions.text import wall_clock
 from herdrecon.operators import queue as qo
 from herdrecon.operators.inspections import conflicting_answers, tag_security_answers
 from herdrecon.plans import reports as rp
@@ -71,6 +72,7 @@ class ExtractRun:
     metrics: StageClock
     recovered: str | None = None
     errors: DataFrame | None = None
+    metrics_table: DataFrame | None = None
 
 
 ERROR_LOG_SCHEMA = T.StructType([
@@ -108,7 +110,7 @@ def run_errors(tables: Tables, batch: rp.Batch, ctx: RunContext) -> DataFrame:
                                F.lit(str(ctx.file_ref))).alias("msg")))
     msgs = conflicts.unionByName(no_pack).unionByName(riders)
     return msgs.select(F.xxhash64("msg").alias("sel_err_id"),
-                       F.lit(ctx.run_ts).cast("timestamp_ntz").alias("created_date"),
+                       wall_clock(ctx.run_ts).alias("created_date"),
                        F.col("msg").alias("sel_err_msg"))
 
 
@@ -166,13 +168,13 @@ def manifest_rows(spark: SparkSession, manifest: DataFrame, summary: DataFrame,
     order = F.when(F.col("file_type") == "I", 1).when(F.col("file_type") == "H", 2).otherwise(3)
     return summary.select(
         (F.lit(int(top)) + order).cast("long").alias("bcrd_id"),
-        F.lit(ctx.run_ts).cast("timestamp_ntz").alias("created_date"), F.lit(ctx.user).alias("created_by"),
+        wall_clock(ctx.run_ts).alias("created_date"), F.lit(ctx.user).alias("created_by"),
         F.col("file_type").alias("bcrd_file_type"), F.col("file_ref").alias("bcrd_file_ref"),
         F.col("file_name").alias("bcrd_file_name")).select(*MANIFEST_COLUMNS)
 
 
 def recover_interrupted(state: qo.RunState, skip_acknowledged: bool = False) -> tuple[qo.RunState, str | None]:
-    """Reset the latest claimed batch if it produced manifest rows.
+    """Reset every claimed batch that produced manifest rows; returns their references, joined by commas.
 
     With ``skip_acknowledged``, batches that already have ledger rows are
     left alone: their remaining claimed rows are ones the inspection report
@@ -182,16 +184,17 @@ def recover_interrupted(state: qo.RunState, skip_acknowledged: bool = False) ->
     if skip_acknowledged:
         sent = state.ledger.select(F.col("bcr_file_ref").alias("_sent_ref")).distinct()
         queue = queue.join(sent, queue["bciq_file_ref"] == sent["_sent_ref"], "left_anti")
-    ref = qo.latest_claimed_ref(queue)
-    if ref is None:
-        return state, None
-    new_state, applied = qo.recover_batch(state, ref)
-    if not applied:
+    made = state.manifest.select(F.col("bcrd_file_ref").alias("_made"))
+    # One reference per interrupted batch.
+    refs = sorted(r[0] for r in qo.claimed(queue).join(made, F.col("bciq_file_ref") == F.col("_made"), "left_semi")
+                  .select("bciq_file_ref").distinct().collect())
+    if not refs:
         return state, None
+    new_state = qo.recover_batches(state, refs)
     # The ledger only loses the batch's rows, a filter over files that stay in place, so it is not
     # copied; the queue and the small manifest are written.
     return qo.RunState(persist_table(new_state.queue, "queue"), new_state.ledger,
-                       persist_table(new_state.manifest, "manifest")), ref
+                       persist_table(new_state.manifest, "manifest")), ",".join(refs)
 
 
 def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir: str | None = None,
@@ -210,7 +213,8 @@ def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir:
     waiting = qo.waiting(state.queue).count()
     clock.record("count_waiting", t0, waiting)
     if waiting == 0:
-        return ExtractRun(spark.createDataFrame([], SUMMARY_SCHEMA), state, None, {}, clock, recovered)
+        return ExtractRun(spark.createDataFrame([], SUMMARY_SCHEMA), state, None, {}, clock, recovered,
+                          metrics_table=persist_table(clock.table(spark), "run_metrics"))
 
     t0 = time.monotonic()
     file_ref = qo.next_file_ref(state.ledger).first()["file_ref"]
@@ -218,7 +222,7 @@ def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir:
     queue = persist_table(qo.claim_batch(state.queue, file_ref, ctx.batch_size), "queue")
     state = qo.RunState(queue, state.ledger, state.manifest)
     run_tables = with_state(tables, state)
-    clock.record("claim", t0)
+    clock.record("claim", t0, min(waiting, ctx.batch_size))
 
     t0 = time.monotonic()
     batch = rp.stage_batch(run_tables, persist_table)
@@ -238,7 +242,8 @@ def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir:
                              .unionByName(manifest_rows(spark, state.manifest, summary, ctx)), "manifest")
     state = qo.RunState(state.queue, state.ledger, manifest)
     clock.record("manifest", t0, 3)
-    return ExtractRun(summary.select(*SUMMARY_COLUMNS), state, file_ref, paths, clock, recovered, errors)
+    return ExtractRun(summary.select(*SUMMARY_COLUMNS), state, file_ref, paths, clock, recovered, errors,
+                      persist_table(clock.table(spark), "run_metrics"))
 
 
 @dataclass
@@ -271,16 +276,16 @@ def returns_extract_run_sql(batch_size: int = 100) -> str:
     return f"""
 WITH q0 AS (SELECT bciq_i_id, NULLIF(bciq_file_ref, '') AS bciq_file_ref, NULLIF(bciq_status, '') AS bciq_status,
                    created_date, NULLIF(created_by, '') AS created_by FROM inspection_queue),
-rec AS (SELECT arg_max(bciq_file_ref, TRY_CAST(bciq_file_ref AS DECIMAL(38, 0))) AS r FROM q0
-        WHERE bciq_status = 'P' AND bciq_file_ref IS NOT NULL),
-hit AS (SELECT COUNT(*) > 0 AS h FROM batch_manifest m, rec WHERE m.bcrd_file_ref = rec.r),
+rec AS (SELECT DISTINCT bciq_file_ref AS r FROM q0
+        WHERE bciq_status = 'P' AND bciq_file_ref IN (SELECT bcrd_file_ref FROM batch_manifest)),
+hit AS (SELECT COUNT(*) > 0 AS h FROM rec),
 q1 AS (SELECT bciq_i_id,
               CASE WHEN hit.h AND bciq_status = 'P' THEN NULL ELSE bciq_file_ref END AS bciq_file_ref,
               CASE WHEN hit.h AND bciq_status = 'P' THEN NULL ELSE bciq_status END AS bciq_status,
               created_date, created_by
        FROM q0, hit),
-delivery_ledger AS (SELECT d.* FROM delivery_ledger d, hit, rec
-                    WHERE NOT (hit.h AND d.bcr_file_ref IS NOT DISTINCT FROM rec.r)),
+delivery_ledger AS (SELECT d.* FROM delivery_ledger d
+                    WHERE NOT EXISTS (SELECT 1 FROM rec WHERE rec.r = d.bcr_file_ref)),
 w AS (SELECT *, row_number() OVER (ORDER BY created_date, bciq_i_id) AS rn FROM q1
       WHERE bciq_status IS NULL AND bciq_file_ref IS NULL),
 next_ref AS (SELECT CAST(COALESCE(MAX(TRY_CAST(bcr_file_ref AS DECIMAL(38, 0))), 0) + 1 AS VARCHAR) AS r

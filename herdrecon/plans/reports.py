@@ -25,8 +25,8 @@ from herdrecon.operators import findings as fd
 from herdrecon.operators import inspections as ins_ops
 from herdrecon.operators.holdings import batch_spine, claimed, compliance_rates, contact_details, holding_counts
 from herdrecon.operators.inspections import (
-    ANIMAL_COMMENT_WIDTH, HOLDING_COMMENT_WIDTH, check_single_answer, eligible, lead_inspector, not_yet_sent,
-    seen_tag_counts, tag_security_answers,
+    ANIMAL_COMMENT_WIDTH, HOLDING_COMMENT_WIDTH, check_single_answer, eligible, insecure_flag, lead_inspector,
+    not_yet_sent, seen_tag_counts, tag_security_answers,
 )
 from herdrecon.operators.numbering import number_lines
 from herdrecon.plans.export import file_stem
@@ -162,7 +162,7 @@ def holding_rows(tables: Tables, batch: Batch, ctx: RunContext, strict_answers:
     insp = in_batch(tables["inspections"], "i_id", batch.ids)
     spine = batch_spine(tables["inspection_queue"], insp, in_batch(tables["packs"], "ipbd_i_id", batch.ids),
                         in_batch(tables["locations"], "rl_i_id", batch.ids))
-    ledger = tables["delivery_ledger"]
+    ledger = in_batch(tables["delivery_ledger"], "bcr_i_id", batch.ids)
     counts = holding_counts(insp, batch.animals, batch.findings, ledger)
     rated = compliance_rates(spine, counts)
     contacts = contact_details(in_batch(tables["contacts"], "rcr_i_id", batch.ids))
@@ -178,7 +178,7 @@ def holding_rows(tables: Tables, batch: Batch, ctx: RunContext, strict_answers:
     if strict_answers:
         check_single_answer(answers)
     insecure = answers.select(F.col("insp_id").alias("_a_i"),
-                              F.when(F.col("no_answers") == F.col("answers"), F.lit("Yes")).alias("insecure"))
+                              insecure_flag().alias("insecure"))
     j = (rated.drop("i_insp_comm")
          .join(commented, F.col("i_id") == commented["_cm_i"], "left")
          .join(insecure, F.col("i_id") == insecure["_a_i"], "left"))
@@ -218,7 +218,7 @@ def _subjects(tables: Tables, batch: Batch, ctx: RunContext) -> DataFrame:
     the inspection has type ``LI``, which clean branches and late additions
     require.
     """
-    ledger = tables["delivery_ledger"]
+    ledger = in_batch(tables["delivery_ledger"], "bcr_i_id", batch.ids)
     insp = (in_batch(tables["inspections"], "i_id", batch.ids)
             .select(F.col("i_id").alias("_ins_i"), (F.col("i_type") == F.lit("LI")).alias("is_li")))
     rows = not_yet_sent(batch.animals, ledger, "A", key="iad_i_id")

@@ -77,8 +77,12 @@ MANIFEST_COLUMNS = [f.name for f in SCHEMAS["batch_manifest"].fields]
 
 
 def empty_to_null(c: Column) -> Column:
-    """``''`` becomes NULL; any other text, blanks included, is kept."""
-    return F.when(c == F.lit(""), F.lit(None).cast("string")).otherwise(c)
+    """``''`` becomes NULL; any other text, blanks included, is kept.
+
+    The null-safe comparison is never NULL itself, so Spark can take the CASE apart and push a filter
+    on the result, such as ``direction = 'FROM'``, down to the Parquet scan.
+    """
+    return F.when(c.eqNullSafe(F.lit("")), F.lit(None).cast("string")).otherwise(c)
 
 
 def normalize_text(df: DataFrame) -> DataFrame:
@@ -135,18 +139,3 @@ class Tables:
 def load_tables(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
-
-def id_list(spark: SparkSession, ids: Iterable[int], name: str = "i_id") -> DataFrame:
-    """A literal list of ids as a de-duplicated one-column relation."""
-    rows = [(int(i),) for i in ids]
-    return spark.createDataFrame(rows, T.StructType([T.StructField(name, L, False)])).distinct()
-
-
-def snapshot_table(df: DataFrame, path: str) -> DataFrame:
-    """Materialise ``df`` at the new location ``path`` and read it back.
-
-    The path must not exist yet: a snapshot never replaces earlier contents.
-    Reading back cuts the lineage, so later stages start from durable files.
-    """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

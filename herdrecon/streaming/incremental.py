@@ -148,9 +148,17 @@ def _is_done(df: DataFrame) -> DataFrame:
 
 
 def arrivals_stream(spark: SparkSession, base: str) -> DataFrame:
-    """New queue rows as a stream (the queue file of ``base``)."""
-    return normalize_text(spark.readStream.schema(SCHEMAS["inspection_queue"])
-                          .option("pathGlobFilter", "inspection_queue.parquet").parquet(base))
+    """New queue rows as a stream.
+
+    A queue stored as a folder of part files is read as that folder, so files that arrive later are
+    new rows. A single file can't be streamed by its own path; it is picked from ``base``.
+    """
+    reader = spark.readStream.schema(SCHEMAS["inspection_queue"])
+    queue = f"{base.rstrip('/')}/inspection_queue.parquet"
+    single = all(f.endswith("/inspection_queue.parquet") for f in spark.read.schema(
+        SCHEMAS["inspection_queue"]).parquet(queue).inputFiles())
+    return normalize_text(reader.option("pathGlobFilter", "inspection_queue.parquet").parquet(base) if single
+                          else reader.parquet(queue))
 
 
 def split_open_rows(open_queue: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -315,7 +323,7 @@ WITH q0 AS (SELECT bciq_i_id, NULLIF(bciq_file_ref, '') AS ref, NULLIF(bciq_stat
                    NULLIF(created_by, '') AS created_by FROM inspection_queue),
 sent AS (SELECT DISTINCT bcr_file_ref AS ref FROM delivery_ledger),
 held_claims AS (SELECT * FROM q0 WHERE status = 'P' AND ref IN (SELECT ref FROM sent)),
-rec AS (SELECT arg_max(ref, TRY_CAST(ref AS DECIMAL(38, 0))) AS r FROM q0
+rec AS (SELECT DISTINCT ref AS r FROM q0
         WHERE status = 'P' AND ref IS NOT NULL AND ref NOT IN (SELECT ref FROM sent)),
 hit AS (SELECT COUNT(*) > 0 AS h FROM batch_manifest m, rec WHERE m.bcrd_file_ref = rec.r),
 q1 AS (SELECT q0.bciq_i_id, q0.created_date, q0.created_by,

@@ -7,6 +7,7 @@ import pytest
 from herdrecon import jobs
 from herdrecon.operators import animals as an
 from herdrecon.operators import audit as au
+from herdrecon.operators import checks as ck
 from herdrecon.operators import findings as fd
 from herdrecon.operators import holdings as ho
 from herdrecon.operators import inspections as ins
@@ -19,6 +20,9 @@ from herdrecon.streaming import incremental as inc
 from .conftest import assert_same_rows
 
 CASES = {
+    "tag_security_answer": (jobs.tag_security_answer, ins.TAG_SECURITY_ANSWER_SQL),
+    "repeated_answers": (jobs.repeated_answers, ck.REPEATED_ANSWERS_SQL),
+    "delivery_reconciliation": (jobs.delivery_reconciliation, ck.DELIVERY_RECONCILIATION_SQL),
     "paired_snapshots": (jobs.paired_snapshots, an.PAIRED_SNAPSHOTS_SQL),
     "lifecycle_lists": (jobs.lifecycle_lists, an.LIFECYCLE_LISTS_SQL),
     "late_additions": (jobs.late_additions, an.LATE_ADDITIONS_SQL),
