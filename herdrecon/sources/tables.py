@@ -77,18 +77,19 @@ MANIFEST_COLUMNS = [f.name for f in SCHEMAS["batch_manifest"].fields]
 
 
 def empty_to_null(c: Column) -> Column:
-    """``''`` becomes NULL; any other text, blanks included, is kept.
+    """``''`` becomes NULL; any other text, blanks included, is kept."""
+    return F.when(c == F.lit(""), F.lit(None).cast("string")).otherwise(c)
 
-    The null-safe comparison is never NULL itself, so Spark can take the CASE apart and push a filter
-    on the result, such as ``direction = 'FROM'``, down to the Parquet scan.
-    """
-    return F.when(c.eqNullSafe(F.lit("")), F.lit(None).cast("string")).otherwise(c)
+
+#: Codes that every row has. They are read as they are, so that filters on them reach the Parquet scan.
+NEVER_EMPTY = frozenset({"iad_direction", "bcr_file_type", "bcr_file_ref", "bcrd_file_type", "bcrd_file_ref"})
 
 
 def normalize_text(df: DataFrame) -> DataFrame:
-    """Turn ``''`` into NULL in every string column, keeping names and order."""
+    """Turn ``''`` into NULL in the string columns that may be empty, keeping names and order."""
     return df.select(*[
-        empty_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        empty_to_null(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) and f.name not in NEVER_EMPTY else F.col(f.name)
         for f in df.schema.fields
     ])
 

@@ -11,8 +11,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from herdrecon import jobs
+from herdrecon.sources.tables import load_tables
 
 QUERIES = [
     "paired_snapshots", "lifecycle_lists", "late_additions", "field_differences", "animals_seen_counts",
@@ -60,3 +62,10 @@ def test_window_check_reads_partition_keys(spark):
 
     assert partition_keys(keyed).startswith("k#")
     assert partition_keys(whole) == ""
+
+
+def test_code_filters_reach_the_scan(spark, sf001, capsys):
+    tables = load_tables(spark, sf001)
+    for name, column, value in (("animals", "iad_direction", "FROM"), ("delivery_ledger", "bcr_file_type", "H")):
+        tables[name].filter(F.col(column) == value).explain()
+        assert f"EqualTo({column},{value})" in capsys.readouterr().out
