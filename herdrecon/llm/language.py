@@ -45,6 +45,15 @@ def _unit(grams: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
 
 
+def packed_grams(texts: list[str]) -> list[bytes]:
+    """The n-grams of each text as one bit each: ``GRAMS / 8`` bytes, however long the text is."""
+    return [np.packbits(row).tobytes() for text in texts for row in present_grams([text])]
+
+
+def _unpacked(packed: list[bytes]) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(b"".join(packed), np.uint8)).reshape(-1, GRAMS)
+
+
 @dataclass
 class LanguageModel:
     """``weights``: per n-gram and language; ``bias``: per language."""
@@ -59,14 +68,17 @@ class LanguageModel:
                                for i in range(0, len(texts), _ROWS)])
 
 
-def fit(texts: list[str], langs: list[str], landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
-    """Fit the one-versus-rest regressions. Landmarks are spread evenly over the given texts."""
+def fit(grams: list[bytes], langs: list[str], landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
+    """Fit the one-versus-rest regressions to texts given by their ``packed_grams``.
+
+    Landmarks are spread evenly over the given texts.
+    """
     languages = sorted(set(langs))
     if not languages:
         return LanguageModel([], np.zeros((GRAMS, 0), np.float32), np.zeros(0))
-    at = np.unique(np.linspace(0, len(texts) - 1, min(landmarks, len(texts))).astype(int))
-    marks = _unit(present_grams([texts[i] for i in at]))
-    kernel = np.concatenate([_unit(present_grams(texts[i:i + _ROWS])) @ marks.T for i in range(0, len(texts), _ROWS)])
+    at = np.unique(np.linspace(0, len(grams) - 1, min(landmarks, len(grams))).astype(int))
+    marks = _unit(_unpacked([grams[i] for i in at]))
+    kernel = np.concatenate([_unit(_unpacked(grams[i:i + _ROWS])) @ marks.T for i in range(0, len(grams), _ROWS)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     sound = values > 1e-6 * values[-1]
     to_coordinates = vectors[:, sound] / np.sqrt(values[sound])
@@ -83,21 +95,30 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(True))
 
 
-def train(docs: DataFrame, per_language: int = 400, most_languages: int = 200) -> LanguageModel:
+def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        grams = pa.array(packed_grams(batch.column("text").to_pylist()), pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("draw"), batch.column("lang"), grams], names=["draw", "lang", "grams"])
+
+
+def train(docs: DataFrame, per_language: int = 400, most_languages: int = 200, most_documents: int = 20_000) -> LanguageModel:
     """Learn from labelled documents outside the held-out quarter.
 
     About ``per_language`` documents of each of the ``most_languages`` most frequent languages are
-    taken, chosen by a hash of their ids. These two bounds are all that reaches the driver.
+    taken, chosen by a hash of their ids; fewer of each if that makes more than ``most_documents``. Their
+    texts stay in the tasks: what reaches the driver is one bit per n-gram, 8 KiB a document.
     """
     labelled = docs.where("lang is not null and text is not null").where(~held_out()).select("doc_id", "lang", "text")
     counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
     if not counts:
         return fit([], [])
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], per_language / r["count"])])
+    wanted = min(per_language, most_documents // len(counts))
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], wanted / r["count"])])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    rows = (labelled.where(draw < F.try_element_at(share, "lang")).orderBy(F.xxhash64("doc_id"), "lang", "text")
-            .limit(2 * per_language * len(counts)).collect())
-    return fit([r.text for r in rows], [r.lang for r in rows])
+    rows = (labelled.where(draw < F.try_element_at(share, "lang")).select(F.xxhash64("doc_id").alias("draw"), "lang", "text")
+            .mapInArrow(_samples, "draw long, lang string, grams binary").orderBy("draw", "lang", "grams")
+            .limit(2 * wanted * len(counts)).collect())
+    return fit([bytes(r.grams) for r in rows], [r.lang for r in rows])
 
 
 def _predicted(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from herdrecon.llm.language import fit, held_out, identified, train, with_known_language
+from herdrecon.llm.language import fit, held_out, identified, packed_grams, train, with_known_language
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -18,7 +18,8 @@ def test_odd_rows(spark):
     rows = [(1, None, "xx"), (2, "", "xx"), (3, "12 34 !?", "xx"), (None, "the house", None), (4, "das Haus " * 9000, "xx"),
             (4, "the house", "yy"), (4, "the house", "yy")]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang_pred string")
-    model = fit(["the house and the cat", "das Haus und die Katze", "the dog", "der Hund"], ["en", "de", "en", "de"])
+    texts = ["the house and the cat", "das Haus und die Katze", "the dog", "der Hund"]
+    model = fit(packed_grams(texts), ["en", "de", "en", "de"])
     got = sorted((str(r.doc_id), r.lang_pred) for r in identified(df, model).collect())
     assert got == [("1", "und"), ("2", "und"), ("3", "und"), ("4", "de"), ("4", "en"), ("4", "en"), ("None", "en")]
     assert all(0 <= r.score <= 1 for r in identified(df, model).collect())
