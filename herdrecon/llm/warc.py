@@ -129,7 +129,7 @@ def _normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = []
         for path in batch.column("path").to_pylist():
             system, source = _open(path)
-            name = f"-records-{uuid.uuid4().hex[:8]}.warc.gz".join([path.removesuffix(".warc.gz"), ""])
+            name = f"{path.removesuffix('.warc.gz')}-records-{uuid.uuid4().hex[:8]}.warc.gz"
             target, offset = _open(name)[1], 0
             with (system.open_input_stream(source, compression=None) as file,
                   system.open_output_stream(target, compression=None) as out,
