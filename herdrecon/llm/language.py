@@ -25,7 +25,7 @@ from herdrecon.llm.common import slices
 SPECTRUM = 4
 GRAMS = 1 << 16  # n-grams are told apart by a 16-bit hash
 UNKNOWN = "und"
-_ROWS = 256
+_ROWS = 64  # texts whose n-grams are unpacked at once, 16 MiB
 
 
 def present_grams(texts: list[str]) -> np.ndarray:
@@ -42,7 +42,8 @@ def present_grams(texts: list[str]) -> np.ndarray:
 
 def _unit(grams: np.ndarray) -> np.ndarray:
     rows = grams.astype(np.float32)
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    return rows
 
 
 def packed_grams(texts: list[str]) -> list[bytes]:
