@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from herdrecon.llm.common import slices
 
@@ -122,18 +121,23 @@ def train(docs: DataFrame, per_language: int = 400, most_languages: int = 200, m
     return fit([bytes(r.grams) for r in rows], [r.lang for r in rows])
 
 
-def _predicted(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    """Add the columns ``lang_pred`` and ``score``."""
+def _told(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The language and the score of each text."""
+    texts = [t or "" for t in texts.to_pylist()]
+    readable = np.array([any(map(str.isalpha, t)) for t in texts], bool) & bool(model.languages)
+    langs, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    if readable.any():
+        found = model.scores([t for t, r in zip(texts, readable, strict=True) if r])
+        langs[readable] = np.array(model.languages, object)[found.argmax(axis=1)]
+        scores[readable] = np.clip((found.max(axis=1) + 1) / 2, 0, 1)
+    return langs, scores
+
+
+def _identified(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        texts = [t or "" for t in batch.column("text").to_pylist()]
-        readable = np.array([any(map(str.isalpha, t)) for t in texts], bool) & bool(model.languages)
-        langs, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        if readable.any():
-            found = model.scores([t for t, r in zip(texts, readable, strict=True) if r])
-            langs[readable] = np.array(model.languages, object)[found.argmax(axis=1)]
-            scores[readable] = np.clip((found.max(axis=1) + 1) / 2, 0, 1)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(scores)],
-                                         names=[*batch.schema.names, "lang_pred", "score"])
+        langs, scores = _told(batch.column("text"), model)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores)],
+                                         names=["doc_id", "lang_pred", "score"])
 
 
 def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -143,11 +147,14 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     learnt no language.
     """
     return docs.select("doc_id", "text").mapInArrow(
-        lambda it: _predicted(it, model), "doc_id long, text string, lang_pred string, score double").drop("text")
+        lambda it: _identified(it, model), "doc_id long, lang_pred string, score double")
+
+
+def _known(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        yield batch.filter(pa.array(_told(batch.column("text"), model)[0] != UNKNOWN, pa.bool_()))
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Keep the documents whose language the model can tell, with all their columns as they are."""
-    whole = docs.select("text", F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
-    schema = StructType(list(whole.schema.fields)).add("lang_pred", "string").add("score", "double")
-    return whole.mapInArrow(lambda it: _predicted(it, model), schema).where(F.col("lang_pred") != UNKNOWN).select("doc.*")
+    return docs.mapInArrow(lambda it: _known(it, model), docs.schema)
