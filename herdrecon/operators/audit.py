@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from herdrecon.functions.text import wall_clock
 
 # Declared widths of the contact table, in characters, in column order.
@@ -118,13 +117,6 @@ def letter_after_lock(letters: DataFrame, locks: DataFrame, now: _dt.datetime,
             .select("i_id", "letter_date", "lock_date"))
 
 
-RECENT_ERRORS_SCHEMA = T.StructType([
-    T.StructField("sel_err_id", T.LongType(), False),
-    T.StructField("created_date", T.TimestampNTZType(), False),
-    T.StructField("sel_err_msg", T.StringType(), False),
-])
-
-
 # Reference queries over the raw tables (DuckDB).
 
 def _contact_violations_sql() -> str:

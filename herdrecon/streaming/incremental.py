@@ -35,6 +35,9 @@ from herdrecon.sources.tables import (
     LEDGER_COLUMNS, MANIFEST_COLUMNS, QUEUE_COLUMNS, SCHEMAS, Tables, load_tables, normalize_text,
 )
 
+#: So many appended parts of one level are merged into one part of the next.
+MERGED_PARTS = 8
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("merged_batch", T.LongType(), False),
@@ -53,8 +56,9 @@ class Commit:
     The queue is kept in two parts: ``open_queue`` (waiting and claimed
     rows), rewritten at every step, and the completed rows, which never
     change and are appended part by part. The ledger is likewise a list of
-    appended parts. A version therefore writes only what changed, never the
-    whole delivery history.
+    appended parts. Parts are merged level by level, so their number grows
+    with the logarithm of the number of batches and each row is rewritten
+    once per level, not at every step.
     """
 
     version: int
@@ -109,6 +113,19 @@ class StateLog:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def _append(self, paths: list[str], rows: DataFrame, table: str, part: str, version: int, attempt: str) -> list[str]:
+        """Add ``rows`` as a part and merge levels that are full; a part's folder name tells its level.
+
+        Parts that were not appended here, such as the ledger the stream started from, stay as they are.
+        """
+        level = 0
+        paths = [*paths, self._write(rows, f"{part}-{level}", version, attempt)]
+        while len(full := [p for p in paths if f"-{part}-{level}-" in p.rsplit("/", 1)[-1]]) >= MERGED_PARTS:
+            level += 1
+            merged = self._write(_read_parts(self.spark, table, full), f"{part}-{level}", version, attempt)
+            paths = [*(p for p in paths if p not in full), merged]
+        return paths
+
     def commit(self, previous: Commit, merged_batch: int, open_queue: DataFrame | None = None,
                completed: DataFrame | None = None, ledger_rows: DataFrame | None = None,
                ledger_paths: list[str] | None = None, manifest: DataFrame | None = None) -> Commit:
@@ -127,10 +144,10 @@ class StateLog:
                      if open_queue is not None else previous.open_queue_path)
         done = list(previous.done_queue_paths)
         if completed is not None:
-            done.append(self._write(completed.select(*QUEUE_COLUMNS), "done-queue", version, attempt))
+            done = self._append(done, completed.select(*QUEUE_COLUMNS), "inspection_queue", "done-queue", version, attempt)
         ledger = list(ledger_paths if ledger_paths is not None else previous.ledger_paths)
         if ledger_rows is not None:
-            ledger.append(self._write(ledger_rows.select(*LEDGER_COLUMNS), "ledger", version, attempt))
+            ledger = self._append(ledger, ledger_rows.select(*LEDGER_COLUMNS), "delivery_ledger", "ledger", version, attempt)
         manifest_path = (self._write(manifest.select(*MANIFEST_COLUMNS), "manifest", version, attempt)
                          if manifest is not None else previous.manifest_path)
         row = (version, merged_batch, open_path, done, ledger, manifest_path,

@@ -158,3 +158,48 @@ def test_held_copies_take_the_outcome_of_their_batch(spark):
     still_open, done = inc.settle_held_rows(held, acknowledged, "11")
     assert _queue_rows(done) == {(3, "11", "C")}
     assert _queue_rows(still_open) == {(5, "11", "P"), (2, None, None)}
+
+
+def test_parts_are_merged_level_by_level(spark, tmp_path, monkeypatch):
+    from .helpers import table
+
+    monkeypatch.setattr(inc, "MERGED_PARTS", 2)
+    log = inc.StateLog(spark, str(tmp_path / "state"))
+    # Made-up rows: one delivery before the stream, then seven batches of one inspection each.
+    entry = lambda i: table(spark, "delivery_ledger", [{"bcr_i_id": i, "bcr_file_type": "I", "bcr_file_ref": str(i)}])
+    done = lambda i: table(spark, "inspection_queue", [{"bciq_i_id": i, "bciq_file_ref": str(i), "bciq_status": "C"}])
+    history = str(tmp_path / "delivery_ledger.parquet")
+    entry(0).write.parquet(history)
+    none = table(spark, "inspection_queue", [])
+    start = inc.Commit(0, -1, None, [], [], None, none, None)
+    commit = log.commit(start, -1, open_queue=none, ledger_paths=[history], manifest=table(spark, "batch_manifest", []))
+    for i in range(1, 8):
+        commit = log.commit(commit, 0, completed=done(i), ledger_rows=entry(i))
+    assert commit.ledger_paths[0] == history and len(commit.ledger_paths) == 4 and len(commit.done_queue_paths) == 3
+    latest = log.latest().state
+    assert sorted(r["bcr_i_id"] for r in latest.ledger.collect()) == list(range(8))
+    assert sorted(r["bciq_i_id"] for r in latest.queue.collect()) == list(range(1, 8))
+
+
+def test_queue_of_part_files_that_grows_between_runs(spark, odd, tmp_path):
+    for name in os.listdir(odd):
+        if name != "inspection_queue.parquet":
+            os.symlink(os.path.join(odd, name), tmp_path / name)
+    base, root = str(tmp_path), str(tmp_path / "stream")
+    rows = spark.read.parquet(f"{odd}/inspection_queue.parquet")
+    # Inspections that wait once and are queued after the first run.
+    late = (load_tables(spark, odd)["inspection_queue"].groupBy("bciq_i_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.max(F.coalesce("bciq_status", "bciq_file_ref")).alias("taken"))
+            .filter("n = 1 and taken is null and bciq_i_id % 3 = 0"))
+    rows.join(late, "bciq_i_id", "left_anti").select(rows.columns).repartition(3).write.parquet(f"{base}/inspection_queue.parquet")
+    ctx = RunContext(batch_size=1000)
+    inc.incremental_returns(spark, base, ctx, stream_root=root)
+    early = _new_deliveries(spark, base, root)
+    assert early and not {i for i, *_ in early} & {r["bciq_i_id"] for r in late.collect()}
+    rows.join(late, "bciq_i_id", "left_semi").select(rows.columns).coalesce(1).write.mode("append").parquet(f"{base}/inspection_queue.parquet")
+    inc.incremental_returns(spark, base, ctx, stream_root=root)
+    added = _new_deliveries(spark, base, root)
+    assert set(early) < set(added) and all(n == 1 for *_, n in added)
+    assert len({(i, kind) for i, kind, *_ in added}) == len(added)
+    assert _expected_ids(spark, base) <= {i for i, *_ in added}
+    assert _final_state(spark, root).queue.count() == rows.count()
