@@ -26,8 +26,8 @@ WINDOW = 3
 
 STATISTICS = ("x0", "x1", "x2", "x3")
 #: Spread that a statistic is granted in any group, in its own unit, so that a group where nearly every
-#: document has no symbols doesn't reject the first one that has.
-LEAST_SPREAD = (0.05, 0.08, 0.08, 0.12)
+#: document has no symbols doesn't reject the first one that has. There, more than 5% of symbols are too many.
+LEAST_SPREAD = (0.05, 0.035, 0.08, 0.12)
 STEPS = 5
 LEAST_GROUP = 40
 #: Median and 1 - 1e-7 quantile of the chi-square distribution with four degrees of freedom.

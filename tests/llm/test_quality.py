@@ -42,5 +42,18 @@ def test_counts_and_verdicts(spark):
         assert (r.distance is None) == (r.base_failed or r.source == "few")
 
 
+def test_some_symbols(spark):
+    """Junk with 5 to 20% symbols goes; clean documents stay, also with a symbol here and there."""
+    rnd = random.Random(3)
+    words = lambda: ["".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(2, 9))) for _ in range(200)]
+    rows = [(i, " ".join(words()) + " &" * (i % 10 == 0)) for i in range(100)]
+    for i, percent in enumerate([5.5, 8, 11, 15, 20]):
+        text = words()
+        n = round(sum(map(len, text)) * percent / (100 - percent))
+        rows.append((200 + i, " ".join(w + "|" * (n // 200 + (j < n % 200)) for j, w in enumerate(text))))
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in rows], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in judged(docs).collect() if not r.kept} == set(range(200, 205))
+
+
 def test_empty_table(spark):
     assert judged(spark.createDataFrame([], SCHEMA)).collect() == []
