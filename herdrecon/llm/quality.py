@@ -8,13 +8,16 @@ computed from that half alone, and this is repeated until the half hardly change
 hide by shifting the estimate, even if it is a large part of a group. Documents far from the centre in
 Mahalanobis distance are rejected.
 
+A group too small for an estimate of its own is judged by that of its language, and if the language is small
+too, by that of all documents, without word length, which differs between languages.
+
 Everything is built from DataFrame functions: each step is one aggregation per group, and the inverse of
 the covariance is written out as a Cholesky factor.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdrecon.llm.common import BLANKS, written
@@ -30,6 +33,8 @@ STATISTICS = ("x0", "x1", "x2", "x3")
 LEAST_SPREAD = (0.05, 0.035, 0.08, 0.12)
 STEPS = 5
 LEAST_GROUP = 40
+#: What an estimate is made for. ``level`` is 0 for a language and source, 1 for a language and 2 for all documents.
+GROUP = ("level", "of_lang", "of_source")
 #: Median and 1 - 1e-7 quantile of the chi-square distribution with four degrees of freedom.
 CHI2_MEDIAN, CHI2_CUT = 3.3567, 38.99
 
@@ -84,11 +89,29 @@ def _vector() -> list[Column]:
             share("n_dup_lines", "n_words"), share("n_repeat_words", "n_words")]
 
 
-def _near(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def _near(docs: DataFrame, groups: DataFrame, keys: tuple[str, ...] = GROUP) -> DataFrame:
     """Join each document with its group's row; a null language or source is a value like any other."""
-    groups = groups.withColumnsRenamed({"lang": "g_lang", "source": "g_source"})
-    return docs.join(groups, docs.lang.eqNullSafe(groups.g_lang) & docs.source.eqNullSafe(groups.g_source), "left").drop(
-        "g_lang", "g_source")
+    groups = groups.withColumnsRenamed({k: f"g_{k}" for k in keys})
+    same = [docs[k].eqNullSafe(groups[f"g_{k}"]) for k in keys]
+    return docs.join(groups, same, "left").drop(*[f"g_{k}" for k in keys])
+
+
+def _of_level(docs: DataFrame) -> DataFrame:
+    """Add the group that a document belongs to on its ``level``."""
+    docs = docs.withColumn("of_lang", F.when(F.col("level") < 2, F.col("lang")))
+    return docs.withColumn("of_source", F.when(F.col("level") < 1, F.col("source"))).withColumn(
+        "x0", F.when(F.col("level") < 2, F.col("x0")).when(F.col("x0").isNotNull(), 0.0))
+
+
+def _levels(vectors: DataFrame) -> DataFrame:
+    """Per ``lang`` and ``source`` the ``level`` of the estimate that judges it, and all ``levels`` it is counted in."""
+    of_lang = Window.partitionBy("lang")
+    level = F.when(F.col("n") >= LEAST_GROUP, 0).when(F.sum("n").over(of_lang) >= LEAST_GROUP, 1).otherwise(2)
+    found = written(vectors.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")).withColumn("level", level), "levels")
+    overall = not found.where("level = 2").isEmpty()
+    levels = F.array(F.when(F.col("level") == 0, 0), F.when(F.max((F.col("level") == 1).cast("int")).over(of_lang) == 1, 1),
+                     F.when(F.lit(overall), 2))
+    return written(found.select("lang", "source", "level", F.array_compact(levels).alias("levels")), "levels")
 
 
 def _factored(groups: DataFrame) -> DataFrame:
@@ -112,16 +135,13 @@ def _distance(docs: DataFrame) -> DataFrame:
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimates per ``lang`` and ``source``, one small row per group.
-
-    A group of fewer than ``LEAST_GROUP`` documents gets none.
-    """
+    """Minimum-covariance-determinant estimates, one small row per ``GROUP``."""
     n = len(STATISTICS)
-    group = ["lang", "source"]
+    group = GROUP
     middle = vectors.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"), *[F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(x) for x in STATISTICS])
+        *[F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(x) for x in STATISTICS])
     spread = lambda i: F.pow((F.col(f"x{i}")[2] - F.col(f"x{i}")[0]) / 1.349, 2) + LEAST_SPREAD[i] ** 2
-    groups = middle.where(F.col("n") >= LEAST_GROUP).select(
+    groups = middle.select(
         *group, *[F.col(f"x{i}")[1].alias(f"m{i}") for i in range(n)],
         *[(spread(i) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in range(n) for j in range(i + 1)])
     for step in range(STEPS + 1):
@@ -144,18 +164,19 @@ def judged(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than ``LEAST_WORDS`` words, or more than half of the words in repeated windows.
     Of the others, those are kept whose distance from their group isn't extreme. ``distance`` is null for
-    failed documents and in groups too small for an estimate, whose documents are kept. Repeated rows are
-    judged alike. Other columns are ignored.
+    failed documents. Repeated rows are judged alike. Other columns are ignored.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     counts = written(text_statistics(docs).withColumn("base_failed", failed), "text-statistics")
-    vectors = counts.where("not base_failed").select("lang", "source", *[
-        x.alias(name) for name, x in zip(STATISTICS, _vector(), strict=True)])
-    estimates = robust_estimates(written(vectors, "quality-vectors"))
     vector = [F.when(~F.col("base_failed"), x).alias(name) for name, x in zip(STATISTICS, _vector(), strict=True)]
-    return (_distance(_near(counts.select("*", *vector), estimates))
+    described = counts.select("*", *vector)
+    vectors = described.where("not base_failed").select("lang", "source", *STATISTICS)
+    levels = _levels(vectors)
+    counted = _near(vectors, levels.drop("level"), ("lang", "source")).withColumn("level", F.explode("levels"))
+    estimates = robust_estimates(written(_of_level(counted).select(*GROUP, *STATISTICS), "quality-vectors"))
+    return (_distance(_near(_of_level(_near(described, levels.drop("levels"), ("lang", "source"))), estimates))
             .withColumn("distance", F.sqrt(F.col("d2") / F.col("scale")))
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= CHI2_CUT ** 0.5, F.lit(True)))
+            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= CHI2_CUT ** 0.5, F.lit(False)))
             .select("doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "distance", "kept"))

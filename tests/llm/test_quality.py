@@ -38,8 +38,8 @@ def test_counts_and_verdicts(spark):
     assert counts == sorted(((r[0], *plain_counts(r[1])) for r in rows), key=str)
     for r in got:
         assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
-        assert r.kept == (not r.base_failed and not 200 <= (r.doc_id or 0) < 220), r
-        assert (r.distance is None) == (r.base_failed or r.source == "few")
+        assert r.kept == (not r.base_failed and not 200 <= (r.doc_id or 0) < 220 and r.doc_id != 300), r
+        assert (r.distance is None) == r.base_failed
 
 
 def test_some_symbols(spark):
@@ -55,5 +55,15 @@ def test_some_symbols(spark):
     assert {r.doc_id for r in judged(docs).collect() if not r.kept} == set(range(200, 205))
 
 
+def test_small_groups(spark):
+    """Junk goes and clean documents stay in small sources and languages, also where words are much longer."""
+    rnd = random.Random(5)
+    text = lambda least, end: " ".join("".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(least, least + 7))) + end for _ in range(90))
+    rows = [(i, text(2, "|" * (i % 10 == 0)), "en", f"s{i // 5}") for i in range(100)]
+    rows += [(i, text(20, "||||" * (i % 10 == 0)), "xx", f"s{i // 5}") for i in range(100, 120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in judged(docs).collect() if not r.kept} == set(range(0, 120, 10))
+
+
 def test_empty_table(spark):
     assert judged(spark.createDataFrame([], SCHEMA)).collect() == []
