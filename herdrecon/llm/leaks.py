@@ -6,6 +6,10 @@ the windows of the benchmark. A hit then has to be consistent: where the item us
 slots, the document has to do so too, whatever its own value is. A document leaks an item if consistent
 hits cover ``least_share`` of the item's windows.
 
+Templates say nothing about items of mostly slots or in scripts without blanks, and names are only known by their
+capitals. So copies are also looked for literally, without case: by windows of words, where signs of arithmetic
+and characters of scripts without blanks are words of their own. An item shorter than a window is one window.
+
 Items that differ in their values only are one template. Only the benchmark's windows are broadcast, after
 a count; more than ``MOST_BROADCAST`` of them are joined by a shuffle instead.
 """
@@ -20,6 +24,12 @@ from herdrecon.llm.common import order_id, written
 WINDOW = 5
 LEAST_LITERALS = 3
 MOST_BROADCAST = 1_000_000
+#: Part of an item's literal windows that a copy holds; a copy with other values in some places holds fewer.
+LITERAL_SHARE = 0.8
+#: Items of fewer words are phrases that any text may use.
+LEAST_WORDS = 3
+_SIGNS = "+*/=<>×÷^-"
+_SINGLE = rf"([\p{{IsHan}}\p{{IsHiragana}}\p{{IsKatakana}}\p{{IsThai}}\p{{IsLao}}\p{{IsKhmer}}\p{{IsMyanmar}}{_SIGNS}])"
 #: Words that count as a unit when they follow a number.
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml cl l gal s sec second seconds min minute minutes h hour hours day days "
          "week weeks month months year years percent dollar dollars euro euros cent cents pound pounds degree degrees "
@@ -39,13 +49,13 @@ def _templates(texts: DataFrame) -> DataFrame:
     return texts.select("*", F.split("text", " ").alias("words"), F.split(template, " ").alias("template")).drop("text")
 
 
-def _windows(texts: DataFrame) -> DataFrame:
+def _windows(texts: DataFrame, size: int = WINDOW) -> DataFrame:
     """Add ``windows``, the hash of the window that starts at each word but the last few."""
     texts = texts.withColumn("windows", F.transform("template", lambda w: F.xxhash64(w)))
     hashes = F.col("windows")
-    for i in range(1, WINDOW):
+    for i in range(1, size):
         hashes = F.zip_with(hashes, F.slice("windows", i + 1, F.size("windows")), lambda a, b: F.xxhash64(a, b))
-    return texts.withColumn("windows", F.slice(hashes, 1, F.greatest(F.size("windows") - (WINDOW - 1), F.lit(0))))
+    return texts.withColumn("windows", F.slice(hashes, 1, F.greatest(F.size("windows") - (size - 1), F.lit(0))))
 
 
 def _is_slot(word: Column) -> Column:
@@ -70,12 +80,40 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
                           F.get("slots", F.col("at") + WINDOW - 1).alias("slot_end"))
 
 
+def _literal(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its words without case, as ``template``."""
+    apart = F.regexp_replace(F.lower("text"), _SINGLE, " $1 ")
+    plain = F.btrim(F.regexp_replace(apart, rf"[^\p{{L}}\p{{M}}\p{{N}}{_SIGNS}]+", " "))
+    return texts.withColumn("template", F.split(plain, " ")).drop("text")
+
+
+def literal_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """A row like those of ``leaks`` for each document and item it holds literally, but for case and punctuation."""
+    items = _literal(benchmark.select("item_id", "text")).groupBy("template").agg(
+        F.sort_array(F.collect_set("item_id")).alias("items")).withColumn("size", F.least(F.size("template"), F.lit(WINDOW)))
+    items = written(items.where(F.col("size") >= LEAST_WORDS), "literal-items")
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect()) or [WINDOW]
+    wanted = None
+    texts = _literal(docs.select("doc_id", order_id().alias("id"), F.xxhash64("text").alias("version"), "text"))
+    for size in sizes:
+        windows = _windows(items.where(F.col("size") == size), size).select(
+            "items", F.size("windows").alias("n"), F.posexplode("windows").alias("at", "hash"))
+        wanted = windows if wanted is None else wanted.union(windows)
+        texts = _windows(texts, size).withColumnRenamed("windows", f"windows{size}")
+    wanted = written(wanted, "literal-windows")
+    if wanted.count() <= MOST_BROADCAST:
+        wanted = F.broadcast(wanted)
+    found = texts.select("doc_id", "id", "version", F.explode(F.concat(*[f"windows{size}" for size in sizes])).alias("hash"))
+    return (found.join(wanted, "hash").groupBy("doc_id", "id", "version", "items")
+            .agg((F.size(F.collect_set("at")) / F.first("n")).alias("share")).where(F.col("share") >= LITERAL_SHARE))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
-    """A row for each document and template it leaks: ``doc_id``, ``id``, ``version``, ``items``, ``share``.
+    """A row for each document and template or literal item it leaks: ``doc_id``, ``id``, ``version``, ``items``, ``share``.
 
     ``items`` are the ids of the benchmark items with that template, ``share`` the part of their windows
     found. ``id`` and ``version`` identify the row, also without a ``doc_id``; of repeated rows one is
-    reported. Null texts and items, and items of fewer than ``WINDOW`` words, leak nothing. Other columns
+    reported. Null texts and items, and items of fewer than ``LEAST_WORDS`` words, leak nothing. Other columns
     are ignored.
     """
     wanted = written(benchmark_windows(benchmark), "benchmark-windows")
@@ -97,7 +135,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> Da
     consistent = F.size(F.array_distinct(F.transform(fills, lambda x: x["slot"]))) == F.size(fills)
     share = F.size(F.array_distinct(F.flatten(F.collect_list("at")))) / F.first("n")
     return (occurrences.where(consistent).groupBy("doc_id", "id", "version", "items").agg(share.alias("share"))
-            .where(F.col("share") >= least_share))
+            .where(F.col("share") >= least_share).unionByName(literal_leaks(docs, benchmark)))
 
 
 def leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -32,6 +32,18 @@ def test_planted_items(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [20, 21, 22, 23, 24, 25]
 
 
+def test_literal_copies(spark):
+    """Copies of items without a template of their own, and copies in another case."""
+    items = ["What is 15 + 27 + 33?", "小明有十二个苹果,他给了小红五个,还剩下几个苹果?", "Is 7 prime?", "Of 5",
+             "Anna met Ben, Carla, Dirk and Emil in Rome, then Anna left with Ben for Paris."]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = [(i, f"some words before. {text} And some after") for i, text in enumerate(items)]
+    rows += [(10 + i, f"some words before. {text.lower()} and some after") for i, text in enumerate(items)]
+    rows += [(20, items[4].upper()), (30, "What is 15 + 27? It is 42, not 33."), (31, "小明有十二个梨,小红没有。"), (32, "7 is prime")]
+    found = leaking_documents(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {r.doc_id: r.item_ids for r in found} == {**{i + j: [i] for i in (0, 1, 2, 4) for j in (0, 10)}, 20: [4]}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h")], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "a b c d e f g h")], "item_id long, text string")
