@@ -156,5 +156,10 @@ def _known(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Keep the documents whose language the model can tell, with all their columns as they are."""
+    """Keep the documents whose language the model can tell, with all their columns as they are.
+
+    A model that has learnt no language can't tell any, so all texts with a letter are kept then.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.mapInArrow(lambda it: _known(it, model), docs.schema)

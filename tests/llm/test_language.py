@@ -28,6 +28,12 @@ def test_odd_rows(spark):
     assert kept.columns == df.columns and sorted(map(tuple, kept.collect()), key=str) == sorted(rows[3:], key=str)
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, None, None), (2, "", None), (3, "12 34 !?", None), (4, "the house", None), (5, "12\n家", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in with_known_language(df, train(df)).collect()) == [4, 5]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert identified(df, train(df)).collect() == []
