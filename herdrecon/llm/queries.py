@@ -62,8 +62,8 @@ def near_copies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
-    """The shard of each document among 128."""
-    return sharded(read(spark, base, "documents").select("doc_id"), 128)
+    """All documents with the shard of each among 128."""
+    return sharded(read(spark, base, "documents"), 128)
 
 
 def text_quality(spark: SparkSession, base: str) -> DataFrame:

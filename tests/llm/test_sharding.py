@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from herdrecon.llm.queries import document_shards, read
 from herdrecon.llm.sharding import sharded, slot_owners
 
 
@@ -26,3 +27,9 @@ def test_rows(spark):
     assert {r.shard for r in got.collect()} == set(range(8))
     assert len({(r.doc_id, r.shard) for r in got.collect()}) == 301
     assert sharded(spark.createDataFrame([], "doc_id long"), 8).collect() == []
+
+
+def test_whole_documents_are_sharded(spark, odd):
+    docs, found = read(spark, odd, "documents"), document_shards(spark, odd)
+    assert found.columns == [*docs.columns, "shard"]
+    assert found.drop("shard").exceptAll(docs).isEmpty() and found.count() == docs.count()
