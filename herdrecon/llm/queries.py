@@ -13,6 +13,7 @@ from herdrecon.llm.mixing import taken_words
 from herdrecon.llm.near_copies import near_copy_groups
 from herdrecon.llm.quality import judged
 from herdrecon.llm.repeats import without_repeats
+from herdrecon.llm.search import ranked
 from herdrecon.llm.sharding import sharded
 from herdrecon.llm.warc import archived
 
@@ -75,3 +76,8 @@ def text_quality(spark: SparkSession, base: str) -> DataFrame:
 def page_archives(spark: SparkSession, base: str) -> DataFrame:
     """Write all pages as WARC archives and list their records as read back."""
     return archived(read(spark, base, "pages"))
+
+
+def best_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return ranked(read(spark, base, "documents"), read(spark, base, "benchmark"))
