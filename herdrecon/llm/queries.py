@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdrecon.llm.alignment import aligned
 from herdrecon.llm.language import held_out, identified, train
 from herdrecon.llm.leaks import leaking_documents
 from herdrecon.llm.line_runs import without_repeated_lines
@@ -81,3 +84,9 @@ def page_archives(spark: SparkSession, base: str) -> DataFrame:
 def best_documents(spark: SparkSession, base: str) -> DataFrame:
     """The ten documents that best match each benchmark item."""
     return ranked(read(spark, base, "documents"), read(spark, base, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document; their files are in ``tokenizers`` or ``TOKENIZER_DIR``."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return aligned(read(spark, base, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
