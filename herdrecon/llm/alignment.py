@@ -14,6 +14,7 @@ are split by A id into parts of ``PART_PAIRS``, one such pass each, which bounds
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from herdrecon.llm.common import slices, written
 from herdrecon.llm.spans import mixed
 
+#: How the byte-level BPE cuts a text before it merges bytes.
+_BYTE_BPE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct pairs whose counts are broadcast at once, 16 bytes each.
 PART_PAIRS = 4_000_000
 _SLICE_BYTES = 8 << 20
@@ -68,10 +71,10 @@ class Aligner:
 
     @cached_property
     def a(self):
-        from tokenizers import Tokenizer
-        found = Tokenizer.from_file(self.paths[0])
-        found.encode_special_tokens = True
-        return found
+        """The file numbers its tokens in the order of its merges, so tiktoken, several times as fast, cuts texts alike."""
+        from tiktoken import Encoding
+        return Encoding("bytes", pat_str=_BYTE_BPE_PATTERN, special_tokens={},
+                        mergeable_ranks={t: i for i, t in enumerate(self.a_bytes.to_pylist()) if t})
 
     @cached_property
     def b(self):
@@ -84,8 +87,11 @@ class Aligner:
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        tokens = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        return pa.array([bytes(byte_of.get(c, 0x3F) for c in t) for t in tokens], pa.large_binary())
+        with open(self.paths[0], encoding="utf-8") as file:
+            found = json.load(file)
+        tokens = {i: bytes(byte_of[c] for c in t) for t, i in found["model"]["vocab"].items()}
+        tokens |= {t["id"]: b"" for t in found["added_tokens"]}
+        return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.large_binary())
 
     @cached_property
     def b_bytes(self) -> pa.Array:
@@ -101,7 +107,7 @@ class Aligner:
 
     def _encoded(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of all words, and how many each word has, for A and B. B adds the first blank itself."""
-        for found in ([e.ids for e in self.a.encode_batch(words, add_special_tokens=False)],
+        for found in ([self.a.encode_ordinary(w) for w in words],
                       self.b.encode([w[1:] for w in words], num_threads=1)):
             counts = np.fromiter(map(len, found), np.int64, len(found))
             yield np.fromiter(chain.from_iterable(found), np.int64, counts.sum()), counts

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from herdrecon.llm import alignment
 
@@ -27,11 +28,13 @@ def files():
 
 def plain_alignment(texts, files):
     aligner = alignment.Aligner(*files)
+    tokenizer = Tokenizer.from_file(files[0])
+    tokenizer.encode_special_tokens = True
     a_bytes, b_bytes = aligner.a_bytes.to_pylist(), aligner.b_bytes.to_pylist()
     found = []
     for text in texts:
         whole = f" {text or ''}".encode()
-        a = aligner.a.encode(whole.decode(), add_special_tokens=False).ids if text else []
+        a = tokenizer.encode(whole.decode(), add_special_tokens=False).ids if text else []
         b = aligner.b.encode(text) if text else []
         if not text or b"".join(a_bytes[i] for i in a) != whole or b"".join(b_bytes[i] for i in b) != whole:
             found.append(([], []))
