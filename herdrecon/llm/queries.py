@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdrecon.llm import classifier
 from herdrecon.llm.alignment import aligned
 from herdrecon.llm.language import held_out, identified, train
 from herdrecon.llm.leaks import leaking_documents
@@ -90,3 +91,11 @@ def token_alignment(spark: SparkSession, base: str, tokenizers: str | None = Non
     """How the tokens of two tokenizers line up in each document; their files are in ``tokenizers`` or ``TOKENIZER_DIR``."""
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     return aligned(read(spark, base, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
+def text_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How good each document's text is by the labelled ones, and whether its label was held out."""
+    docs = read(spark, base, "documents")
+    machine = classifier.train(docs, read(spark, base, "labels"))
+    return classifier.classified(docs, machine).select(
+        "doc_id", classifier.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
