@@ -7,9 +7,9 @@ target.
 
 Pairs of two of the ``FREQUENT`` most frequent words are counted first; their losses fit into one table
 that every task can hold. Each other pair goes to a block of pairs, where all its occurrences meet: there it
-is counted, and its loss goes back to the documents it came from. The number of blocks grows with the corpus.
-As every pair that is a large part of the corpus consists of frequent words, no block gets much larger than
-the others.
+is counted, and its loss goes back to the documents it came from. The number of blocks grows with the corpus,
+not their size. All pairs that end in a rare word share a block, which also counts that word. Words that would
+fill a block are counted first as well, and their pairs are dealt out one by one.
 
 The start and the end of a text count as one more word, so each word comes before another as often as after one.
 """
@@ -34,11 +34,13 @@ FREQUENT = 2046
 #: Entries of the table of frequent words: the edge of a text, and all words that aren't frequent.
 EDGE, OTHER = FREQUENT, FREQUENT + 1
 ENTRIES = FREQUENT + 2
+#: Entries of all words that are counted first.
+MOST_ENTRIES = 1 << 16
 #: Words of context that the single-word model counts for in the bigram model.
 PRIOR = 50.0
-BLOCK_PAIRS = 1_000_000
+BLOCK_PAIRS = 250_000
 #: More examples than this are joined by a shuffle of the texts.
-MOST_BROADCAST = 10_000_000
+MOST_BROADCAST = 300_000
 _EDGES = string.punctuation
 
 
@@ -71,12 +73,14 @@ def _before(x: np.ndarray, edge: int) -> np.ndarray:
 
 
 def _counted(batches: Iterator[pa.RecordBatch], known: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    """Count the pairs of table entries of a task, in the target documents and in all."""
-    total = np.zeros((2, ENTRIES * ENTRIES), np.int32)
+    """Count the pairs of table entries of a task, in the target documents and in all; then words beyond the table."""
+    total = np.zeros((2, ENTRIES * ENTRIES + max(len(known) - FREQUENT, 0)), np.int32)
     for batch in slices(batches, "text"):
         entries, _, row = sequences(batch.column("text"), known)
-        codes = _before(entries, EDGE) * ENTRIES + entries
-        target = batch.column("target").to_numpy(zero_copy_only=False)[row]
+        beyond = entries >= ENTRIES
+        listed = np.where(beyond, OTHER, entries)
+        codes = np.concatenate((_before(listed, EDGE) * ENTRIES + listed, ENTRIES * ENTRIES - ENTRIES + entries[beyond]))
+        target = batch.column("target").to_numpy(zero_copy_only=False)[np.concatenate((row, row[beyond]))]
         for counts, part in zip(total, (codes[target], codes), strict=True):
             found, n = np.unique(part, return_counts=True)
             counts[found] += n.astype(np.int32)
@@ -91,11 +95,12 @@ def _counted(batches: Iterator[pa.RecordBatch], known: dict[str, int]) -> Iterat
 class Models:
     """Both models' sizes, and what they say of frequent words.
 
-    ``words``: how often each table entry occurs in the target and in all documents; ``differences``: target
-    loss minus background loss for each pair of entries.
+    ``sizes``: words of the target and of all documents; ``words``: how often each entry occurs in them;
+    ``differences``: target loss minus background loss for each pair of table entries.
     """
 
     vocabulary: int
+    sizes: np.ndarray
     words: np.ndarray
     differences: np.ndarray | None = None
 
@@ -106,7 +111,7 @@ class Models:
         so that smoothing weighs the same in both. The part of a loss that depends on the word before is
         counted with that word itself, which leaves the sum over a text the same.
         """
-        size, everything = self.words.sum(axis=1)
+        size, everything = self.sizes
         losses = []
         for pair, word, scale in zip(pairs, words, (1.0, size / max(everything, 1)), strict=True):
             single = (word * scale + 1) / (size + self.vocabulary)
@@ -114,18 +119,19 @@ class Models:
         return losses[0] - losses[1]
 
 
-def models(counts: DataFrame, vocabulary: int) -> Models:
-    table = np.zeros((2, ENTRIES * ENTRIES), np.float32)
+def models(counts: DataFrame, vocabulary: int, known: int) -> Models:
+    table = np.zeros((2, ENTRIES * ENTRIES + max(known - FREQUENT, 0)), np.float32)
     for batch in (counts.groupBy("pair").agg(F.sum("target").cast("float").alias("target"),
                                              F.sum("everything").cast("float").alias("everything"))
                   .select(F.col("pair").cast("int"), "target", "everything").toArrow().to_batches()):
         pair = batch.column("pair").to_numpy()
         for row, name in zip(table, ("target", "everything"), strict=True):
             row[pair] = batch.column(name).to_numpy()
-    table = table.reshape(2, ENTRIES, ENTRIES)
-    found = Models(vocabulary, table.sum(axis=1, dtype=np.float64))
+    beyond, table = table[:, ENTRIES * ENTRIES:], table[:, :ENTRIES * ENTRIES].reshape(2, ENTRIES, ENTRIES)
+    words = table.sum(axis=1, dtype=np.float64)
+    found = Models(vocabulary, words.sum(axis=1), np.hstack((words, beyond)))
     found.differences = np.concatenate([
-        found.difference(table[:, i:i + 256], found.words[:, None]).astype(np.float32) for i in range(0, ENTRIES, 256)]).ravel()
+        found.difference(table[:, i:i + 256], words[:, None]).astype(np.float32) for i in range(0, ENTRIES, 256)]).ravel()
     return found
 
 
@@ -141,7 +147,7 @@ def _dealt(batches: Iterator[pa.RecordBatch], known: dict[str, int], differences
     for batch in slices(batches, "text"):
         entries, hashes, row = sequences(batch.column("text"), known)
         before = _before(entries, EDGE)
-        frequent = (entries != OTHER) & (before != OTHER)
+        frequent = (entries < OTHER) & (before < OTHER)
         ids = batch.column("row").to_numpy()
         n = batch.num_rows
         yield filled(n, block=pa.array(ids % blocks), row=batch.column("row"), doc_id=batch.column("doc_id"),
@@ -151,7 +157,7 @@ def _dealt(batches: Iterator[pa.RecordBatch], known: dict[str, int], differences
         pairs = mixed(_before(hashes, EDGE) * np.uint64(0x9E3779B97F4A7C15) + hashes)[rare]
         entries, hashes, row = entries[rare], hashes[rare], row[rare]
         # All pairs that end in a rare word meet in its block, so that it can be counted there.
-        block = (np.where(entries == OTHER, mixed(hashes), pairs) % np.uint64(blocks)).astype(np.uint16)
+        block = (np.where(entries == OTHER, mixed(hashes), pairs) % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
         order = np.argsort(block, kind="stable")
         found, starts = np.unique(block[order], return_index=True)
         target = batch.column("target").to_numpy(zero_copy_only=False)
@@ -179,17 +185,19 @@ def _block_totals(block: pa.Table, both: Models) -> pa.Table:
     return pa.concat_tables([documents, pa.table([pa.array(found), none, none, pa.array(totals, pa.float64())], names=names)])
 
 
-def scored(docs: DataFrame, examples: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+def scored(docs: DataFrame, examples: DataFrame, frequent: int = FREQUENT, largest: int = BLOCK_PAIRS // 4) -> DataFrame:
     """``doc_id``, ``n_words`` and ``score`` of every document; ``examples`` holds the ``doc_id``s of the target.
 
     The score is null for texts of fewer than two words, and 0 everywhere if there are no examples. Repeated
     rows count and score like any other. Other columns are ignored. ``frequent`` is the number of words, at most
-    ``FREQUENT``, whose pairs are counted first; it doesn't change the scores.
+    ``FREQUENT``, whose pairs are counted first; words that occur more than ``largest`` times are counted first too.
+    Neither changes the scores.
     """
     vocabulary = written(word_counts(docs), "vocabulary")
-    known = {r.word: i for i, r in enumerate(vocabulary.orderBy(F.desc("n"), "word").limit(frequent).collect())}
+    listed = vocabulary.orderBy(F.desc("n"), "word").limit(MOST_ENTRIES - 2).collect()
+    known = {r.word: i if i < FREQUENT else i + 2 for i, r in enumerate(listed) if i < frequent or r.n > largest}
     size = vocabulary.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    blocks = min(max(size.n // BLOCK_PAIRS, 16), (1 << 16) - 1)
+    blocks = max(size.n // BLOCK_PAIRS, 16)
     picked = written(examples.select(order_id().alias("id"), F.lit(True).alias("target")).where("doc_id is not null").distinct(),
                      "examples")
     picked = F.broadcast(picked) if picked.count() <= MOST_BROADCAST else picked.hint("merge")
@@ -197,7 +205,7 @@ def scored(docs: DataFrame, examples: DataFrame, frequent: int = FREQUENT) -> Da
               .select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target")))
     counts = written(marked.select("text", "target").mapInArrow(
         lambda it: _counted(it, known), "pair long, target long, everything long"), "pairs")
-    both = models(counts, size.words + 1)
+    both = models(counts, size.words + 1, len(known))
     shared = docs.sparkSession.sparkContext.broadcast(both.differences)
     both.differences = None
     totals = (marked.withColumn("row", F.monotonically_increasing_id())

@@ -65,6 +65,9 @@ def test_rare_words_tell_documents_apart(spark):
     good = spark.createDataFrame([(100 + i,) for i in range(1, 20, 2)], "doc_id long")
     scores = {r.doc_id: r.score for r in scored(docs, good).collect()}
     assert max(scores[100 + i] for i in range(21, 40, 2)) < min(scores[100 + i] for i in range(20, 40, 2)) - 0.5
+    # Counting about 500 more words first, and dealing out their pairs one by one, changes nothing.
+    dealt_out = {r.doc_id: r.score for r in scored(docs, good, largest=15).collect()}
+    assert dealt_out == pytest.approx(scores, abs=1e-5)
 
 
 def test_empty_tables(spark):
