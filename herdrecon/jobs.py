@@ -19,9 +19,12 @@ from herdrecon.operators import checks as ck
 from herdrecon.operators import findings as fd
 from herdrecon.operators import holdings as ho
 from herdrecon.operators import inspections as ins
+from herdrecon.operators import movements as mo
+from herdrecon.operators import observations as ob
 from herdrecon.operators import queue as qo
 from herdrecon.plans import pipeline as pl
 from herdrecon.plans import reports as rp
+from herdrecon.plans import tracing, upkeep
 from herdrecon.plans.export import delimited_lines, write_extract
 from herdrecon.plans.state import persist_table, state_of
 from herdrecon.session import fresh_path
@@ -444,3 +447,48 @@ def queue_preflight(spark: SparkSession, base: str) -> DataFrame:
 def office_compliance_summary(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return ck.office_compliance_summary(t["inspections"], t["packs"], t["animals"], t["findings"])
+
+
+def delivery_sequence_faults(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ck.delivery_sequence_faults(t["inspections"], t["inspection_queue"], t["batch_manifest"], t["delivery_ledger"])
+
+
+# Movements, the register and observations -----------------------------------------------------
+
+def overlapping_stays(spark: SparkSession, base: str) -> DataFrame:
+    return mo.overlapping_stays(_t(spark, base)["movements"])
+
+
+def registered_as_of(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return mo.registered_as_of(t["animals"], t["movements"])
+
+
+def trace_exposure(spark: SparkSession, base: str, source: str = "100200301",
+                   since: _dt.datetime = _dt.datetime(2018, 9, 1)) -> DataFrame:
+    """What a disease at the holding ``source`` could have reached since then."""
+    return tracing.trace_exposure(_t(spark, base)["movements"], source, since)
+
+
+def dam_lineage(spark: SparkSession, base: str) -> DataFrame:
+    return tracing.dam_lineage(_t(spark, base)["cattle_register"])
+
+
+def update_register(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return upkeep.updated_register(t["cattle_register"], t["animals"], t["inspections"])
+
+
+def near_ear_tags(spark: SparkSession, base: str) -> DataFrame:
+    return ob.near_ear_tags(_t(spark, base)["animals"])
+
+
+def observation_sessions(spark: SparkSession, base: str, gap_seconds: int = 1800) -> DataFrame:
+    return ob.observation_sessions(_t(spark, base)["animals"], gap_seconds)
+
+
+def animals_seen_by_period(spark: SparkSession, base: str) -> DataFrame:
+    """The daily summaries are written; months and overall numbers come from them alone."""
+    t = _t(spark, base)
+    return ob.animals_seen_by_period(persist_table(ob.daily_sketches(t["animals"], t["packs"]), "daily-sketches"))

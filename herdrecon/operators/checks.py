@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,11 +94,40 @@ def office_compliance_summary(inspections: DataFrame, packs: DataFrame, animals:
     totals = (eligible(inspections).select("i_id", year).join(offices, "i_id").join(counts, "i_id", "left")
               .groupBy("scheme_year", "office")
               .agg(F.count(F.lit(1)).alias("inspections"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names]))
+    return compliance_rates_of_totals(totals)
+
+
+def compliance_rates_of_totals(totals: DataFrame) -> DataFrame:
+    """Add both discrepancy rates to rows with the totals ``a1`` to ``a4``."""
     rate = lambda part, whole: F.coalesce(rounded_percent(part, whole), F.lit(0))
     return totals.select("*", rate(F.col("a3"), F.col("a1")).alias("rate_seen"),
                          rate(F.col("a3") + F.col("a4"), F.col("a1") + F.col("a2")).alias("rate_all"))
 
 
+#: The steps of an inspection's delivery in their proper order.
+DELIVERY_STEPS = ("inspected", "queued", "written", "delivered")
+
+
+def delivery_sequence_faults(inspections: DataFrame, queue: DataFrame, manifest: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per inspection and batch, each two steps of the delivery that are recorded in the wrong order.
+
+    A step has the earliest time recorded for it; one without a time is left out. Equal times are no fault.
+    """
+    nothing = F.lit(None).cast("timestamp_ntz")
+    rows = (queue.select(F.col("bciq_i_id").alias("i_id"), F.col("bciq_file_ref").alias("file_ref"),
+                         F.col("created_date").alias("queued"), nothing.alias("delivered"))
+            .unionByName(ledger.select(F.col("bcr_i_id").alias("i_id"), F.col("bcr_file_ref").alias("file_ref"),
+                                       nothing.alias("queued"), F.col("bcr_run_date").alias("delivered"))))
+    written = manifest.groupBy(F.col("bcrd_file_ref").alias("file_ref")).agg(F.min("created_date").alias("written"))
+    inspected = inspections.select("i_id", F.col("i_inspected_date").alias("inspected"))
+    pairs = (rows.filter("file_ref <> ''").groupBy("i_id", "file_ref")
+             .agg(F.min("queued").alias("queued"), F.min("delivered").alias("delivered"))
+             .join(written, "file_ref", "left").join(inspected, "i_id", "left"))
+    compared = [F.struct(F.lit(a).alias("first_step"), F.lit(b).alias("second_step"), F.col(a).alias("first_time"),
+                         F.col(b).alias("second_time")) for a, b in combinations(DELIVERY_STEPS, 2)]
+    return pairs.select("i_id", "file_ref", F.inline(F.array(*compared))).filter("first_time > second_time")
+
+
 # Reference queries over the raw tables (DuckDB).
 
 REPEATED_ANSWERS_SQL = """
@@ -125,3 +156,14 @@ SELECT r AS file_ref, i AS i_id, s AS queue_status, d AS delivered,
        repeated, (SELECT COUNT(DISTINCT bcrd_file_type) FROM batch_manifest m WHERE m.bcrd_file_ref = r) AS files
 FROM p
 """
+
+DELIVERY_SEQUENCE_FAULTS_SQL = """
+WITH p AS (SELECT bciq_i_id AS i, bciq_file_ref AS r FROM inspection_queue WHERE bciq_file_ref <> ''
+           UNION SELECT bcr_i_id, bcr_file_ref FROM delivery_ledger WHERE bcr_file_ref <> ''),
+s AS (SELECT i, r, 1 AS n, 'inspected' AS step, i_inspected_date AS at FROM p JOIN inspections ON i_id = i
+      UNION ALL SELECT i, r, 2, 'queued', MIN(created_date) FROM p JOIN inspection_queue ON bciq_i_id = i AND bciq_file_ref = r GROUP BY i, r
+      UNION ALL SELECT i, r, 3, 'written', MIN(created_date) FROM p JOIN batch_manifest ON bcrd_file_ref = r GROUP BY i, r
+      UNION ALL SELECT i, r, 4, 'delivered', MIN(bcr_run_date) FROM p JOIN delivery_ledger ON bcr_i_id = i AND bcr_file_ref = r GROUP BY i, r)
+SELECT a.i AS i_id, a.r AS file_ref, a.step AS first_step, b.step AS second_step, a.at AS first_time, b.at AS second_time
+FROM s a JOIN s b ON a.i = b.i AND a.r = b.r AND a.n < b.n AND a.at > b.at
+"""

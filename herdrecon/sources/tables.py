@@ -63,6 +63,17 @@ SCHEMAS: dict[str, T.StructType] = {
         ("bcrd_id", L), ("created_date", TS), ("created_by", S), ("bcrd_file_type", S),
         ("bcrd_file_ref", S), ("bcrd_file_name", S),
     ),
+    "inspection_events": _schema(
+        ("inse_id", L), ("inse_parent_id", L), ("inse_kind", S), ("inse_code", I), ("inse_text", S),
+        ("inse_date", TS), ("inse_end_date", TS), ("created_by", S),
+    ),
+    "error_log": _schema(("sel_err_id", L), ("created_date", TS), ("sel_err_step_no", I), ("sel_err_msg", S)),
+    "cattle_register": _schema(
+        ("reg_id", L), ("reg_eartag_no", S), ("reg_dam_ear_tag", S), ("reg_dob", TS), ("reg_sex", S), ("reg_breed", S),
+    ),
+    "movements": _schema(
+        ("mov_id", L), ("mov_eartag_no", S), ("mov_location_code", S), ("mov_on_date", TS), ("mov_off_date", TS),
+    ),
 }
 
 # Raw inputs, as opposed to the run state (queue, ledger, manifest).

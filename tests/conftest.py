@@ -15,7 +15,7 @@ from herdrecon.session import build_session
 
 TABLES = (
     "inspections", "packs", "attendees", "locations", "contacts", "animals", "findings", "remarks", "answers",
-    "inspection_queue", "delivery_ledger", "batch_manifest",
+    "inspection_queue", "delivery_ledger", "batch_manifest", "inspection_events", "error_log", "cattle_register", "movements",
 )
 
 

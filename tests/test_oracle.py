@@ -11,9 +11,12 @@ from herdrecon.operators import checks as ck
 from herdrecon.operators import findings as fd
 from herdrecon.operators import holdings as ho
 from herdrecon.operators import inspections as ins
+from herdrecon.operators import movements as mo
+from herdrecon.operators import observations as ob
 from herdrecon.operators import queue as qo
 from herdrecon.plans import pipeline as pl
 from herdrecon.plans import reports as rp
+from herdrecon.plans import tracing, upkeep
 from herdrecon.sources import raw
 from herdrecon.streaming import incremental as inc
 
@@ -79,6 +82,13 @@ CASES = {
     "incremental_returns_stream": (jobs.incremental_returns_stream, inc.INCREMENTAL_RETURNS_SQL),
     "documents_retained": (jobs.documents_retained, rp.documents_retained_sql()),
     "delimited_extract_lines": (jobs.delimited_extract_lines, rp.DELIMITED_INSPECTION_LINES_SQL),
+    "overlapping_stays": (jobs.overlapping_stays, mo.OVERLAPPING_STAYS_SQL),
+    "registered_as_of": (jobs.registered_as_of, mo.REGISTERED_AS_OF_SQL),
+    "near_ear_tags": (jobs.near_ear_tags, ob.NEAR_EAR_TAGS_SQL),
+    "observation_sessions": (jobs.observation_sessions, ob.OBSERVATION_SESSIONS_SQL),
+    "dam_lineage": (jobs.dam_lineage, tracing.DAM_LINEAGE_SQL),
+    "update_register": (jobs.update_register, upkeep.UPDATED_REGISTER_SQL),
+    "delivery_sequence_faults": (jobs.delivery_sequence_faults, ck.DELIVERY_SEQUENCE_FAULTS_SQL),
     "load_raw_inputs": (jobs.load_raw_inputs, raw.load_raw_inputs_sql()),
 }
 
