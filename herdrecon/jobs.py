@@ -310,9 +310,9 @@ def rollback_batch(spark: SparkSession, base: str, file_ref: str) -> DataFrame:
 
 def acknowledge_delivery(spark: SparkSession, base: str, file_ref: str | None = None,
                          run_ts: _dt.datetime = DEFAULT_CONTEXT.run_ts) -> DataFrame:
-    """Acknowledge the open batch (by default the latest claimed reference)."""
+    """Acknowledge a batch (by default the latest one whose files were written)."""
     t = _t(spark, base)
-    file_ref = file_ref or qo.latest_claimed_ref(t["inspection_queue"])
+    file_ref = file_ref or qo.latest_written_ref(t["batch_manifest"])
     if file_ref is None:
         return spark.createDataFrame([], t["delivery_ledger"].schema)
     return pl.acknowledge_delivery(t, file_ref, run_ts).new_ledger_rows
@@ -347,8 +347,8 @@ def inspection_report(spark: SparkSession, base: str, ctx: RunContext | None = N
     """The report's rows; its lines are written to the work folder."""
     t = _t(spark, base)
     ctx = _context(t, ctx)
-    report = persist_table(rp.inspection_report(t, rp.stage_batch(t), ctx), "inspection-report")
-    write_extract(_inspection_lines(report, ctx), fresh_path(spark, "inspection-lines"))
+    report = rp.inspection_report(t, rp.stage_batch(t), ctx)
+    write_extract(_inspection_lines(report, ctx), fresh_path(spark, "inspection-lines"), in_line_order=True)
     return report
 
 
@@ -359,8 +359,8 @@ def _inspection_lines(report: DataFrame, ctx: RunContext) -> DataFrame:
 def delimited_extract_lines(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
     t = _t(spark, base)
     ctx = _context(t, ctx)
-    lines = persist_table(_inspection_lines(rp.inspection_report(t, rp.stage_batch(t), ctx), ctx), "lines")
-    write_extract(lines, fresh_path(spark, "inspection-lines"))
+    lines = _inspection_lines(rp.inspection_report(t, rp.stage_batch(t), ctx), ctx)
+    write_extract(lines, fresh_path(spark, "inspection-lines"), in_line_order=True)
     return lines
 
 
@@ -383,9 +383,7 @@ def documents_retained(spark: SparkSession, base: str, ctx: RunContext | None =
 
 def animal_report(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
     t = _t(spark, base)
-    ctx = _context(t, ctx)
-    report = rp.animal_report(t, _staged(t), ctx)
-    return delimited_lines(rp.animal_field_frame(report), rp.ANIMAL_FIELDS, "A", date_pattern=ctx.date_format)
+    return rp.animal_lines(t, _staged(t), _context(t, ctx))
 
 
 def returns_extract_run(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
@@ -402,15 +400,8 @@ def load_raw_inputs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recent_errors(spark: SparkSession, base: str, now: _dt.datetime = DEFAULT_CONTEXT.run_ts) -> DataFrame:
-    """Errors logged within the minute before ``now``, newest first.
-
-    The log is what a load of the raw inputs and an extract run over
-    ``base`` at ``now`` wrote: quarantined rows, and the run's data errors.
-    """
-    load_log = _load_raw_inputs(spark, base, logged_at=now).run_log
-    run = pl.returns_extract_run(_t(spark, base), DEFAULT_CONTEXT.with_run_ts(now))
-    log = load_log if run.errors is None else load_log.unionByName(run.errors)
-    return au.recent_errors(log, now)
+    """Errors that earlier runs logged within the minute before ``now``, newest first."""
+    return au.recent_errors(_t(spark, base)["error_log"], now)
 
 
 def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
@@ -419,7 +410,19 @@ def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return au.pack_documents(t["inspections"], t["packs"], t["remarks"])
+    return au.pack_documents(t["inspections"], t["packs"], t["inspection_events"])
+
+
+def step_history(spark: SparkSession, base: str) -> DataFrame:
+    return au.step_history(_t(spark, base)["inspection_events"])
+
+
+def latest_step(spark: SparkSession, base: str) -> DataFrame:
+    return au.latest_step(_t(spark, base)["inspection_events"])
+
+
+def letter_after_lock(spark: SparkSession, base: str, now: _dt.datetime = DEFAULT_CONTEXT.run_ts) -> DataFrame:
+    return au.letter_after_lock(_t(spark, base)["inspection_events"], now)
 
 
 def incremental_returns_stream(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:

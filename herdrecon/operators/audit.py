@@ -66,55 +66,57 @@ def recent_errors(run_log: DataFrame, now: _dt.datetime, span_seconds: int = 60)
             .orderBy(ts.desc(), F.col("sel_err_id").desc()))
 
 
-def pack_documents(inspections: DataFrame, packs: DataFrame, remarks: DataFrame) -> DataFrame:
-    """The documents (inspector and producer remarks) of each inspection that has a pack.
+def _events(events: DataFrame, kind: str) -> DataFrame:
+    """Events of one kind, keyed by the inspection they belong to."""
+    return events.filter(F.col("inse_kind") == F.lit(kind)).withColumnRenamed("inse_parent_id", "i_id")
 
-    One row per pack and document, ordered by inspection, pack and document.
+
+def pack_documents(inspections: DataFrame, packs: DataFrame, events: DataFrame) -> DataFrame:
+    """The documents added to inspections that have a pack, by inspection type and newest inspection first."""
+    documents = _events(events, "DOCUMENT").select(
+        "i_id", F.col("inse_id").alias("doc_id"), F.col("inse_text").alias("doc_name"), F.col("inse_date").alias("added"))
+    with_pack = packs.select(F.col("ipbd_i_id").alias("i_id"))
+    return (inspections.select("i_id", "i_type").join(with_pack, "i_id", "left_semi").join(documents, "i_id")
+            .orderBy(F.col("i_type").asc_nulls_last(), F.col("i_id").desc(), "doc_id"))
+
+
+def step_history(events: DataFrame) -> DataFrame:
+    """Workflow steps of each inspection with their descriptions, last entered first.
+
+    Steps can be dated back, so the order is that of their entry. Steps removed since have no code and are left out.
     """
-    docs = (inspections.select("i_id", F.col("i_insp_comm").alias("doc_id"), F.lit("inspector").alias("doc_kind"))
-            .union(inspections.select("i_id", F.col("i_producers_comm").alias("doc_id"),
-                                      F.lit("producer").alias("doc_kind")))
-            .filter(F.col("doc_id").isNotNull()))
-    texts = remarks.select(F.col("coma_id").alias("_d"), F.length("coma_text").alias("doc_chars"))
-    p = packs.select(F.col("ipbd_i_id").alias("_p_i"), "ipbd_id")
-    return (docs.join(p, docs["i_id"] == p["_p_i"])
-            .join(texts, F.col("doc_id") == texts["_d"])
-            .select("i_id", "ipbd_id", "doc_id", "doc_kind", "doc_chars")
-            .orderBy("i_id", "ipbd_id", "doc_id", "doc_kind"))
-
-
-def step_history(event_steps: DataFrame, steps: DataFrame, events: DataFrame) -> DataFrame:
-    """Workflow steps of each inspection with their descriptions, newest first."""
-    e = events.select(F.col("inse_id").alias("_e"), F.col("inse_parent_id").alias("i_id"))
-    s = steps.select(F.col("s_id").alias("_s"), "s_description")
-    return (event_steps.join(e, event_steps["bes_inse_id"] == e["_e"])
-            .join(s, F.col("bes_ps_s_id") == s["_s"])
-            .select("i_id", "bes_id", F.col("bes_ps_s_id").alias("step_id"), "s_description", "bes_start_date")
-            .orderBy(F.col("i_id"), F.col("bes_start_date").desc(), F.col("bes_id").desc()))
-
-
-def latest_step(event_steps: DataFrame, events: DataFrame, step_ids: Sequence[int] = (6000, 6001, 6002, 6003)
-                ) -> DataFrame:
-    """Per inspection, the latest step among ``step_ids`` (ties by the larger step row id)."""
-    e = events.select(F.col("inse_id").alias("_e"), F.col("inse_parent_id").alias("i_id"))
-    rows = (event_steps.filter(F.col("bes_ps_s_id").isin(*step_ids))
-            .join(e, F.col("bes_inse_id") == e["_e"]))
-    best = F.max_by(F.struct("bes_ps_s_id", "bes_start_date", "bes_id"), F.struct("bes_start_date", "bes_id"))
-    return (rows.groupBy("i_id").agg(best.alias("b"))
-            .select("i_id", F.col("b.bes_ps_s_id").alias("step_id"), F.col("b.bes_start_date").alias("started"),
-                    F.col("b.bes_id").alias("bes_id")))
-
-
-def letter_after_lock(letters: DataFrame, locks: DataFrame, now: _dt.datetime,
-                      letter_type: str = "RESULT") -> DataFrame:
+    return (_events(events, "STEP").filter(F.col("inse_code").isNotNull())
+            .select("i_id", F.col("inse_id").alias("event_id"), F.col("inse_code").alias("step_id"),
+                    F.col("inse_text").alias("description"), F.col("inse_date").alias("started"), F.col("inse_end_date").alias("ended"))
+            .orderBy("i_id", F.col("event_id").desc()))
+
+
+def latest_step(events: DataFrame, step_ids: Sequence[int] = (6000, 6001, 6002, 6003)) -> DataFrame:
+    """Per inspection, the step entered last among ``step_ids``."""
+    step = F.struct("inse_id", "inse_code", "inse_date")
+    return (_events(events, "STEP").filter(F.col("inse_code").isin(*step_ids))
+            .groupBy("i_id").agg(F.max(step).alias("s"))
+            .select("i_id", F.col("s.inse_code").alias("step_id"), F.col("s.inse_date").alias("started"), F.col("s.inse_id").alias("event_id")))
+
+
+def _letters_and_locks(events: DataFrame, now: _dt.datetime, letter_type: str) -> DataFrame:
+    """Per inspection, its latest past ``letter_type`` letter and its latest lock."""
+    letter = (F.col("inse_kind") == F.lit("LETTER")) & (F.col("inse_text") == F.lit(letter_type)) & (F.col("inse_date") < wall_clock(now))
+    return (events.groupBy(F.col("inse_parent_id").alias("i_id"))
+            .agg(F.max(F.when(letter, F.col("inse_date"))).alias("letter_date"),
+                 F.max(F.when(F.col("inse_kind") == F.lit("LOCK"), F.col("inse_date"))).alias("lock_date"))
+            .filter("letter_date IS NOT NULL AND lock_date IS NOT NULL"))
+
+
+def letter_after_lock(events: DataFrame, now: _dt.datetime, letter_type: str = "RESULT") -> DataFrame:
     """Inspections whose latest past ``letter_type`` letter is newer than their latest lock."""
-    past = F.col("created_date") <= wall_clock(now)
-    latest_letter = (letters.filter((F.col("ild_type") == F.lit(letter_type)) & past)
-                     .groupBy(F.col("ild_i_id").alias("i_id")).agg(F.max("created_date").alias("letter_date")))
-    latest_lock = (locks.groupBy(F.col("il_i_id").alias("_k_i")).agg(F.max("created_date").alias("lock_date")))
-    return (latest_letter.join(latest_lock, F.col("i_id") == F.col("_k_i"))
-            .filter(F.col("letter_date") > F.col("lock_date"))
-            .select("i_id", "letter_date", "lock_date"))
+    return _letters_and_locks(events, now, letter_type).filter("letter_date > lock_date")
+
+
+def last_letter_after_last_lock(events: DataFrame, now: _dt.datetime, letter_type: str = "RESULT") -> DataFrame:
+    """The same over all inspections that have both: their greatest id if the last letter is newer than the last lock, else no row."""
+    return (_letters_and_locks(events, now, letter_type)
+            .agg(*[F.max(c).alias(c) for c in ("i_id", "letter_date", "lock_date")]).filter("letter_date > lock_date"))
 
 
 # Reference queries over the raw tables (DuckDB).
@@ -137,9 +139,30 @@ CONSTRAINT_VIOLATIONS_SQL = _contact_violations_sql()
 
 
 PACK_DOCUMENTS_SQL = """
-WITH d AS (SELECT i_id, i_insp_comm AS doc_id, 'inspector' AS doc_kind FROM inspections
-           UNION ALL SELECT i_id, i_producers_comm, 'producer' FROM inspections)
-SELECT d.i_id, p.ipbd_id, d.doc_id, d.doc_kind, length(NULLIF(r.coma_text, '')) AS doc_chars
-FROM d JOIN packs p ON p.ipbd_i_id = d.i_id JOIN remarks r ON r.coma_id = d.doc_id
-WHERE d.doc_id IS NOT NULL
+SELECT i_id, NULLIF(i_type, '') AS i_type, inse_id AS doc_id, NULLIF(inse_text, '') AS doc_name, inse_date AS added
+FROM inspections JOIN inspection_events ON inse_parent_id = i_id
+WHERE inse_kind = 'DOCUMENT' AND i_id IN (SELECT ipbd_i_id FROM packs)
+"""
+
+STEP_HISTORY_SQL = """
+SELECT inse_parent_id AS i_id, inse_id AS event_id, inse_code AS step_id, NULLIF(inse_text, '') AS description,
+       inse_date AS started, inse_end_date AS ended
+FROM inspection_events WHERE inse_kind = 'STEP' AND inse_code IS NOT NULL
+"""
+
+LATEST_STEP_SQL = """
+SELECT inse_parent_id AS i_id, arg_max(inse_code, inse_id) AS step_id, arg_max(inse_date, inse_id) AS started, MAX(inse_id) AS event_id
+FROM inspection_events WHERE inse_kind = 'STEP' AND inse_code IN (6000, 6001, 6002, 6003) GROUP BY 1
+"""
+
+LETTER_AFTER_LOCK_SQL = """
+WITH l AS (SELECT inse_parent_id AS i_id, MAX(inse_date) AS letter_date FROM inspection_events
+           WHERE inse_kind = 'LETTER' AND inse_text = 'RESULT' AND inse_date < TIMESTAMP '2019-03-20 07:00:00' GROUP BY 1),
+     k AS (SELECT inse_parent_id AS i_id, MAX(inse_date) AS lock_date FROM inspection_events WHERE inse_kind = 'LOCK' GROUP BY 1)
+SELECT i_id, letter_date, lock_date FROM l JOIN k USING (i_id) WHERE letter_date > lock_date
+"""
+
+RECENT_ERRORS_SQL = """
+SELECT sel_err_id, created_date, sel_err_step_no, NULLIF(sel_err_msg, '') AS sel_err_msg FROM error_log
+WHERE created_date > TIMESTAMP '2019-03-20 06:59:00' AND created_date <= TIMESTAMP '2019-03-20 07:00:00'
 """

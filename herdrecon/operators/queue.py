@@ -230,6 +230,11 @@ def latest_claimed_ref(queue: DataFrame) -> str | None:
     return row[0][0] if row else None
 
 
+def latest_written_ref(manifest: DataFrame) -> str | None:
+    """The greatest (numeric) reference in the file manifest, or None (a scalar)."""
+    return manifest.agg(F.max_by("bcrd_file_ref", ref_number(F.col("bcrd_file_ref")))).first()[0]
+
+
 @dataclass(frozen=True)
 class Acknowledgement:
     new_ledger_rows: DataFrame
@@ -317,6 +322,12 @@ def batches_for(ledger: DataFrame, ids: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("deliveries")))
 
 
+def inspections_in(ledger: DataFrame, file_refs: DataFrame) -> DataFrame:
+    """The inspections that the given batches carried, with the file types sent in each."""
+    keys = file_refs.select(F.col(file_refs.columns[0]).alias("_ref")).distinct()
+    return batches_for(ledger.join(keys, ledger["bcr_file_ref"] == keys["_ref"], "left_semi"), ledger.select("bcr_i_id"))
+
+
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Distinct rows only in ``old`` and only in ``new`` (set difference both ways)."""
     return (old.subtract(new).withColumn("side", F.lit("old_only"))
@@ -417,8 +428,7 @@ FROM c
 
 # Acknowledges the greatest claimed reference at the default run time.
 ACKNOWLEDGE_DELIVERY_SQL = """
-WITH ref AS (SELECT arg_max(bciq_file_ref, TRY_CAST(bciq_file_ref AS DECIMAL(38, 0))) AS r FROM inspection_queue
-             WHERE bciq_status = 'P' AND NULLIF(bciq_file_ref, '') IS NOT NULL),
+WITH ref AS (SELECT arg_max(bcrd_file_ref, TRY_CAST(bcrd_file_ref AS DECIMAL(38, 0))) AS r FROM batch_manifest),
 ids AS (SELECT DISTINCT bciq_i_id AS i_id FROM inspection_queue WHERE bciq_status = 'P'),
 e AS (SELECT i_id, 'I' AS t FROM ids UNION ALL SELECT i_id, 'H' FROM ids
       UNION ALL SELECT i_id, 'A' FROM ids WHERE i_id IN (SELECT iad_i_id FROM animals))

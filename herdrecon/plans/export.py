@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from herdrecon.functions.text import format_date, one_line
+from herdrecon.operators.numbering import number_lines
 
 FILE_KINDS = {"I": "ins", "H": "hol", "A": "ani"}
 LINE_END = "\r\n"
@@ -54,6 +55,21 @@ def delimited_lines(df: DataFrame, fields: Sequence[str], file_type: str, line_c
                      F.array_join(F.array(*parts), "|", "").alias("line"))
 
 
+def numbered_lines(rows: DataFrame, order: Sequence[str], fields: Sequence[str], file_type: str,
+                   date_pattern: str = "dd-MMM-yyyy") -> DataFrame:
+    """Number ``rows`` in ``order`` and join their fields with ``|``, as ``delimited_lines`` does after numbering.
+
+    The texts before and after the field ``line_no`` are joined first, so the global sort moves one text and
+    the order columns instead of every column of the rows.
+    """
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    at = list(fields).index("line_no")
+    before, after = (F.array_join(F.array(*[field_text(F.col(c), types[c], date_pattern) for c in part]), "|", "")
+                     for part in (fields[:at], fields[at + 1:]))
+    numbered = number_lines(rows.select(*order, before.alias("_before"), after.alias("_after")), order)
+    return numbered.select(F.lit(file_type).alias("file_type"), "line_no", F.concat_ws("|", "_before", "line_no", "_after").alias("line"))
+
+
 @dataclass(frozen=True)
 class WrittenExtract:
     """Where an extract was written, with its line count and length in characters (CRLF included)."""

@@ -121,14 +121,11 @@ def line_builders(tables: Tables, batch: rp.Batch, ctx: RunContext,
     Building numbers the lines, which runs the report, so each builder is
     called only when its file is produced.
     """
-    fmt = ctx.date_format
     return {
         "I": lambda: delimited_lines(rp.inspection_field_frame(rp.inspection_report(tables, batch, ctx)),
-                                     rp.INSPECTION_FIELDS, "I", date_pattern=fmt),
-        "H": lambda: delimited_lines(rp.holding_field_frame(rp.holding_report(tables, batch, ctx, strict_answers)),
-                                     rp.HOLDING_FIELDS, "H", date_pattern=fmt),
-        "A": lambda: delimited_lines(rp.animal_field_frame(rp.animal_report(tables, batch, ctx)),
-                                     rp.ANIMAL_FIELDS, "A", date_pattern=fmt),
+                                     rp.INSPECTION_FIELDS, "I", date_pattern=ctx.date_format),
+        "H": lambda: rp.holding_lines(tables, batch, ctx, strict_answers),
+        "A": lambda: rp.animal_lines(tables, batch, ctx),
     }
 
 

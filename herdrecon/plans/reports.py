@@ -29,7 +29,7 @@ from herdrecon.operators.inspections import (
     not_yet_sent, seen_tag_counts, tag_security_answers,
 )
 from herdrecon.operators.numbering import number_lines
-from herdrecon.plans.export import file_stem
+from herdrecon.plans.export import file_stem, numbered_lines
 from herdrecon.sources.tables import Tables
 
 
@@ -67,13 +67,14 @@ def stage_batch(tables: Tables, persist: Callable[[DataFrame, str], DataFrame] |
     returning the written table), the batch ids and then the staged rows
     are written once, so the three reports of a run read the small staged
     tables instead of cutting down the full ones again, and a lost executor
-    recomputes from those files.
+    recomputes from those files. Tables with copies by inspection are read
+    only where the batch's inspections are stored.
     """
     ids = batch_ids(tables["inspection_queue"])
     if persist is not None:
         ids = persist(ids, "batch_ids")
-    animals = in_batch(tables["animals"], "iad_i_id", ids)
-    findings = in_batch(tables["findings"], "cir_i_id", ids)
+    animals = tables.of_inspections("animals", "iad_i_id", ids)
+    findings = tables.of_inspections("findings", "cir_i_id", ids)
     if persist is not None:
         animals, findings = persist(animals, "staged_animals"), persist(findings, "staged_findings")
     return Batch(ids, animals, findings, persist)
@@ -114,14 +115,12 @@ INSPECTION_FIELDS = HEADER_FIELDS + ["_cii", "inspected_date", "completed_date",
 
 
 def inspection_rows(tables: Tables, batch: Batch, ctx: RunContext) -> DataFrame:
-    """One row per claimed queue row x inspection x pack, before numbering."""
-    q = claimed(tables["inspection_queue"]).select(F.col("bciq_i_id").alias("i_id"))
+    """One row per claimed inspection and pack, however often it is queued, before numbering."""
     insp = in_batch(tables["inspections"], "i_id", batch.ids)
     packs = tables["packs"].select(F.col("ipbd_i_id").alias("_p_i"), "ipbd_id", "ipbd_area_office")
     hours = seen_tag_counts(batch.animals).select(F.col("iad_i_id").alias("_h_i"), "seen_tags")
     leads = lead_inspector(insp, in_batch(tables["attendees"], "pai_i_id", batch.ids)).withColumnRenamed("i_id", "_l_i")
-    j = (q.join(insp, "i_id")
-         .join(packs, F.col("i_id") == packs["_p_i"])
+    j = (insp.join(packs, F.col("i_id") == packs["_p_i"])
          .join(hours, F.col("i_id") == hours["_h_i"], "left")
          .join(leads, F.col("i_id") == leads["_l_i"], "left"))
     return j.select(
@@ -152,7 +151,10 @@ HOLDING_FIELDS = HEADER_FIELDS + [
 
 
 def holding_rows(tables: Tables, batch: Batch, ctx: RunContext, strict_answers: bool = False) -> DataFrame:
-    """One row per claimed queue row x inspection x pack x requested location, before numbering.
+    """One row per claimed inspection, pack and requested location, before numbering.
+
+    Repeated queue or location rows don't repeat it. A location requested as two types has a row for each, and
+    so has one with two different contacts.
 
     The insecure-tags flag is ``Yes`` when the inspection's tag-security
     answers are all exactly ``No``. An inspection that answered more than
@@ -160,12 +162,13 @@ def holding_rows(tables: Tables, batch: Batch, ctx: RunContext, strict_answers:
     ``strict_answers`` any repeated answer stops the report instead.
     """
     insp = in_batch(tables["inspections"], "i_id", batch.ids)
-    spine = batch_spine(tables["inspection_queue"], insp, in_batch(tables["packs"], "ipbd_i_id", batch.ids),
-                        in_batch(tables["locations"], "rl_i_id", batch.ids))
+    queued = batch.ids.select(F.col("i_id").alias("bciq_i_id"), F.lit("P").alias("bciq_status"), F.lit(None).alias("bciq_file_ref"))
+    spine = batch_spine(queued, insp, in_batch(tables["packs"], "ipbd_i_id", batch.ids),
+                        in_batch(tables["locations"], "rl_i_id", batch.ids).distinct())
     ledger = in_batch(tables["delivery_ledger"], "bcr_i_id", batch.ids)
     counts = holding_counts(insp, batch.animals, batch.findings, ledger)
     rated = compliance_rates(spine, counts)
-    contacts = contact_details(in_batch(tables["contacts"], "rcr_i_id", batch.ids))
+    contacts = contact_details(in_batch(tables["contacts"], "rcr_i_id", batch.ids)).distinct()
     rated = rated.join(contacts, (F.col("i_id") == contacts["_c_i_id"])
                        & (F.col("location_code") == contacts["_c_loc"]), "left")
     # The inspection's remark is shown only while its holdings still count.
@@ -198,6 +201,11 @@ def holding_report(tables: Tables, batch: Batch, ctx: RunContext, strict_answers
     return number_lines(rows, [F.col(c).asc_nulls_first() for c in HOLDING_ORDER])
 
 
+def holding_lines(tables: Tables, batch: Batch, ctx: RunContext, strict_answers: bool = False) -> DataFrame:
+    rows = holding_field_frame(holding_rows(tables, batch, ctx, strict_answers))
+    return numbered_lines(rows, HOLDING_ORDER, HOLDING_FIELDS, "H", ctx.date_format)
+
+
 def holding_field_frame(report: DataFrame) -> DataFrame:
     return _header_literals(report).withColumns({"_null": F.lit(None).cast("string"), "_yes": F.lit("Yes")})
 
@@ -340,14 +348,13 @@ def animal_rows(tables: Tables, batch: Batch, ctx: RunContext) -> DataFrame:
     )
 
 
-def animal_order() -> list[Column]:
-    """Line order: inspection, branch, observed row, registered row, effective code, location."""
-    return [F.col("i_id"), F.col("branch_order"), F.col("f_iad_id"), F.col("t_iad_id").asc_nulls_first(),
-            F.col("effective_code").asc_nulls_first(), F.col("location").asc_nulls_first()]
+#: Line order; missing values come first.
+ANIMAL_ORDER = ["i_id", "branch_order", "f_iad_id", "t_iad_id", "effective_code", "location"]
 
 
-def animal_report(tables: Tables, batch: Batch, ctx: RunContext) -> DataFrame:
-    return number_lines(animal_rows(tables, batch, ctx), animal_order())
+def animal_lines(tables: Tables, batch: Batch, ctx: RunContext) -> DataFrame:
+    """The numbered lines of the animal extract."""
+    return numbered_lines(animal_field_frame(animal_rows(tables, batch, ctx)), ANIMAL_ORDER, ANIMAL_FIELDS, "A", ctx.date_format)
 
 
 def animal_field_frame(report: DataFrame) -> DataFrame:
@@ -372,9 +379,9 @@ rows AS (
   SELECT i.i_id, p.ipbd_id, i.i_inspected_date AS inspected_date, i.i_insp_completed_date AS completed_date,
          COALESCE(NULLIF(i.i_type_x, ''), NULLIF(i.i_type_m, '')) AS kind, o.office, h.hours, l.lead,
          NULLIF(i.i_c_notice, '') AS c_notice
-  FROM inspection_queue q JOIN inspections i ON i.i_id = q.bciq_i_id JOIN packs p ON p.ipbd_i_id = i.i_id
+  FROM inspections i JOIN packs p ON p.ipbd_i_id = i.i_id
   JOIN office o ON o.ipbd_id = p.ipbd_id LEFT JOIN hours h ON h.i_id = i.i_id LEFT JOIN lead l ON l.i_id = i.i_id
-  WHERE q.bciq_status = 'P')
+  WHERE i.i_id IN (SELECT bciq_i_id FROM inspection_queue WHERE bciq_status = 'P'))
 SELECT row_number() OVER (ORDER BY i_id, ipbd_id) AS line_no, 'SIACS2019079S' || ref.r || 'ins' AS file_stem,
        i_id, ipbd_id, 2018 AS scheme_year, inspected_date, completed_date, kind, office, hours, lead, c_notice
 FROM rows, ref
@@ -411,14 +418,15 @@ def holding_report_sql() -> str:
     return f"""
 WITH ref AS (SELECT CAST(COALESCE(MAX(TRY_CAST(bcr_file_ref AS DECIMAL(38, 0))), 0) + 1 AS VARCHAR) AS r
              FROM delivery_ledger),
-s AS (SELECT q.bciq_i_id AS i_id, p.ipbd_id, l.rl_location_code AS location_code,
+s AS (SELECT i.i_id, p.ipbd_id, l.rl_location_code AS location_code,
              NULLIF(l.rl_location_type, '') AS location_type,
              CASE WHEN l.rl_location_type IN ('Main Location Code', 'Main Farm Code') THEN 'Y' END AS main,
              NULLIF(i.i_10pc_double_tag_check, '') AS i_10pc_double_tag_check
-      FROM inspection_queue q JOIN inspections i ON i.i_id = q.bciq_i_id
-      JOIN packs p ON p.ipbd_i_id = q.bciq_i_id JOIN locations l ON l.rl_i_id = q.bciq_i_id
-      WHERE q.bciq_status = 'P'),
-c AS (SELECT rcr_i_id, NULLIF(replace(substr(rcr_c_loccode, 4), '/', ''), '') AS loc,
+      FROM inspections i JOIN packs p ON p.ipbd_i_id = i.i_id
+      JOIN (SELECT DISTINCT rl_i_id, rl_location_code, NULLIF(rl_location_type, '') AS rl_location_type FROM locations) l
+        ON l.rl_i_id = i.i_id
+      WHERE i.i_id IN (SELECT bciq_i_id FROM inspection_queue WHERE bciq_status = 'P')),
+c AS (SELECT DISTINCT rcr_i_id, NULLIF(replace(substr(rcr_c_loccode, 4), '/', ''), '') AS loc,
              NULLIF(rcr_c_contact, '') AS contact, NULLIF(rcr_c_addr1, '') AS addr1,
              NULLIF(rcr_c_addr2, '') AS addr2, NULLIF(rcr_c_addr3, '') AS addr3, NULLIF(rcr_c_addr4, '') AS addr4,
              NULLIF(rcr_c_pcode, '') AS pcode, NULLIF(rcr_c_tel, '') AS tel, NULLIF(rcr_c_mapref, '') AS mapref

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from herdrecon.sources.buckets import BucketedCopy, write_by_inspection
+
 L, S, I, TS = T.LongType(), T.StringType(), T.IntegerType(), T.TimestampNTZType()
 
 
@@ -131,10 +133,12 @@ class Tables:
     touching the folder, which is how one run's queue feeds the next.
     """
 
-    def __init__(self, spark: SparkSession, base: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, base: str, overrides: dict[str, DataFrame] | None = None,
+                 by_inspection: dict[str, BucketedCopy] | None = None):
         self.spark = spark
         self.base = base
         self._overrides = dict(overrides or {})
+        self._by_inspection = dict(by_inspection or {})
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -145,7 +149,20 @@ class Tables:
         return self._cache[name]
 
     def with_state(self, **tables: DataFrame) -> "Tables":
-        return Tables(self.spark, self.base, {**self._overrides, **tables})
+        return Tables(self.spark, self.base, {**self._overrides, **tables}, self._by_inspection)
+
+    def with_copies_by_inspection(self, buckets: int = 256) -> "Tables":
+        """Write animals and findings once by inspection, which pays off if several batches are read from them."""
+        keys = {"animals": "iad_i_id", "findings": "cir_i_id"}
+        copies = {name: write_by_inspection(self[name], key, f"{name}-by-inspection", buckets) for name, key in keys.items()}
+        return Tables(self.spark, self.base, self._overrides, copies)
+
+    def of_inspections(self, name: str, key: str, ids: DataFrame) -> DataFrame:
+        """The table's rows of the inspections in ``ids``, read from a copy by inspection if there is one."""
+        if name in self._by_inspection:
+            return self._by_inspection[name].rows_of(ids)
+        ids = ids.select(F.col(ids.columns[0]).alias("_id"))
+        return self[name].join(ids, F.col(key) == F.col("_id"), "left_semi")
 
 
 def load_tables(spark: SparkSession, base: str) -> Tables:

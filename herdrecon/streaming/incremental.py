@@ -298,7 +298,8 @@ def incremental_returns(spark: SparkSession, base: str, ctx: RunContext | None =
     check_batch_size(ctx.batch_size)
     stream_root = stream_root or fresh_path(spark, "returns-stream")
     log = StateLog(spark, f"{stream_root}/state")
-    tables = load_tables(spark, base)
+    # Each batch reads its own inspections from the copies instead of scanning all animals and findings.
+    tables = load_tables(spark, base).with_copies_by_inspection()
 
     def on_batch(arrivals: DataFrame, batch_id: int) -> None:
         commit = log.latest()

@@ -8,31 +8,44 @@ from herdrecon.context import RunContext
 from herdrecon.operators import audit as au
 from herdrecon.plans import pipeline as pl
 
-from .helpers import T0, claimed_inspection, make_tables
+from .helpers import T0, claimed_inspection, make_tables, table
 
 HOUR = _dt.timedelta(hours=1)
 
 
+def event(event_id, i_id, kind, at, code=None, text=None):
+    return {"inse_id": event_id, "inse_parent_id": i_id, "inse_kind": kind, "inse_date": at, "inse_code": code, "inse_text": text}
+
+
 def workflow(spark):
-    """Inspection 1 has four steps, two at the same time; inspection 2 has one; event 30 has none."""
-    steps = [(6000, "created"), (6001, "checked"), (6002, "sent"), (7000, "archived")]
-    event_steps = [(1, 10, 6000, T0), (2, 10, 6001, T0 + HOUR), (3, 11, 6002, T0 + HOUR), (4, 10, 7000, T0 + 2 * HOUR),
-                   (5, 20, 6000, T0), (6, 99, 6000, T0)]
-    return (spark.createDataFrame(event_steps, "bes_id long, bes_inse_id long, bes_ps_s_id long, bes_start_date timestamp_ntz"),
-            spark.createDataFrame(steps, "s_id long, s_description string"),
-            spark.createDataFrame([(10, 1), (11, 1), (20, 2), (30, 3)], "inse_id long, inse_parent_id long"))
+    """Inspection 1 has four steps, the last one dated back, and a removed one; inspection 2 has one."""
+    return table(spark, "inspection_events", [
+        event(1, 1, "STEP", T0, 6000, "created"), event(2, 1, "STEP", T0 + HOUR, 6001, "checked"), event(5, 1, "STEP", T0 + 5 * HOUR),
+        event(4, 1, "STEP", T0 + 2 * HOUR, 6030, "archived"), event(3, 1, "STEP", T0 - HOUR, 6002, "sent"), event(6, 2, "STEP", T0, 6000, "created"),
+        event(7, 1, "LOCK", T0)])
 
 
 def test_step_history_lists_all_steps_newest_first(spark):
-    got = [(r.i_id, r.bes_id, r.s_description) for r in au.step_history(*workflow(spark)).collect()]
-    assert got == [(1, 4, "archived"), (1, 3, "sent"), (1, 2, "checked"), (1, 1, "created"), (2, 5, "created")]
+    got = [(r.i_id, r.event_id, r.description) for r in au.step_history(workflow(spark)).collect()]
+    assert got == [(1, 4, "archived"), (1, 3, "sent"), (1, 2, "checked"), (1, 1, "created"), (2, 6, "created")]
 
 
 def test_latest_step_looks_at_the_given_steps_only(spark):
-    event_steps, _, events = workflow(spark)
-    got = {r.i_id: (r.step_id, r.bes_id) for r in au.latest_step(event_steps, events).collect()}
-    assert got == {1: (6002, 3), 2: (6000, 5)}
-    assert {r.i_id: r.step_id for r in au.latest_step(event_steps, events, [7000]).collect()} == {1: 7000}
+    got = {r.i_id: (r.step_id, r.event_id) for r in au.latest_step(workflow(spark)).collect()}
+    assert got == {1: (6002, 3), 2: (6000, 6)}
+    assert {r.i_id: r.step_id for r in au.latest_step(workflow(spark), [6030]).collect()} == {1: 6030}
+
+
+def test_letters_after_locks(spark):
+    """Future letters and other types don't count, equal times are not after, and both are needed."""
+    letter = lambda n, i, at, text="RESULT": event(n, i, "LETTER", at, text=text)
+    rows = [letter(1, 1, T0 + HOUR), event(2, 1, "LOCK", T0), letter(3, 2, T0), event(4, 2, "LOCK", T0), letter(5, 3, T0 + 9 * HOUR),
+            event(6, 3, "LOCK", T0), letter(7, 4, T0 + HOUR, "result"), event(8, 4, "LOCK", T0), letter(9, 5, T0 + HOUR)]
+    now = T0 + 5 * HOUR
+    assert [r.i_id for r in au.letter_after_lock(table(spark, "inspection_events", rows), now).collect()] == [1]
+    overall = lambda more: [tuple(r) for r in au.last_letter_after_last_lock(table(spark, "inspection_events", rows + more), now).collect()]
+    assert overall([]) == [(2, T0 + HOUR, T0)]
+    assert overall([event(10, 2, "LOCK", T0 + 2 * HOUR)]) == []
 
 
 def test_recent_errors_leaves_out_old_and_future_ones(spark):

@@ -68,6 +68,10 @@ CASES = {
     "repeated_deliveries": (jobs.repeated_deliveries, qo.REPEATED_DELIVERIES_SQL),
     "delivered_not_queued": (jobs.delivered_not_queued, qo.DELIVERED_NOT_QUEUED_SQL),
     "constraint_violations": (jobs.constraint_violations, au.CONSTRAINT_VIOLATIONS_SQL),
+    "letter_after_lock": (jobs.letter_after_lock, au.LETTER_AFTER_LOCK_SQL),
+    "step_history": (jobs.step_history, au.STEP_HISTORY_SQL),
+    "latest_step": (jobs.latest_step, au.LATEST_STEP_SQL),
+    "recent_errors": (jobs.recent_errors, au.RECENT_ERRORS_SQL),
     "pack_documents": (jobs.pack_documents, au.PACK_DOCUMENTS_SQL),
     "claim_next_batch": (jobs.claim_next_batch, qo.CLAIM_NEXT_BATCH_SQL),
     "recover_unfinished_batch": (jobs.recover_unfinished_batch, qo.RECOVER_UNFINISHED_BATCH_SQL),
