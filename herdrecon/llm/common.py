@@ -44,17 +44,20 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
 def components(links: DataFrame) -> DataFrame:
     """Connected components of the links (``a``, ``b``): one row (``node``, ``root``) per linked node.
 
-    ``root`` is the least node of the component. Every round renames each node to its least neighbour
-    and drops the links that became loops, so the links shrink until none is left. Each round is
+    ``root`` is the least node of the component. Every round merges each node into the first of its neighbours,
+    in an order that a hash draws anew for the round, and drops the links that became loops. That leaves about
+    half of the nodes, also of a long chain, so the rounds grow with the logarithm of the links. Each round is
     written to the shared folder; a node with very many links only meets plain shuffles, which Spark
     splits. Links with a null end are ignored.
     """
     links = written(links.select("a", "b").where("a <> b").distinct(), "links")
-    named = None
+    named, turn = None, 0
     while not links.isEmpty():
+        turn += 1
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = written(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")).withColumnRenamed("a", "from"),
-                          "nearest")
+        drawn = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("dice"), F.col(c).alias("node"))
+        nearest = written(both.groupBy("a").agg(F.min(drawn("b")).alias("b"))
+                          .select(F.col("a").alias("from"), F.least(drawn("a"), "b")["node"].alias("to")), "nearest")
         if named is None:
             named = nearest.select(F.col("from").alias("node"), F.col("to").alias("root"))
         else:
@@ -67,4 +70,5 @@ def components(links: DataFrame) -> DataFrame:
             .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct(), "links")
     if named is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    return named
+    least = named.groupBy("root").agg(F.min("node").alias("least"))
+    return named.join(least, "root").select("node", F.col("least").alias("root"))

@@ -11,6 +11,7 @@ weight per n-gram and language. Any number of texts is then scored by a matrix p
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -71,12 +72,14 @@ class LanguageModel:
 def fit(grams: list[bytes], langs: list[str], landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
     """Fit the one-versus-rest regressions to texts given by their ``packed_grams``.
 
-    Landmarks are spread evenly over the given texts.
+    Landmarks are taken from all languages in turn, at least one of each.
     """
     languages = sorted(set(langs))
     if not languages:
         return LanguageModel([], np.zeros((GRAMS, 0), np.float32), np.zeros(0))
-    at = np.unique(np.linspace(0, len(grams) - 1, min(landmarks, len(grams))).astype(int))
+    seen: Counter[str] = Counter()
+    turns = [seen.update([lang]) or seen[lang] for lang in langs]
+    at = np.sort(np.argsort(turns, kind="stable")[:max(landmarks, len(languages))])
     marks = _unit(_unpacked([grams[i] for i in at]))
     kernel = np.concatenate([_unit(_unpacked(grams[i:i + _ROWS])) @ marks.T for i in range(0, len(grams), _ROWS)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
@@ -101,18 +104,18 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("draw"), batch.column("lang"), grams], names=["draw", "lang", "grams"])
 
 
-def train(docs: DataFrame, per_language: int = 400, most_languages: int = 200, most_documents: int = 20_000) -> LanguageModel:
+def train(docs: DataFrame, per_language: int = 400, most_documents: int = 20_000) -> LanguageModel:
     """Learn from labelled documents outside the held-out quarter.
 
-    About ``per_language`` documents of each of the ``most_languages`` most frequent languages are
-    taken, chosen by a hash of their ids; fewer of each if that makes more than ``most_documents``. Their
+    About ``per_language`` documents of each language are taken, chosen by a hash of their ids; fewer of each if
+    that makes more than ``most_documents``, but at least about ten, so that every language is learnt. Their
     texts stay in the tasks: what reaches the driver is one bit per n-gram, 8 KiB a document.
     """
     labelled = docs.where("lang is not null and text is not null").where(~held_out()).select("doc_id", "lang", "text")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return fit([], [])
-    wanted = min(per_language, most_documents // len(counts))
+    wanted = max(min(per_language, most_documents // len(counts)), 10)
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], wanted / r["count"])])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     rows = (labelled.where(draw < F.try_element_at(share, "lang")).select(F.xxhash64("doc_id").alias("draw"), "lang", "text")

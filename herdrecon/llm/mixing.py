@@ -1,16 +1,15 @@
 """Mix sources to target weights, dealt out over output shards.
 
 Every source gets a number of words to contribute: its weight's share of all words, but at most
-``most_repeats`` times what it has; the excess goes to the other sources by weight. A source's documents
-are put into a random order and read from the start, again and again if the target asks for more than
-one pass, until exactly its number of words is taken.
+``most_repeats`` times what it has; the excess goes to the other sources by weight.
 
-The words taken are cut into blocks, and the blocks are dealt to the shards by a splitting tree. Its root
-holds the exact number of blocks of each source and all shards; each node halves its shards and draws how
-many blocks of each source go left, as if they were drawn blindly from an urn (a multivariate
-hypergeometric draw). Each leaf, one shard, then gets that many blocks from the permuted blocks of each
-source, which no other shard gets. So every shard is an honest random sample of the mix, and the total is
-exact. Inside a shard, documents are shuffled locally.
+A source's documents fall into blocks at random. The blocks are permuted and taken until they come near the source's
+number of words; if that asks for more than all of them, they are gone through again.
+The exact numbers of blocks are dealt to the shards by a splitting tree. Its root holds the blocks of each source
+and all shards; each node halves its shards and draws how many blocks of each source go left, as if they were
+drawn blindly from an urn (a multivariate hypergeometric draw). Each leaf, one shard, then draws that many of the
+permuted blocks of each source, which no other shard gets. So every shard is an honest random sample of the mix.
+The documents of the blocks drawn make up the mix, always whole, and inside a shard they are shuffled.
 
 All random choices are hashes of ids and ``seed``: reruns agree.
 """
@@ -22,11 +21,16 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdrecon.llm.common import BLANKS, WORD, order_id, written
+from herdrecon.llm.common import WORD, order_id, written
 
 WEIGHTS = (5, 2, 1)
-BUCKET_ROWS = 5_000  # documents that are put in order together
 BLOCKS_PER_SHARD = 64
+#: A source has at least so many blocks, or one for each document, so that its target can be met closely.
+LEAST_BLOCKS = 64
+_FITTING_ROUNDS = 4
+#: Words of a shard, about 25 MB of text.
+SHARD_WORDS = 4_000_000
+LEAST_SHARDS = 16
 
 
 def _dice(*parts: Column) -> Column:
@@ -90,89 +94,94 @@ def shard_quotas(blocks: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         "shard", F.col("q.srcs").alias("src"), F.col("q.quotas").alias("quota"))
 
 
-def _dealt_blocks(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
-    """The shard of each block (``src``, ``block``, ``shard``)."""
-    upto = Window.partitionBy("src").orderBy("shard")
-    ranked = (shard_quotas(blocks, shards, seed).withColumn("before", F.sum("quota").over(upto) - F.col("quota"))
-              .where("quota > 0")
-              .select("src", "shard", F.explode(F.sequence(F.col("before"), F.col("before") + F.col("quota") - 1)).alias("rank")))
-    permuted = Window.partitionBy("src").orderBy(F.xxhash64(F.lit(seed), "src", "block"), "block")
-    return (blocks.where("blocks > 0").select("src", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"))
-            .withColumn("rank", (F.row_number().over(permuted) - 1).cast("long")).join(ranked, ["src", "rank"]).drop("rank"))
+def _dealt_blocks(taken: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Deal the ``taken`` blocks (``src``, ``pass``, ``block``) to the shards: every leaf of the tree draws its quotas."""
+    quotas = shard_quotas(taken.groupBy("src").agg(F.count(F.lit(1)).alias("blocks")), shards, seed).where("quota > 0")
+    upto = F.sum("quota").over(Window.partitionBy("src").orderBy("shard"))
+    places = (quotas.withColumn("before", upto - F.col("quota"))
+              .select("src", "shard", F.explode(F.sequence(F.col("before") + 1, F.col("before") + F.col("quota"))).alias("place")))
+    permuted = Window.partitionBy("src").orderBy(F.xxhash64(F.lit(seed), "src", "pass", "block"), "pass", "block")
+    return (taken.withColumn("place", F.row_number().over(permuted).cast("long")).join(places, ["src", "place"])
+            .groupBy("src", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards")))
 
 
-def _row_key() -> list[Column]:
-    return [order_id().alias("id"), F.xxhash64("text", "source").alias("version")]
+def _taken_blocks(blocks: DataFrame, seed: int) -> DataFrame:
+    """The blocks that bring each source near its target, a row for each ``pass`` that takes them: ``src``, ``pass``, ``block``.
 
-
-def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: int = 3, shards: int = 16,
-             seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    ``blocks`` has ``src``, ``block``, ``words``, ``source_size`` and ``target``. Passes that the target asks for in
+    full take every block. For the rest, blocks are taken in permuted order as long as they fit, those of over a
+    quarter of it first, as they might not fit later. Then the next ones that still fit follow, and last the one
+    nearest to what is missing, if it brings the source closer.
+    """
+    source = Window.partitionBy("src")
+    order = source.orderBy(F.col("words") <= F.col("rest") / 4, F.xxhash64(F.lit(seed), "src", "block"), "block")
+    rows = (blocks.where("words > 0").withColumn("full", F.floor(F.col("target") / F.col("source_size") + 1e-9).cast("int"))
+            .withColumn("rest", F.greatest(F.col("target") - F.col("full") * F.col("source_size"), F.lit(0)))
+            .withColumns({"missing": F.col("rest"), "extra": F.lit(False)}))
+    for _ in range(_FITTING_ROUNDS):
+        fits = ~F.col("extra") & (F.col("words") <= F.col("missing") + 0.5)
+        upto = F.sum(F.when(fits, F.col("words"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+        rows = (rows.withColumn("new", fits & (upto <= F.col("missing") + 0.5))
+                .withColumn("missing", F.col("missing") - F.coalesce(F.sum(F.when(F.col("new"), F.col("words"))).over(source), F.lit(0)))
+                .withColumn("extra", F.col("extra") | F.col("new")))
+    rows = (rows.withColumn("off", F.when(~F.col("extra"), F.abs(F.col("words") - F.col("missing"))))
+            .withColumn("nth", F.row_number().over(source.orderBy(F.asc_nulls_last("off"), "block")))
+            .withColumn("extra", F.col("extra") | F.coalesce((F.col("nth") == 1) & (F.col("off") < F.col("missing")), F.lit(False))))
+    passes = F.col("full") + F.col("extra").cast("int")
+    return rows.where(passes > 0).select("src", F.explode(F.sequence(F.lit(1), passes)).alias("pass"), "block")
+
+
+def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: int = 3, shards: int | None = None,
+             seed: int = 0) -> tuple[DataFrame, int]:
     """What the mix takes of each document.
 
-    Returns two tables. The first has a row per input row: ``doc_id``, its key (``id``, ``version``,
-    ``copy``), ``size`` in words, ``source_size`` and ``target``. The second has a row for each time a
-    document is taken: the key, ``pass``, ``size``, ``taken`` (its words; only the last document of a
-    source can be cut) and ``shard``. Documents without words are never taken. Repeated rows are
-    documents of their own, told apart by ``copy``. A null source is a source.
+    Returns the rows of ``docs`` with ``_source_size``, ``_target`` and ``_shards``, the shards that drew them (a
+    document taken twice has two, one never taken NULL), and the number of shards, which follows the input unless
+    given. A null source is a source.
     """
-    sized = written(docs.select("doc_id", *_row_key(), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                                .cast("long").alias("size")), "sizes")
-    words = F.round("target").cast("long")
-    block = F.greatest(F.ceil(F.sum("target").over(Window.partitionBy()) / (shards * BLOCKS_PER_SHARD)), F.lit(1))
-    targets = written(source_targets(sized, weights, most_repeats).withColumn("block_words", block.cast("long"))
-                      .withColumn("blocks", F.ceil(words / F.col("block_words")).cast("long")), "targets")
-    placed = (sized.join(targets.withColumnRenamed("source", "of"), sized.source.eqNullSafe(F.col("of")))
-              .withColumn("dice", _dice(F.lit(seed), "id", "version"))
-              .withColumn("bucket", F.floor(F.col("dice") * F.ceil(F.col("docs") / BUCKET_ROWS))))
-    # The words before a document: those of earlier buckets, and those before it in its own.
-    by_bucket = Window.partitionBy("src").orderBy("bucket")
-    before = written(placed.groupBy("src", "bucket").agg(F.sum("size").alias("words"))
-                     .withColumn("before", F.sum("words").over(by_bucket) - F.col("words")).drop("words"), "buckets")
-    in_bucket = Window.partitionBy("src", "bucket").orderBy("dice", "id", "version")
-    repeats = Window.partitionBy("src", "bucket", "dice", "id", "version").orderBy("upto")
-    lined = written(placed.withColumn("upto", F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-                    .withColumn("copy", F.row_number().over(repeats)).join(before, ["src", "bucket"])
-                    .withColumn("start", F.col("before") + F.col("upto") - F.col("size"))
-                    .select("doc_id", "id", "version", "copy", "src", "size", "source_size", "target", "block_words",
-                            "start"), "lined-up")
-    begins = F.col("pass") * F.col("source_size") + F.col("start")
-    pieces = (lined.where("size > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(most_repeats - 1))))
-              .where(begins < words)
-              .select("src", "id", "version", "copy", "pass", "size", F.least("size", words - begins).alias("taken"),
-                      F.floor(begins / F.col("block_words")).alias("block"))
-              .join(written(_dealt_blocks(targets.select("src", "blocks"), shards, seed), "dealt-blocks"), ["src", "block"])
-              .select("id", "version", "copy", "pass", "size", "taken", "shard"))
-    return lined.select("doc_id", "id", "version", "copy", "size", "source_size", "target"), pieces
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    dice = _dice(F.lit(seed), order_id(), F.xxhash64("text", "source"))
+    sized = written(docs.select("source", size.alias("size"), dice.alias("dice")), "sizes")
+    targets = source_targets(sized, weights, most_repeats)
+    if shards is None:
+        total = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+        shards = max(LEAST_SHARDS, -(-total // SHARD_WORDS))
+    everything = F.sum("source_size").over(Window.partitionBy())
+    share = F.ceil(F.col("source_size") * shards * BLOCKS_PER_SHARD / F.greatest(everything, F.lit(1)))
+    targets = written(targets.withColumn("blocks", F.greatest(share, F.least("docs", F.lit(LEAST_BLOCKS))))
+                      .withColumnRenamed("source", "_of"), "targets")
+    block = F.floor(F.col("dice") * F.col("blocks")).alias("block")
+    blocks = (sized.join(targets, sized.source.eqNullSafe(F.col("_of"))).select("src", block, "size", "source_size", "target")
+              .groupBy("src", "block").agg(F.sum("size").alias("words"), F.max("source_size").alias("source_size"), F.max("target").alias("target")))
+    taken = written(_taken_blocks(blocks, seed), "taken-blocks")
+    dealt = written(_dealt_blocks(taken, shards, seed), "dealt-blocks").select(
+        F.col("src").alias("_drawn_src"), F.col("block").alias("_drawn_block"), F.col("shards").alias("_shards"))
+    of_source = targets.select("_of", F.col("src").alias("_src"), F.col("source_size").alias("_source_size"),
+                               F.col("target").alias("_target"), F.col("blocks").alias("_blocks"))
+    placed = docs.withColumn("_dice", dice).join(of_source, docs.source.eqNullSafe(F.col("_of")))
+    rows = placed.join(dealt, (F.col("_src") == F.col("_drawn_src")) & (F.floor(F.col("_dice") * F.col("_blocks")) == F.col("_drawn_block")), "left")
+    return rows.select(*[docs[c] for c in docs.columns], "_source_size", "_target", "_shards"), shards
 
 
 def taken_words(docs: DataFrame, **options) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken`` of every document, repeats counted."""
-    rows, pieces = mix_plan(docs, **options)
-    key = ["id", "version", "copy"]
-    taken = pieces.groupBy(*key).agg(F.sum("taken").alias("taken"))
-    return rows.join(taken, key, "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    """``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken`` of every document, and the ``shards`` that drew it.
+
+    A document is taken whole, as often as it has shards. Repeated rows are taken alike.
+    """
+    rows, _ = mix_plan(docs.select("doc_id", "text", "source"), **options)
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    shards = F.when(size > 0, F.col("_shards"))
+    return rows.select("doc_id", size.alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
+                       F.when(shards.isNull(), 0).otherwise(size * F.size(shards)).cast("long").alias("taken"), shards.alias("shards"))
 
 
-def mixed(docs: DataFrame, shards: int = 16, seed: int = 0, **options) -> DataFrame:
-    """The mixed documents with all their columns, a row for each time one is taken.
+def mixed(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
+    """The mixed documents with all their columns as they are, a row for each time one is taken.
 
-    The rows of a shard lie together, in random order. A document that is cut keeps its first words,
-    joined by one space, and ``n_chars``, if there is such a column, follows. Of repeated rows, the
-    other columns come from one of them.
+    Each shard is one partition, in random order. Documents without words are never taken.
     """
-    _, pieces = mix_plan(docs, shards=shards, seed=seed, **options)
-    key = ["id", "version"]
-    keyed = (docs.select(*_row_key(), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
-             .withColumn("nth", F.row_number().over(Window.partitionBy(*key).orderBy("id"))).where("nth = 1").drop("nth"))
-    words = F.split(F.btrim("doc.text", F.lit(BLANKS)), r"[\x20\x09-\x0D]+")
-    text = F.when(F.col("taken") < F.col("size"), F.array_join(F.slice(words, F.lit(1), F.col("taken").cast("int")), " "))
-    rows = keyed.join(pieces, key).withColumn("cut", text)
-    changed = {"text": F.coalesce("cut", "doc.text")}
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        changed["n_chars"] = F.coalesce(F.char_length("cut").cast(kind), F.col("doc.n_chars"))
-    order = F.xxhash64(F.lit(seed), "id", "version", "copy", "pass")
-    return (rows.select("shard", order.alias("order"), F.struct(*[
-        changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]).alias("doc"))
-        .repartition(shards, "shard").sortWithinPartitions("shard", "order").select("doc.*"))
+    rows, shards = mix_plan(docs, seed=seed, **options)
+    order = F.xxhash64(F.lit(seed), order_id(), "text", "_pass")
+    return (rows.where(F.regexp_count("text", F.lit(WORD)) > 0)
+            .select(*docs.columns, F.posexplode("_shards").alias("_pass", "_shard"))
+            .withColumn("_order", order).repartitionById(shards, "_shard").sortWithinPartitions("_order").select(*docs.columns))

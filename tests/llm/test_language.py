@@ -37,3 +37,14 @@ def test_unlabelled_documents_stay(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert identified(df, train(df)).collect() == []
+
+
+def test_every_language_is_learnt(spark):
+    """Two hundred and one languages, each with an alphabet of its own made up for the test."""
+    letters = [chr(0x4E00 + i) for i in range(201 * 5)]
+    rows = [(i * 10 + j, " ".join(letters[i * 5 + (j + k) % 5] * 2 for k in range(8)), f"l{i}") for i in range(201) for j in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train(docs)
+    assert len(model.languages) == 201
+    wrong = [r for r in identified(docs, model).collect() if r.lang_pred != f"l{r.doc_id // 10}"]
+    assert len(wrong) < 0.05 * len(rows)

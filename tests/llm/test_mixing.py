@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from herdrecon.llm.mixing import mix_plan, mixed, shard_quotas, taken_words
+from herdrecon.llm.mixing import mixed, shard_quotas, taken_words
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, id string, shard string"
 
@@ -37,39 +38,51 @@ def plain_targets(sizes):
         capped |= {s: 3 * sizes[s] for s in over}
 
 
+def words_by_source(rows):
+    size = Counter()
+    for r in rows:
+        size[r[2]] += len((r[1] or "").split())
+    return size
+
+
 def test_targets_and_totals(spark):
     rows = made_up_rows()
     df = spark.createDataFrame(rows, SCHEMA)
     got = taken_words(df)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, taken_words(df.repartition(7)).collect()), key=str)
-    size, source_of = Counter(), {r[0]: r[2] for r in rows}
-    for r in rows:
-        size[r[2]] += len((r[1] or "").split())
+    source_of, size = {r[0]: r[2] for r in rows}, words_by_source(rows)
     want, taken = plain_targets(size), Counter()
     assert got.count() == len(rows)
     for r in got.collect():
         s = source_of[r.doc_id]
-        assert r.source_size == size[s] and r.target == pytest.approx(want[s]) and 0 <= r.taken <= 3 * r["size"]
+        assert r.source_size == size[s] and r.target == pytest.approx(want[s])
+        assert r.taken == r["size"] * len(r.shards or []) <= 3 * r["size"]
         taken[s] += r.taken
-    assert all(abs(taken[s] - want[s]) <= 0.5 for s in size)
+    assert all(abs(taken[s] - want[s]) <= 0.01 * want[s] for s in size)
+
+
+def test_the_draw_decides_what_is_taken(spark):
+    df = spark.createDataFrame(made_up_rows(), SCHEMA)
+    one, other = ({(r.doc_id, r.taken) for r in taken_words(df, seed=seed).collect()} for seed in (1, 2))
+    assert len(one - other) > 100
 
 
-def test_mixed_rows(spark):
+def test_mixed_rows_are_whole_documents(spark):
+    """A row for each time a document is taken, the same as before in every column, and a partition for each shard."""
     rows = made_up_rows()
     df = spark.createDataFrame(rows, SCHEMA)
     out = mixed(df, shards=5)
     assert out.columns == df.columns
-    words = Counter()
-    for r in out.collect():
-        words[r.source] += len(r.text.split())
-    plan, pieces = mix_plan(df, shards=5)
-    source_of = {r[0]: r[2] for r in rows}
-    want = {source_of[r.doc_id]: r.target for r in plan.collect()}
-    assert all(abs(words[s] - want[s]) <= 0.5 for s in want)
-    by_shard = defaultdict(int)
-    for r in pieces.collect():
-        by_shard[r.shard] += r.taken
-    assert set(by_shard) == set(range(5)) and max(by_shard.values()) < 2 * min(by_shard.values()) + 4000
+    plan = taken_words(df, shards=5).collect()
+    times = Counter()
+    for r in plan:
+        times[r.doc_id] += len(r.shards or [])
+    got = Counter(map(tuple, out.collect()))
+    assert set(got) <= set(rows) and {r[0]: n for r, n in got.items()} == {i: n for i, n in times.items() if n}
+    sizes = Counter()
+    for r in out.withColumn("part", F.spark_partition_id()).collect():
+        sizes[r.part] += len(r.text.split())
+    assert sorted(sizes) == list(range(5)) and max(sizes.values()) < 2 * min(sizes.values()) + 4000
 
 
 def test_splitting_tree_is_exact(spark):
