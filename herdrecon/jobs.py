@@ -425,6 +425,10 @@ def letter_after_lock(spark: SparkSession, base: str, now: _dt.datetime = DEFAUL
     return au.letter_after_lock(_t(spark, base)["inspection_events"], now)
 
 
+def last_letter_after_last_lock(spark: SparkSession, base: str, now: _dt.datetime = DEFAULT_CONTEXT.run_ts) -> DataFrame:
+    return au.last_letter_after_last_lock(_t(spark, base)["inspection_events"], now)
+
+
 def incremental_returns_stream(spark: SparkSession, base: str, ctx: RunContext | None = None) -> DataFrame:
     """Drain the queue as a stream; each completed inspection with the batch that delivered it."""
     from herdrecon.streaming.incremental import incremental_returns
