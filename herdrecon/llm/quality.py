@@ -3,10 +3,11 @@
 Each document is described by four statistics: word length, and the shares of symbols, repeated lines
 and repeated word windows. After a transformation that evens out their spread, every group of documents
 with the same language and source gets a minimum-covariance-determinant estimate of centre and spread:
-starting from medians, the half of the documents nearest to the centre is taken, mean and covariance are
-computed from that half alone, and this is repeated until the half hardly changes. Junk therefore can't
-hide by shifting the estimate, even if it is a large part of a group. Documents far from the centre in
-Mahalanobis distance are rejected.
+the half of the documents nearest to a first centre is taken, mean and covariance are computed from that
+half alone, and this is repeated until the half hardly changes. That is done from several starts, the
+medians and a few documents drawn at random, and the half whose covariance has the least determinant
+counts. Junk therefore can't hide by shifting the estimate, even if it is a large part of a group. Documents
+far from the centre in Mahalanobis distance are rejected.
 
 A group too small for an estimate of its own is judged by that of its language, and if the language is small
 too, by that of all documents, without word length, which differs between languages.
@@ -32,6 +33,8 @@ STATISTICS = ("x0", "x1", "x2", "x3")
 #: document has no symbols doesn't reject the first one that has. There, more than 5% of symbols are too many.
 LEAST_SPREAD = (0.05, 0.035, 0.08, 0.12)
 STEPS = 5
+#: Starts beside the medians, each from this many documents: the fewest whose covariance can have full rank.
+RANDOM_STARTS, START_DOCS = 4, len(STATISTICS) + 1
 LEAST_GROUP = 40
 #: What an estimate is made for. ``level`` is 0 for a language and source, 1 for a language and 2 for all documents.
 GROUP = ("level", "of_lang", "of_source")
@@ -134,29 +137,46 @@ def _distance(docs: DataFrame) -> DataFrame:
     return docs.withColumn("d2", sum(F.col(f"z{i}") * F.col(f"z{i}") for i in range(len(STATISTICS))))
 
 
-def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimates, one small row per ``GROUP``."""
+def _moments(docs: DataFrame) -> DataFrame:
+    """Centre and covariance of the given documents of each ``GROUP`` and start."""
+    n = len(STATISTICS)
+    return docs.groupBy(*GROUP, "start").agg(
+        *[F.avg(x).alias(f"m{i}") for i, x in enumerate(STATISTICS)],
+        *[(F.covar_pop(f"x{i}", f"x{j}") + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}")
+          for i in range(n) for j in range(i + 1)])
+
+
+def _starts(vectors: DataFrame) -> DataFrame:
+    """First centres and covariances of each ``GROUP``, told apart by ``start``: medians, then small random draws."""
     n = len(STATISTICS)
-    group = GROUP
-    middle = vectors.groupBy(*group).agg(
-        *[F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(x) for x in STATISTICS])
+    drawn = lambda k: F.min_by(F.struct(*STATISTICS), F.xxhash64(*STATISTICS, F.lit(k)))
+    found = written(vectors.groupBy(*GROUP).agg(
+        F.array(*[drawn(k) for k in range(RANDOM_STARTS * START_DOCS)]).alias("drawn"),
+        *[F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(x) for x in STATISTICS]), "starts")
     spread = lambda i: F.pow((F.col(f"x{i}")[2] - F.col(f"x{i}")[0]) / 1.349, 2) + LEAST_SPREAD[i] ** 2
-    groups = middle.select(
-        *group, *[F.col(f"x{i}")[1].alias(f"m{i}") for i in range(n)],
+    medians = found.select(
+        *GROUP, F.lit(0).alias("start"), *[F.col(f"x{i}")[1].alias(f"m{i}") for i in range(n)],
         *[(spread(i) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in range(n) for j in range(i + 1)])
-    for step in range(STEPS + 1):
-        groups = written(_factored(groups), "estimates")
-        far = _distance(_near(vectors, groups)).where("d2 is not null")
-        half = far.groupBy(*group).agg(F.percentile_approx("d2", 0.5, 10_000).alias("half"))
-        if step == STEPS:
-            # The half's covariance is too small by a factor that the median distance shows.
-            scale = half.select(*group, F.greatest(F.col("half") / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
-            return written(_near(groups, scale), "estimates")
-        nearest = _near(far.select(*group, *STATISTICS, "d2"), written(half, "halves")).where("d2 <= half")
-        groups = nearest.groupBy(*group).agg(
-            *[F.avg(x).alias(f"m{i}") for i, x in enumerate(STATISTICS)],
-            *[(F.covar_pop(f"x{i}", f"x{j}") + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}")
-              for i in range(n) for j in range(i + 1)])
+    draws = found.select(*GROUP, F.posexplode("drawn").alias("k", "doc")).select(
+        *GROUP, F.expr(f"int(k div {START_DOCS}) + 1").alias("start"), "doc.*")
+    return medians.unionByName(_moments(draws))
+
+
+def robust_estimates(vectors: DataFrame) -> DataFrame:
+    """Minimum-covariance-determinant estimates, one small row per ``GROUP``."""
+    each = (*GROUP, "start")
+    groups = written(_starts(vectors), "estimates")
+    for _ in range(STEPS):
+        far = _distance(_near(vectors, _factored(groups))).where("d2 is not null").select(*each, *STATISTICS, "d2")
+        half = far.groupBy(*each).agg(F.percentile_approx("d2", 0.5, 10_000).alias("half"))
+        groups = written(_moments(_near(far, written(half, "halves"), each).where("d2 <= half")), "estimates")
+    size = sum((F.log(f"l{i}{i}") for i in range(len(STATISTICS))), F.lit(0.0))
+    least = Window.partitionBy(*GROUP).orderBy(size, "start")
+    best = written(_factored(groups).withColumn("n", F.row_number().over(least)).where("n = 1").drop("n", "start"), "estimates")
+    # The half's covariance is too small by a factor that the median distance shows.
+    half = _distance(_near(vectors, best)).groupBy(*GROUP).agg(F.percentile_approx("d2", 0.5, 10_000).alias("half"))
+    scale = half.select(*GROUP, F.greatest(F.col("half") / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
+    return written(_near(best, scale), "estimates")
 
 
 def judged(docs: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
-from herdrecon.llm.quality import judged
+import numpy as np
+
+from herdrecon.llm.quality import LEAST_SPREAD, STATISTICS, judged, robust_estimates
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, scale string"
 
@@ -55,6 +58,20 @@ def test_some_symbols(spark):
     assert {r.doc_id for r in judged(docs).collect() if not r.kept} == set(range(200, 205))
 
 
+def test_estimates_against_all_halves(spark):
+    """Where half of a group is alike and the rest lies scattered to one side, no half has a smaller determinant."""
+    rnd = np.random.default_rng(4)
+    groups = {f"s{g}": np.vstack([rnd.normal(0, 0.1, (6, 4)), rnd.normal(1, 1, (6, 4))]) for g in range(12)}
+    rows = [(0, "en", g, *map(float, x)) for g, rows in groups.items() for x in rows]
+    found = robust_estimates(spark.createDataFrame(rows, ", ".join(
+        ["level int", "of_lang string", "of_source string", *[f"{x} double" for x in STATISTICS]])))
+    size = lambda x: np.linalg.det(np.cov(x.T, bias=True) + np.diag(np.square(LEAST_SPREAD)))
+    got = {r.of_source: np.prod([r[f"l{i}{i}"] ** 2 for i in range(4)]) for r in found.collect()}
+    assert got.keys() == groups.keys()
+    for g, x in groups.items():
+        assert np.isclose(got[g], min(size(x[list(half)]) for half in itertools.combinations(range(12), 6)))
+
+
 def test_small_groups(spark):
     """Junk goes and clean documents stay in small sources and languages, also where words are much longer."""
     rnd = random.Random(5)
