@@ -252,18 +252,23 @@ def drain(tables: Tables, log: StateLog, commit: Commit, ctx: RunContext, merged
     (``split_open_rows``), which are written back beside them. Recovery here
     skips batches that already have ledger rows, so it never removes ledger
     rows and the ledger stays a list of appended parts.
+
+    All that a run asks of the ledger is which batches were delivered. So the
+    ledger is read once, for one row of each batch, however many batches follow.
     """
+    one_per_batch = lambda ledger: persist_table(ledger.dropDuplicates(["bcr_file_ref"]), "delivered-batches")
+    delivered = one_per_batch(commit.state.ledger.select(*LEDGER_COLUMNS))
     while True:
-        active, held = split_open_rows(commit.open_queue, commit.state.ledger)
+        active, held = split_open_rows(commit.open_queue, delivered)
         # Reset an interrupted batch before the rows are split, so its rows follow the same rules as
         # any waiting row: one claim per inspection, in order of the inspection's oldest row.
-        state, recovered = pl.recover_interrupted(qo.RunState(active, commit.state.ledger, commit.state.manifest),
+        state, recovered = pl.recover_interrupted(qo.RunState(active, delivered, commit.state.manifest),
                                                   skip_acknowledged=True)
         if recovered:
             commit = log.commit(commit, merged_batch, open_queue=state.queue.unionByName(held),
                                 manifest=state.manifest)
-            active, held = split_open_rows(commit.open_queue, commit.state.ledger)
-        run_tables = tables.with_state(inspection_queue=active, delivery_ledger=commit.state.ledger,
+            active, held = split_open_rows(commit.open_queue, delivered)
+        run_tables = tables.with_state(inspection_queue=active, delivery_ledger=delivered,
                                        batch_manifest=commit.state.manifest)
         run = pl.returns_extract_run(run_tables, replace(ctx, file_ref=None),
                                      out_dir=f"{log.root}/extracts/{_dt.datetime.now():%Y%m%d%H%M%S%f}",
@@ -275,9 +280,9 @@ def drain(tables: Tables, log: StateLog, commit: Commit, ctx: RunContext, merged
             return commit
         commit = log.commit(commit, merged_batch, open_queue=run.state.queue.unionByName(held),
                             manifest=run.state.manifest)
-        active, held = split_open_rows(commit.open_queue, commit.state.ledger)
-        acked = pl.acknowledge_delivery(tables.with_state(inspection_queue=active,
-                                                          delivery_ledger=commit.state.ledger,
+        active, held = split_open_rows(commit.open_queue, delivered)
+        # The batch's number is greater than all delivered ones, so none of its entries can be on record yet.
+        acked = pl.acknowledge_delivery(tables.with_state(inspection_queue=active, delivery_ledger=delivered,
                                                           batch_manifest=commit.state.manifest),
                                         run.file_ref, ctx.run_ts)
         held_open, held_done = settle_held_rows(held, acked.state.queue, run.file_ref)
@@ -286,6 +291,7 @@ def drain(tables: Tables, log: StateLog, commit: Commit, ctx: RunContext, merged
         commit = log.commit(commit, merged_batch, open_queue=_is_open(acked.state.queue).unionByName(held_open),
                             completed=_is_done(acked.state.queue).unionByName(held_done),
                             ledger_rows=acked.new_ledger_rows)
+        delivered = one_per_batch(delivered.unionByName(acked.new_ledger_rows.select(*LEDGER_COLUMNS)))
 
 
 def incremental_returns(spark: SparkSession, base: str, ctx: RunContext | None = None,
