@@ -21,6 +21,7 @@ from herdrecon.functions.text import wall_clock
 from herdrecon.context import check_batch_size
 from herdrecon.operators.holdings import claimed
 from herdrecon.operators.inspections import DISCOVERY_MIN_ID, eligible
+from herdrecon.operators.numbering import number_lines
 from herdrecon.sources.tables import LEDGER_COLUMNS, QUEUE_COLUMNS
 
 # Outcomes of queue requests.
@@ -164,6 +165,29 @@ def claim_batch(queue: DataFrame, file_ref: str, n: int = 100) -> DataFrame:
     return untouched.unionByName(stamped)
 
 
+def claim_batches(queue: DataFrame, file_ref: str, n: int, batches: int) -> DataFrame:
+    """Claim up to ``batches`` batches at once: the ``n`` oldest waiting rows under ``file_ref``, the next under the next number.
+
+    Rows claimed earlier ride along with the first one and take its number.
+    """
+    check_batch_size(n)
+    first = F.lit(str(file_ref)).cast("decimal(38,0)")
+    placed = number_lines(waiting(queue).select(*QUEUE_COLUMNS), ["created_date", "bciq_i_id", "created_by"], "_place")
+    ref = F.when(F.col("_place") <= F.lit(n * batches), (first + F.expr(f"(_place - 1) div {n}")).cast("decimal(38,0)").cast("string"))
+    stamped = placed.select("bciq_i_id", ref.alias("bciq_file_ref"), F.when(ref.isNotNull(), F.lit("P")).alias("bciq_status"),
+                            "created_date", "created_by")
+    others = queue.filter(F.col("bciq_status").isNotNull() | F.col("bciq_file_ref").isNotNull())
+    rides = F.col("bciq_status") == F.lit("P")
+    return stamped.unionByName(others.select(*QUEUE_COLUMNS).withColumn(
+        "bciq_file_ref", F.when(rides, F.lit(str(file_ref))).otherwise(F.col("bciq_file_ref"))))
+
+
+def claimed_refs(queue: DataFrame) -> DataFrame:
+    """Each claimed inspection (``i_id``) with its batch (``file_ref``), the first one if several claimed it."""
+    return (claimed(queue).groupBy(F.col("bciq_i_id").alias("i_id"))
+            .agg(F.min_by("bciq_file_ref", ref_number(F.col("bciq_file_ref"))).alias("file_ref")))
+
+
 @dataclass(frozen=True)
 class RunState:
     """The run state: queue, delivery ledger and file manifest."""
@@ -242,42 +266,48 @@ class Acknowledgement:
     ledger: DataFrame
 
 
-def ledger_entries(queue: DataFrame, animals: DataFrame, file_ref: str, run_ts: _dt.datetime) -> DataFrame:
-    """For each claimed inspection: ``I`` and ``H``, and ``A`` when it has any animal row."""
-    ids = claimed(queue).select(F.col("bciq_i_id").alias("i_id")).distinct()
+def ledger_entries(refs: DataFrame, animals: DataFrame, run_ts: _dt.datetime) -> DataFrame:
+    """For each inspection in ``refs`` (``i_id``, ``file_ref``): ``I`` and ``H``, and ``A`` when it has any animal row."""
+    ids = refs.select("i_id", "file_ref")
     has = (animals.join(ids, animals["iad_i_id"] == ids["i_id"], "left_semi")
            .select(F.col("iad_i_id").alias("_an")).distinct())
     flagged = (ids.join(has, ids["i_id"] == has["_an"], "left")
                .withColumn("_has_animals", F.col("_an").isNotNull()))
     types = F.array(F.lit("I"), F.lit("H"), F.when(F.col("_has_animals"), F.lit("A")))
-    return (flagged.select("i_id", F.explode(types).alias("bcr_file_type"))
+    return (flagged.select("i_id", "file_ref", F.explode(types).alias("bcr_file_type"))
             .filter(F.col("bcr_file_type").isNotNull())
             .select(F.col("i_id").alias("bcr_i_id"), wall_clock(run_ts).alias("bcr_run_date"),
-                    "bcr_file_type", F.lit(str(file_ref)).alias("bcr_file_ref")))
+                    "bcr_file_type", F.col("file_ref").alias("bcr_file_ref")))
 
 
-def acknowledge(queue: DataFrame, animals: DataFrame, ledger: DataFrame, file_ref: str,
+def acknowledge(queue: DataFrame, animals: DataFrame, ledger: DataFrame, file_ref: str | None,
                 run_ts: _dt.datetime, reported_ids: DataFrame) -> Acknowledgement:
     """Record delivery of a batch: new ledger rows, then reported claimed rows become complete.
 
+    Without ``file_ref``, every claimed batch was delivered, each under its own number.
+
     Entries already in the ledger are not added again, so repeating the
     acknowledgement adds nothing. Claimed rows missing from the inspection
     report keep ``P``.
     """
-    entries = ledger_entries(queue, animals, file_ref, run_ts)
-    of_batch = ledger.filter(F.col("bcr_file_ref") == F.lit(str(file_ref)))
+    refs, of_batch = claimed_refs(queue), ledger
+    if file_ref is not None:
+        refs = refs.withColumn("file_ref", F.lit(str(file_ref)))
+        of_batch = ledger.filter(F.col("bcr_file_ref") == F.lit(str(file_ref)))
+    entries = ledger_entries(refs, animals, run_ts)
     known = of_batch.select(F.col("bcr_i_id").alias("_k_i"), F.col("bcr_file_type").alias("_k_t"),
                           F.col("bcr_file_ref").alias("_k_r")).distinct()
     new_rows = entries.join(known, (entries["bcr_i_id"] == known["_k_i"])
                             & (entries["bcr_file_type"] == known["_k_t"])
                             & (entries["bcr_file_ref"] == known["_k_r"]), "left_anti")
-    rep = reported_ids.select(F.col(reported_ids.columns[0]).alias("_rep")).distinct()
+    rep = (reported_ids.select(F.col(reported_ids.columns[0]).alias("i_id")).distinct().join(refs, "i_id")
+           .select(F.col("i_id").alias("_rep"), F.col("file_ref").alias("_rep_ref")))
     q = queue.select(*QUEUE_COLUMNS)
     j = q.join(rep, q["bciq_i_id"] == rep["_rep"], "left")
     done = (F.col("bciq_status") == F.lit("P")) & F.col("_rep").isNotNull()
     new_queue = j.select(
         "bciq_i_id",
-        F.when(done, F.lit(str(file_ref))).otherwise(F.col("bciq_file_ref")).alias("bciq_file_ref"),
+        F.when(done, F.col("_rep_ref")).otherwise(F.col("bciq_file_ref")).alias("bciq_file_ref"),
         F.when(done, F.lit("C")).otherwise(F.col("bciq_status")).alias("bciq_status"),
         "created_date", "created_by")
     return Acknowledgement(new_rows, new_queue, ledger.select(*LEDGER_COLUMNS).unionByName(new_rows))

@@ -29,6 +29,13 @@ def file_stem(prefix: str, run_ts: _dt.datetime, file_ref: str, file_type: str)
     return f"{prefix}{run_ts:%Y}{run_ts.timetuple().tm_yday:03d}S{file_ref}{FILE_KINDS[file_type]}"
 
 
+def file_stems(prefix: str, run_ts: _dt.datetime, file_ref: Column, file_type: str | Column) -> Column:
+    """``file_stem`` for a column of batch numbers."""
+    kind = F.lit(FILE_KINDS[file_type]) if isinstance(file_type, str) else F.element_at(
+        F.create_map(*[F.lit(x) for pair in FILE_KINDS.items() for x in pair]), file_type)
+    return F.concat(F.lit(f"{prefix}{run_ts:%Y}{run_ts.timetuple().tm_yday:03d}S"), file_ref, kind)
+
+
 def file_name(prefix: str, run_ts: _dt.datetime, file_ref: str, file_type: str) -> str:
     return file_stem(prefix, run_ts, file_ref, file_type) + ".txt"
 
@@ -56,18 +63,19 @@ def delimited_lines(df: DataFrame, fields: Sequence[str], file_type: str, line_c
 
 
 def numbered_lines(rows: DataFrame, order: Sequence[str], fields: Sequence[str], file_type: str,
-                   date_pattern: str = "dd-MMM-yyyy") -> DataFrame:
+                   date_pattern: str = "dd-MMM-yyyy", per: Sequence[str] = ()) -> DataFrame:
     """Number ``rows`` in ``order`` and join their fields with ``|``, as ``delimited_lines`` does after numbering.
 
     The texts before and after the field ``line_no`` are joined first, so the global sort moves one text and
-    the order columns instead of every column of the rows.
+    the order columns instead of every column of the rows. With ``per``, each value of those columns has its own lines.
     """
     types = {f.name: f.dataType for f in rows.schema.fields}
     at = list(fields).index("line_no")
     before, after = (F.array_join(F.array(*[field_text(F.col(c), types[c], date_pattern) for c in part]), "|", "")
                      for part in (fields[:at], fields[at + 1:]))
-    numbered = number_lines(rows.select(*order, before.alias("_before"), after.alias("_after")), order)
-    return numbered.select(F.lit(file_type).alias("file_type"), "line_no", F.concat_ws("|", "_before", "line_no", "_after").alias("line"))
+    numbered = number_lines(rows.select(*per, *order, before.alias("_before"), after.alias("_after")), order, per=per)
+    return numbered.select(*per, F.lit(file_type).alias("file_type"), "line_no",
+                           F.concat_ws("|", "_before", "line_no", "_after").alias("line"))
 
 
 @dataclass(frozen=True)
@@ -99,6 +107,20 @@ def write_extract(lines: DataFrame, path: str, in_line_order: bool = False) -> W
     return WrittenExtract(path, int(metrics["lines"]), int(metrics["chars"]))
 
 
+def write_extracts(lines: DataFrame, path: str) -> DataFrame:
+    """Write the lines of many files at once, below ``path`` in a folder ``file_name=NAME`` each.
+
+    ``lines`` come from ``numbered_lines`` with ``per`` = ``file_name``, so a file's lines lie together, in order.
+    Returns each written file's name, lines and characters (CRLF included).
+    """
+    # The sort inside a partition is what the writer needs to keep one file open at a time; it moves no rows.
+    (lines.select(F.coalesce("file_name", F.lit("")).alias("file_name"), "line_no", "line")
+     .sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+     .write.mode("errorifexists").option("lineSep", LINE_END).partitionBy("file_name").text(path))
+    return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("line_count"),
+                                          F.sum(F.length("line") + F.lit(len(LINE_END))).alias("char_length"))
+
+
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", LINE_END).text(path)
 

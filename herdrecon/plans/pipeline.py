@@ -18,7 +18,7 @@ import threading
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,9 @@ from herdrecon.functions.text import wall_clock
 from herdrecon.operators import queue as qo
 from herdrecon.operators.inspections import conflicting_answers, tag_security_answers
 from herdrecon.plans import reports as rp
-from herdrecon.plans.export import SUMMARY_SCHEMA, WrittenExtract, delimited_lines, file_name, file_summary, write_extract
+from herdrecon.plans.export import (
+    FILE_KINDS, SUMMARY_SCHEMA, WrittenExtract, delimited_lines, file_name, file_stems, file_summary, write_extract, write_extracts,
+)
 from herdrecon.plans.state import persist_table, state_of, with_state
 from herdrecon.session import fresh_path
 from herdrecon.sources.tables import LEDGER_COLUMNS, MANIFEST_COLUMNS, Tables
@@ -151,6 +153,35 @@ def write_reports(tables: Tables, batch: rp.Batch, ctx: RunContext, out_dir: str
     return paths, written
 
 
+def write_batches(tables: Tables, batch: rp.Batch, ctx: RunContext, out_dir: str, clock: "StageClock", batches: int,
+                  strict_answers: bool = False) -> tuple[dict[str, str], DataFrame]:
+    """Write the three extracts of ``batches`` batches, numbered from ``ctx.file_ref`` on, with one job per file type.
+
+    Returns the folder of each file type, with a folder ``file_name=NAME`` per batch, and the summary of all files.
+    """
+    builders = rp.lines_by_batch(tables, batch, ctx, strict_answers)
+    paths = {t: f"{out_dir.rstrip('/')}/{kind}" for t, kind in FILE_KINDS.items()}
+
+    def produce(file_type: str) -> DataFrame:
+        t0 = time.monotonic()
+        written = persist_table(write_extracts(builders[file_type](), paths[file_type]), "written_files")
+        clock.record(f"extract_{file_type}", t0)
+        return written
+
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        inspections, holdings, animals = pool.map(inheritable_thread_target(tables.spark)(produce), FILE_KINDS)
+    ref = (F.lit(str(ctx.file_ref)).cast("decimal(38,0)") + F.col("id")).cast("decimal(38,0)").cast("string")
+    files = (tables.spark.range(batches).select(ref.alias("file_ref"), F.explode(F.array(*map(F.lit, FILE_KINDS))).alias("file_type"))
+             .withColumn("file_name", F.concat(file_stems(ctx.prefix, ctx.run_ts, F.col("file_ref"), F.col("file_type")), F.lit(".txt"))))
+    summary = persist_table(
+        files.join(inspections.unionByName(holdings).unionByName(animals), "file_name", "left")
+        .select(*[F.coalesce(c, F.lit(0)).alias(c) if c in ("line_count", "char_length") else c for c in SUMMARY_COLUMNS]), "summary")
+    # A file without lines is written as well. Only a batch without any pack, or without any animal, has one.
+    for r in summary.filter("line_count = 0").select("file_type", "file_name").toLocalIterator():
+        write_extract(tables.spark.createDataFrame([], "line string"), f"{paths[r['file_type']]}/file_name={r['file_name']}", in_line_order=True)
+    return paths, summary
+
+
 def reported_ids(tables: Tables) -> DataFrame:
     """Inspections of the claimed batch that the inspection report covers (they have a pack)."""
     ids = rp.batch_ids(tables["inspection_queue"])
@@ -160,11 +191,12 @@ def reported_ids(tables: Tables) -> DataFrame:
 
 
 def manifest_rows(spark: SparkSession, manifest: DataFrame, summary: DataFrame, ctx: RunContext) -> DataFrame:
-    """Three new manifest rows, ids continuing after the largest existing id."""
+    """Three new manifest rows for each batch from ``ctx.file_ref`` on, ids continuing after the largest existing id."""
     top = manifest.agg(F.coalesce(F.max("bcrd_id"), F.lit(0)).alias("m")).first()["m"]
     order = F.when(F.col("file_type") == "I", 1).when(F.col("file_type") == "H", 2).otherwise(3)
+    earlier = qo.ref_number(F.col("file_ref")) - F.lit(str(ctx.file_ref)).cast("decimal(38,0)")
     return summary.select(
-        (F.lit(int(top)) + order).cast("long").alias("bcrd_id"),
+        (F.lit(int(top)) + F.lit(len(FILE_KINDS)) * earlier.cast("long") + order).cast("long").alias("bcrd_id"),
         wall_clock(ctx.run_ts).alias("created_date"), F.lit(ctx.user).alias("created_by"),
         F.col("file_type").alias("bcrd_file_type"), F.col("file_ref").alias("bcrd_file_ref"),
         F.col("file_name").alias("bcrd_file_name")).select(*MANIFEST_COLUMNS)
@@ -195,8 +227,12 @@ def recover_interrupted(state: qo.RunState, skip_acknowledged: bool = False) ->
 
 
 def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir: str | None = None,
-                        strict_answers: bool = False, skip_acknowledged: bool = False) -> ExtractRun:
-    """Run one weekly extract over ``tables`` and return what it produced."""
+                        strict_answers: bool = False, skip_acknowledged: bool = False, batches: int | None = None) -> ExtractRun:
+    """Run one weekly extract over ``tables`` and return what it produced.
+
+    With ``batches``, up to so many batches are claimed and written at once. Their files and manifest rows are
+    those of as many runs one after another, but the number of Spark jobs doesn't grow with them.
+    """
     ctx = ctx or RunContext()
     check_batch_size(ctx.batch_size)
     spark = tables.spark
@@ -216,10 +252,13 @@ def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir:
     t0 = time.monotonic()
     file_ref = qo.next_file_ref(state.ledger).first()["file_ref"]
     ctx = ctx.with_file_ref(file_ref)
-    queue = persist_table(qo.claim_batch(state.queue, file_ref, ctx.batch_size), "queue")
+    before = state.queue
+    claims = (qo.claim_batch(before, file_ref, ctx.batch_size) if batches is None
+              else qo.claim_batches(before, file_ref, ctx.batch_size, batches))
+    queue = persist_table(claims, "queue")
     state = qo.RunState(queue, state.ledger, state.manifest)
     run_tables = with_state(tables, state)
-    clock.record("claim", t0, min(waiting, ctx.batch_size))
+    clock.record("claim", t0, min(waiting, ctx.batch_size * (batches or 1)))
 
     t0 = time.monotonic()
     batch = rp.stage_batch(run_tables, persist_table)
@@ -227,18 +266,24 @@ def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir:
 
     out_dir = out_dir or fresh_path(spark, f"extract-{file_ref}")
     t0 = time.monotonic()
-    errors = persist_table(run_errors(run_tables, batch, ctx), "run_errors")
+    errors = persist_table(run_errors(run_tables.with_state(inspection_queue=before), batch, ctx), "run_errors")
     clock.record("error_log", t0, errors.count())
     t0 = time.monotonic()
-    paths, written = write_reports(run_tables, batch, ctx, out_dir, clock, strict_answers)
-    summary = file_summary(spark, written, ctx.prefix, ctx.run_ts, file_ref)
-    clock.record("write_extracts", t0, sum(w.line_count for w in written.values()))
+    if batches is None:
+        paths, written = write_reports(run_tables, batch, ctx, out_dir, clock, strict_answers)
+        summary = file_summary(spark, written, ctx.prefix, ctx.run_ts, file_ref)
+        lines = sum(w.line_count for w in written.values())
+    else:
+        batch = replace(batch, refs=persist_table(qo.claimed_refs(queue), "batch_refs"))
+        paths, summary = write_batches(run_tables, batch, ctx, out_dir, clock, min(batches, -(-waiting // ctx.batch_size)), strict_answers)
+        lines = summary.agg(F.sum("line_count")).first()[0]
+    clock.record("write_extracts", t0, lines)
 
     t0 = time.monotonic()
     manifest = persist_table(state.manifest.select(*MANIFEST_COLUMNS)
                              .unionByName(manifest_rows(spark, state.manifest, summary, ctx)), "manifest")
     state = qo.RunState(state.queue, state.ledger, manifest)
-    clock.record("manifest", t0, 3)
+    clock.record("manifest", t0, len(FILE_KINDS) * min(batches or 1, -(-waiting // ctx.batch_size)))
     return ExtractRun(summary.select(*SUMMARY_COLUMNS), state, file_ref, paths, clock, recovered, errors,
                       persist_table(clock.table(spark), "run_metrics"))
 
@@ -249,8 +294,11 @@ class Delivery:
     state: qo.RunState
 
 
-def acknowledge_delivery(tables: Tables, file_ref: str, run_ts: _dt.datetime) -> Delivery:
-    """After delivery: append the batch's ledger rows once, then complete its reported queue rows."""
+def acknowledge_delivery(tables: Tables, file_ref: str | None, run_ts: _dt.datetime) -> Delivery:
+    """After delivery: append the batch's ledger rows once, then complete its reported queue rows.
+
+    Without ``file_ref``, all claimed batches are acknowledged, each under its own number.
+    """
     ack = qo.acknowledge(tables["inspection_queue"], tables["animals"], tables["delivery_ledger"], file_ref,
                          run_ts, reported_ids(tables))
     # The ledger only grows: the new rows are written on their own and the new ledger is the old

@@ -29,7 +29,7 @@ from herdrecon.operators.inspections import (
     not_yet_sent, seen_tag_counts, tag_security_answers,
 )
 from herdrecon.operators.numbering import number_lines
-from herdrecon.plans.export import file_stem, numbered_lines
+from herdrecon.plans.export import file_stem, file_stems, numbered_lines
 from herdrecon.sources.tables import Tables
 
 
@@ -48,12 +48,16 @@ class Batch:
 
     ``persist``, when set, writes an intermediate result that several
     branches of a report read, so it is computed once.
+
+    ``refs`` (``i_id``, ``file_ref``) names each inspection's batch when
+    several batches are reported at once.
     """
 
     ids: DataFrame
     animals: DataFrame
     findings: DataFrame
     persist: Callable[[DataFrame, str], DataFrame] | None = None
+    refs: DataFrame | None = None
 
     def shared(self, df: DataFrame, name: str) -> DataFrame:
         return self.persist(df, name) if self.persist is not None else df
@@ -357,6 +361,24 @@ def animal_lines(tables: Tables, batch: Batch, ctx: RunContext) -> DataFrame:
     return numbered_lines(animal_field_frame(animal_rows(tables, batch, ctx)), ANIMAL_ORDER, ANIMAL_FIELDS, "A", ctx.date_format)
 
 
+def lines_by_batch(tables: Tables, batch: Batch, ctx: RunContext, strict_answers: bool = False) -> dict[str, Callable[[], DataFrame]]:
+    """Per file type, a function that builds the lines of every batch in ``batch.refs``, numbered within their file.
+
+    No record depends on other inspections of its batch, so the lines are those of one report per batch.
+    """
+    def lines(rows: DataFrame, order: list[str], fields: list[str], file_type: str) -> DataFrame:
+        stem = file_stems(ctx.prefix, ctx.run_ts, F.col("file_ref"), file_type)
+        rows = (rows.join(batch.refs, "i_id").withColumn("file_stem", stem)
+                .withColumn("file_name", F.concat("file_stem", F.lit(".txt"))))
+        return numbered_lines(rows, order, fields, file_type, ctx.date_format, per=["file_name"])
+
+    return {
+        "I": lambda: lines(inspection_field_frame(inspection_rows(tables, batch, ctx)), ["i_id", "ipbd_id"], INSPECTION_FIELDS, "I"),
+        "H": lambda: lines(holding_field_frame(holding_rows(tables, batch, ctx, strict_answers)), HOLDING_ORDER, HOLDING_FIELDS, "H"),
+        "A": lambda: lines(animal_field_frame(animal_rows(tables, batch, ctx)), ANIMAL_ORDER, ANIMAL_FIELDS, "A"),
+    }
+
+
 def animal_field_frame(report: DataFrame) -> DataFrame:
     return _header_literals(report).withColumn("_null", F.lit(None).cast("string"))
 

@@ -2,7 +2,7 @@
 
 Queue rows are read as a stream of arrivals. Each micro-batch merges its
 arrivals into the run state, then runs the weekly extract and the delivery
-acknowledgement repeatedly until no row waits. The run state (queue, ledger,
+acknowledgement, for more and more batches at once, until no row waits. The run state (queue, ledger,
 manifest) lives in versioned folders below the stream's folder, and a commit
 log names the current version. The stream's checkpoint records which
 arrivals were consumed; the commit log records which micro-batch was merged,
@@ -38,6 +38,9 @@ from herdrecon.sources.tables import (
 #: So many appended parts of one level are merged into one part of the next.
 MERGED_PARTS = 8
 
+#: Each step of the drain takes up to so many times as many batches as the one before.
+BATCH_GROWTH = 32
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("merged_batch", T.LongType(), False),
@@ -222,22 +225,24 @@ def split_open_rows(open_queue: DataFrame, ledger: DataFrame) -> tuple[DataFrame
 
 
 def settle_held_rows(held: DataFrame, acknowledged: DataFrame, file_ref: str) -> tuple[DataFrame, DataFrame]:
-    """Held waiting rows of inspections the batch just delivered take the batch's outcome.
+    """Held waiting rows of inspections just delivered, in batch ``file_ref`` or a later one, take their batch's outcome.
 
     Returns (open rows, completed rows): a held copy of an inspection that
     the batch completed is completed with it; one of an inspection that
     stayed claimed stays claimed with it; any other held row is unchanged.
     """
-    outcome = (acknowledged.filter(F.col("bciq_file_ref") == F.lit(str(file_ref)))
+    delivered = qo.ref_number(F.col("bciq_file_ref")) >= F.lit(str(file_ref)).cast("decimal(38,0)")
+    outcome = (acknowledged.filter(delivered & F.col("bciq_status").isNotNull())
                .groupBy(F.col("bciq_i_id").alias("_o_i"))
-               .agg(F.max(F.col("bciq_status") == F.lit("C")).alias("_o_done")))
+               .agg(F.max(F.col("bciq_status") == F.lit("C")).alias("_o_done"),
+                    F.max_by("bciq_file_ref", qo.ref_number(F.col("bciq_file_ref"))).alias("_o_ref")))
     waiting = F.col("bciq_status").isNull() & F.col("bciq_file_ref").isNull()
     j = held.join(outcome, held["bciq_i_id"] == outcome["_o_i"], "left")
     takes = waiting & F.col("_o_i").isNotNull()
     done = F.coalesce(F.col("_o_done"), F.lit(False))
     settled = j.select(
         "bciq_i_id",
-        F.when(takes, F.lit(str(file_ref))).otherwise(F.col("bciq_file_ref")).alias("bciq_file_ref"),
+        F.when(takes, F.col("_o_ref")).otherwise(F.col("bciq_file_ref")).alias("bciq_file_ref"),
         F.when(takes, F.when(done, F.lit("C")).otherwise(F.lit("P")))
         .otherwise(F.col("bciq_status")).alias("bciq_status"),
         "created_date", "created_by")
@@ -253,11 +258,13 @@ def drain(tables: Tables, log: StateLog, commit: Commit, ctx: RunContext, merged
     skips batches that already have ledger rows, so it never removes ledger
     rows and the ledger stays a list of appended parts.
 
-    All that a run asks of the ledger is which batches were delivered. So the
-    ledger is read once, for one row of each batch, however many batches follow.
+    Batches are written and acknowledged several at a time: first one, then up to ``BATCH_GROWTH`` times as many
+    as before. So the number of Spark jobs grows with the logarithm of the queue, an error in the data shows
+    after one batch, and a restart repeats only the batches that were being written.
     """
     one_per_batch = lambda ledger: persist_table(ledger.dropDuplicates(["bcr_file_ref"]), "delivered-batches")
     delivered = one_per_batch(commit.state.ledger.select(*LEDGER_COLUMNS))
+    batches = 1
     while True:
         active, held = split_open_rows(commit.open_queue, delivered)
         # Reset an interrupted batch before the rows are split, so its rows follow the same rules as
@@ -268,11 +275,11 @@ def drain(tables: Tables, log: StateLog, commit: Commit, ctx: RunContext, merged
             commit = log.commit(commit, merged_batch, open_queue=state.queue.unionByName(held),
                                 manifest=state.manifest)
             active, held = split_open_rows(commit.open_queue, delivered)
-        run_tables = tables.with_state(inspection_queue=active, delivery_ledger=delivered,
+        run_tables = tables.with_state(inspection_queue=active, delivery_ledger=commit.state.ledger,
                                        batch_manifest=commit.state.manifest)
         run = pl.returns_extract_run(run_tables, replace(ctx, file_ref=None),
                                      out_dir=f"{log.root}/extracts/{_dt.datetime.now():%Y%m%d%H%M%S%f}",
-                                     skip_acknowledged=True)
+                                     skip_acknowledged=True, batches=batches)
         if run.file_ref is None:
             if run.recovered:
                 commit = log.commit(commit, merged_batch, open_queue=run.state.queue.unionByName(held),
@@ -280,11 +287,7 @@ def drain(tables: Tables, log: StateLog, commit: Commit, ctx: RunContext, merged
             return commit
         commit = log.commit(commit, merged_batch, open_queue=run.state.queue.unionByName(held),
                             manifest=run.state.manifest)
-        active, held = split_open_rows(commit.open_queue, delivered)
-        # The batch's number is greater than all delivered ones, so none of its entries can be on record yet.
-        acked = pl.acknowledge_delivery(tables.with_state(inspection_queue=active, delivery_ledger=delivered,
-                                                          batch_manifest=commit.state.manifest),
-                                        run.file_ref, ctx.run_ts)
+        acked = pl.acknowledge_delivery(run_tables.with_state(inspection_queue=run.state.queue), None, ctx.run_ts)
         held_open, held_done = settle_held_rows(held, acked.state.queue, run.file_ref)
         # The acknowledged queue was read from the open rows, so its completed rows are exactly the ones
         # this acknowledgement completed.
@@ -292,6 +295,7 @@ def drain(tables: Tables, log: StateLog, commit: Commit, ctx: RunContext, merged
                             completed=_is_done(acked.state.queue).unionByName(held_done),
                             ledger_rows=acked.new_ledger_rows)
         delivered = one_per_batch(delivered.unionByName(acked.new_ledger_rows.select(*LEDGER_COLUMNS)))
+        batches *= BATCH_GROWTH
 
 
 def incremental_returns(spark: SparkSession, base: str, ctx: RunContext | None = None,
@@ -304,8 +308,7 @@ def incremental_returns(spark: SparkSession, base: str, ctx: RunContext | None =
     check_batch_size(ctx.batch_size)
     stream_root = stream_root or fresh_path(spark, "returns-stream")
     log = StateLog(spark, f"{stream_root}/state")
-    # Each batch reads its own inspections from the copies instead of scanning all animals and findings.
-    tables = load_tables(spark, base).with_copies_by_inspection()
+    tables = load_tables(spark, base)
 
     def on_batch(arrivals: DataFrame, batch_id: int) -> None:
         commit = log.latest()

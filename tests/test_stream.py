@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from herdrecon.context import RunContext
 from herdrecon.operators.queue import ref_number
 from herdrecon.plans import pipeline as pl
+from herdrecon.plans.state import with_state
 from herdrecon.sources.tables import load_tables
 from herdrecon.streaming import incremental as inc
 
@@ -203,3 +204,39 @@ def test_queue_of_part_files_that_grows_between_runs(spark, odd, tmp_path):
     assert len({(i, kind) for i, kind, *_ in added}) == len(added)
     assert _expected_ids(spark, base) <= {i for i, *_ in added}
     assert _final_state(spark, root).queue.count() == rows.count()
+
+
+def _lines(folder: str) -> list[str]:
+    """The lines of a written file, in the order of its parts."""
+    text = "".join(open(os.path.join(folder, f), newline="", encoding="utf-8").read()
+                   for f in sorted(os.listdir(folder)) if f.startswith("part-"))
+    return text.split("\r\n")[:-1]
+
+
+def test_batches_written_at_once_equal_runs_one_after_another(spark, sf0001, tmp_path):
+    ctx = RunContext(batch_size=7)
+    tables = load_tables(spark, sf0001)
+    at_once = pl.returns_extract_run(tables, ctx, out_dir=str(tmp_path / "at_once"), batches=3)
+    acked = pl.acknowledge_delivery(with_state(tables, at_once.state), None, ctx.run_ts).state
+    got = {r["file_name"]: _lines(f"{at_once.paths[r['file_type']]}/file_name={r['file_name']}") for r in at_once.summary.collect()}
+    want, summary = {}, []
+    for k in range(3):
+        run = pl.returns_extract_run(tables, ctx, out_dir=str(tmp_path / str(k)))
+        tables = with_state(tables, pl.acknowledge_delivery(with_state(tables, run.state), run.file_ref, ctx.run_ts).state)
+        want |= {os.path.basename(path): _lines(path) for path in run.paths.values()}
+        summary += run.summary.collect()
+    assert got == want and len(want) == 9 and sum(map(len, want.values())) > 100
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(at_once.summary) == sorted(map(str, summary))
+    assert rows(at_once.state.manifest) == rows(tables["batch_manifest"])
+    assert rows(acked.queue) == rows(tables["inspection_queue"])
+    assert rows(acked.ledger) == rows(tables["delivery_ledger"])
+
+
+def test_many_batches_take_few_runs(spark, sf0001, tmp_path, monkeypatch):
+    real, runs = pl.returns_extract_run, []
+    monkeypatch.setattr(pl, "returns_extract_run", lambda *args, **kwargs: runs.append(real(*args, **kwargs)) or runs[-1])
+    inc.incremental_returns(spark, sf0001, RunContext(batch_size=1), stream_root=str(tmp_path))
+    files = [f"{run.paths[r['file_type']]}/file_name={r['file_name']}" for run in runs for r in run.summary.collect()]
+    assert len(files) >= 3 * len(_expected_ids(spark, sf0001)) > 30 and all(map(os.path.isdir, files))
+    assert len(runs) <= 4
