@@ -69,11 +69,12 @@ def trace_exposure(movements: DataFrame, source: str, since: _dt.datetime | Colu
     while not frontier.isEmpty():
         found = _reached(frontier, visits, "animal", "location", "tag").unionByName(
             _reached(frontier, visits, "location", "tag", "location"))
-        known = exposed.withColumnRenamed("exposed_from", "known_from")
-        frontier = persist_table(found.join(known, ["kind", "id"], "left")
-                                 .filter("known_from IS NULL OR exposed_from < known_from").drop("known_from"), "frontier")
-        exposed = persist_table(exposed.unionByName(frontier).groupBy("kind", "id").agg(F.min("exposed_from").alias("exposed_from")),
-                                "exposed")
+        # What is known is grouped with what was found, not joined to it: a join could send all of it to the driver each round.
+        known = exposed.select("kind", "id", F.col("exposed_from").alias("known_from"))
+        merged = persist_table(known.unionByName(found, allowMissingColumns=True).groupBy("kind", "id")
+                               .agg(F.min("known_from").alias("known_from"), F.min("exposed_from").alias("exposed_from")), "exposed")
+        frontier = persist_table(merged.filter("exposed_from < known_from OR known_from IS NULL").drop("known_from"), "frontier")
+        exposed = merged.select("kind", "id", F.least("known_from", "exposed_from").alias("exposed_from"))
     return exposed
 
 

@@ -88,6 +88,21 @@ def test_exposure_spreads_forward_in_time_only(spark):
         assert {(r.kind, r.id): r.exposed_from for r in got.collect()} == plain_exposure(rows, "P3", at(50))
 
 
+def test_exposure_joins_only_what_was_newly_reached(spark, monkeypatch):
+    """All that is known so far takes part in no join, so Spark never sends it to the driver for one."""
+    plans, real = {}, tracing.persist_table
+
+    def persist(df, name):
+        plans.setdefault(name, []).append(df._jdf.queryExecution().optimizedPlan().toString())
+        return real(df, name)
+
+    monkeypatch.setattr(tracing, "persist_table", persist)
+    rows = [stay(1, "A", "P", 0, 9), stay(2, "A", "Q", 9), stay(3, "B", "Q", 3)]
+    assert tracing.trace_exposure(table(spark, "movements", rows), "P", at(0)).count() == 4
+    rounds = plans["exposed"][1:] + plans["frontier"]
+    assert len(rounds) > 4 and not any("Join LeftOuter" in plan for plan in rounds)
+
+
 def test_exposure_on_the_tables(spark, odd):
     """Run the job and the plain search over the same movements."""
     columns = ["mov_eartag_no", "mov_location_code", "mov_on_date", "mov_off_date"]
