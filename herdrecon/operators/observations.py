@@ -2,43 +2,52 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdrecon.functions.codes import is_yes
 from herdrecon.functions.times import HOUR, SECOND, epoch_micros
-from herdrecon.operators.animals import observed, registered
+from herdrecon.operators.animals import observed
 from herdrecon.operators.inspections import area_office_codes, effort_hours
 
 #: Log2 of a sketch's registers. Its standard error is then 0.8%.
 SKETCH_SIZE = 14
 
+#: Characters in a block of an ear tag. Longer blocks need fewer rows, but more tags are equal without one.
+CUT = 4
+
 
-def _spellings(tags: DataFrame, name: str) -> DataFrame:
-    """A hash of each tag and of each way to leave out one of its characters, with its inspection."""
-    shorter = F.expr(f"transform(sequence(1, length({name})), i -> concat(left({name}, i - 1), substring({name}, i + 1)))")
-    ways = F.array_distinct(F.concat(F.array(name), shorter))
-    return tags.select("iad_i_id", name, F.explode(ways).alias("way")).withColumn("way", F.xxhash64("iad_i_id", "way"))
+def _cuts(tags: DataFrame, name: str, size: int) -> DataFrame:
+    """For each multiple of ``CUT``: what is left (``rest``) once ``size`` characters are cut out there (``cut``)."""
+    part = F.expr(f"transform(sequence(0, length({name}), {CUT}), i -> struct(i AS at, "
+                  f"concat(left({name}, i), substring({name}, i + {size + 1})) AS rest, substring({name}, i + 1, {size}) AS cut))")
+    return tags.withColumn("part", F.explode(part)).select("*", "part.*").drop("part")
 
 
 def near_ear_tags(animals: DataFrame) -> DataFrame:
     """Observed tags that the inspection's registered list lacks, with registered tags one character away.
 
-    Two tags that differ in one character are equal once it is left out of both, or of the longer one. So tags
-    meet in a join on their shortened spellings, however large the inspection is, and candidates are then
-    compared exactly. ``taken`` says that the registered tag was observed as well.
+    The character that differs lies in one block of ``CUT`` characters of the registered tag, and the observed tag
+    has as many characters there, one more or one less. Without them the two are equal. So tags meet in a join on
+    what is left of them, however large the inspection is, and candidates are then compared exactly. Only the few
+    unknown tags are cut in all three ways; a registered tag has one row for each of its blocks.
+    ``taken`` says that the registered tag was observed as well.
     """
-    tag = F.col("iad_eartag_no")
-    seen = observed(animals).filter(tag.isNotNull()).select("iad_id", "iad_i_id", tag.alias("observed_tag"))
-    listed = registered(animals).filter(tag.isNotNull()).select("iad_i_id", tag.alias("registered_tag")).distinct()
-    distinct = seen.select("iad_i_id", "observed_tag").distinct()
-    unknown = distinct.join(listed.withColumnRenamed("registered_tag", "observed_tag"), ["iad_i_id", "observed_tag"], "left_anti")
-    near = (_spellings(unknown, "observed_tag").join(_spellings(listed, "registered_tag"), ["iad_i_id", "way"])
+    tags = animals.filter("iad_eartag_no IS NOT NULL AND iad_direction IN ('FROM', 'TO')")
+    lists = (tags.groupBy("iad_i_id", F.col("iad_eartag_no").alias("tag"))
+             .agg(F.max(F.col("iad_direction") == "FROM").alias("observed"), F.max(F.col("iad_direction") == "TO").alias("registered")))
+    unknown = lists.filter("NOT registered").select("iad_i_id", F.col("tag").alias("observed_tag"))
+    listed = lists.filter("registered").select("iad_i_id", F.col("tag").alias("registered_tag"), F.col("observed").alias("taken"))
+    shortened = reduce(DataFrame.unionByName, [_cuts(unknown, "observed_tag", size).drop("cut") for size in (CUT - 1, CUT, CUT + 1)])
+    # The registered tag is put together again after the join, so its rows carry each character once.
+    near = (shortened.join(_cuts(listed, "registered_tag", CUT).drop("registered_tag"), ["iad_i_id", "at", "rest"])
+            .withColumn("registered_tag", F.expr("concat(left(rest, at), cut, substring(rest, at + 1))"))
             .filter(F.levenshtein("observed_tag", "registered_tag") == 1)
-            .select("iad_i_id", "observed_tag", "registered_tag").distinct())
-    taken = distinct.select("iad_i_id", F.col("observed_tag").alias("registered_tag"), F.lit(True).alias("taken"))
-    return (near.join(taken, ["iad_i_id", "registered_tag"], "left").join(seen, ["iad_i_id", "observed_tag"])
-            .select("iad_id", "iad_i_id", "observed_tag", "registered_tag", F.coalesce("taken", F.lit(False)).alias("taken")))
+            .select("iad_i_id", "observed_tag", "registered_tag", "taken").distinct())
+    seen = observed(animals).select("iad_id", "iad_i_id", F.col("iad_eartag_no").alias("observed_tag"))
+    return near.join(seen, ["iad_i_id", "observed_tag"]).select("iad_id", "iad_i_id", "observed_tag", "registered_tag", "taken")
 
 
 def observation_sessions(animals: DataFrame, gap_seconds: int = 1800) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as _dt
 import random
 
+from pyspark.sql import functions as F
+
 from herdrecon import jobs
 from herdrecon.operators import movements as mo
+from herdrecon.operators import observations as ob
 from herdrecon.plans import tracing
 
 from .conftest import assert_same_rows
@@ -122,3 +125,27 @@ def test_long_lines_and_circles(spark):
     assert got["L0"] == (700, "L700", None, False) and got["L699"] == (1, "L700", None, False)
     assert got["A"] == (0, "A", "gone", False) and got["B"] == (1, "A", "gone", False) and got["F"] == (0, "F", None, False)
     assert all(got[t] == (None, None, None, True) for t in ("C1", "C2", "D", "E")) and None not in got
+
+
+def test_near_tags_of_any_length(spark):
+    """Every edit at every place, in tags of odd and even lengths and with characters beyond ASCII."""
+    listed = ["UK123456700123", "UK12345670012", "ABCDEFGH", "ABCDé🐄G", "abc", "a"]
+    edits = {t[:i] + new + t[i + cut:] for t in listed for i in range(len(t) + 1) for new, cut in (("x", 1), ("x", 0), ("", 1))}
+    seen = sorted(edits - {*listed, ""}) + ["UK214356700123", "ABCDEF"]
+    rows = [animal(i, "TO", tag=t) for i, t in enumerate(listed)] + [animal(100 + i, "FROM", tag=t) for i, t in enumerate(seen)]
+
+    def near(a: str, b: str) -> bool:
+        a, b = sorted((a, b), key=len)
+        return any(a[:i] == b[:i] and a[i + (len(a) == len(b)):] == b[i + 1:] for i in range(len(b)))
+
+    got = {(r.observed_tag, r.registered_tag) for r in ob.near_ear_tags(table(spark, "animals", rows)).collect()}
+    assert got == {(a, b) for a in seen for b in listed if near(a, b)} and len(got) > 100
+
+
+def test_a_registered_tag_is_compared_through_few_rows(spark, monkeypatch):
+    """One row for each block of a tag, not one for each of its characters."""
+    plans, explode = [], F.explode
+    monkeypatch.setattr(ob.F, "explode", lambda c: plans.append(c) or explode(c))
+    ob.near_ear_tags(table(spark, "animals", []))
+    tag = spark.createDataFrame([(1, "UK123456700123", "UK123456700123")], "iad_i_id long, registered_tag string, observed_tag string")
+    assert min(tag.select(F.size(c)).first()[0] for c in plans if "registered_tag" in str(c)) <= 5
