@@ -75,6 +75,8 @@ class ExtractRun:
     recovered: str | None = None
     errors: DataFrame | None = None
     metrics_table: DataFrame | None = None
+    #: The animal rows of the claimed inspections, as written for the reports.
+    animals: DataFrame | None = None
 
 
 ERROR_LOG_SCHEMA = T.StructType([
@@ -285,7 +287,7 @@ def returns_extract_run(tables: Tables, ctx: RunContext | None = None, out_dir:
     state = qo.RunState(state.queue, state.ledger, manifest)
     clock.record("manifest", t0, len(FILE_KINDS) * min(batches or 1, -(-waiting // ctx.batch_size)))
     return ExtractRun(summary.select(*SUMMARY_COLUMNS), state, file_ref, paths, clock, recovered, errors,
-                      persist_table(clock.table(spark), "run_metrics"))
+                      persist_table(clock.table(spark), "run_metrics"), batch.animals)
 
 
 @dataclass

@@ -287,7 +287,9 @@ def drain(tables: Tables, log: StateLog, commit: Commit, ctx: RunContext, merged
             return commit
         commit = log.commit(commit, merged_batch, open_queue=run.state.queue.unionByName(held),
                             manifest=run.state.manifest)
-        acked = pl.acknowledge_delivery(run_tables.with_state(inspection_queue=run.state.queue), None, ctx.run_ts)
+        # Only claimed inspections are acknowledged, and the run has already picked out their animals.
+        acked = pl.acknowledge_delivery(run_tables.with_state(inspection_queue=run.state.queue, animals=run.animals),
+                                        None, ctx.run_ts)
         held_open, held_done = settle_held_rows(held, acked.state.queue, run.file_ref)
         # The acknowledged queue was read from the open rows, so its completed rows are exactly the ones
         # this acknowledgement completed.

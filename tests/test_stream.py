@@ -240,3 +240,15 @@ def test_many_batches_take_few_runs(spark, sf0001, tmp_path, monkeypatch):
     files = [f"{run.paths[r['file_type']]}/file_name={r['file_name']}" for run in runs for r in run.summary.collect()]
     assert len(files) >= 3 * len(_expected_ids(spark, sf0001)) > 30 and all(map(os.path.isdir, files))
     assert len(runs) <= 4
+
+
+def test_acknowledgement_reads_only_the_animals_of_its_run(spark, odd, tmp_path, monkeypatch):
+    real, read = pl.acknowledge_delivery, []
+    monkeypatch.setattr(pl, "acknowledge_delivery", lambda tables, *args: read.extend(tables["animals"].inputFiles()) or real(tables, *args))
+    inc.incremental_returns(spark, odd, CTX, stream_root=str(tmp_path))
+    animals = load_tables(spark, odd)["animals"]
+    assert read and not set(read) & set(animals.inputFiles())
+    # Inspections without animals are delivered as well, but without an animal file.
+    added = _new_deliveries(spark, odd, str(tmp_path))
+    with_animals = {r[0] for r in animals.select("iad_i_id").distinct().collect()}
+    assert {i for i, kind, *_ in added if kind == "A"} == {i for i, *_ in added} & with_animals
