near_ear_tags: compare tags by every second character

Symptom: finding misread ear tags shuffled far more than the animals table holds, because each registered tag was sent four times and the tag lists were built twice.
Evidence: over 1,937,792 animal rows, 149 MB of shuffle was written and 176 MB read; 84 MB of it were the four rows of each registered tag.
Fix: two tags one character apart share every second character, so a registered tag needs two rows. Unknown tags are looked up only among the tag lengths their inspection has, and both lists come from one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 454 -> 454 s, shuffle 1.68 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.19 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 1007 -> 273 MB; at 6 GB of input CPU 1700 -> 1210 s, shuffle 10.19 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.14 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 1309 -> 772 MB; with hot keys, at 1 GB of input CPU 636 -> 513 s, shuffle 2.79 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.21 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 1107 -> 289 MB.

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdrecon.functions.codes import is_yes
@@ -15,35 +13,45 @@ from herdrecon.operators.inspections import area_office_codes, effort_hours
 #: Log2 of a sketch's registers. Its standard error is then 0.8%.
 SKETCH_SIZE = 14
 
-#: Characters in a block of an ear tag. Longer blocks need fewer rows, but more tags are equal without one.
-CUT = 4
+
+def _halves(tag: Column) -> list[Column]:
+    """A tag's first, third, fifth ... characters, and those between them."""
+    return [F.regexp_replace(tag, "(?s)(.).?", "$1"), F.regexp_replace(tag, "(?s).(.?)", "$1")]
 
 
-def _cuts(tags: DataFrame, name: str, size: int) -> DataFrame:
-    """For each multiple of ``CUT``: what is left (``rest``) once ``size`` characters are cut out there (``cut``)."""
-    part = F.expr(f"transform(sequence(0, length({name}), {CUT}), i -> struct(i AS at, "
-                  f"concat(left({name}, i), substring({name}, i + {size + 1})) AS rest, substring({name}, i + 1, {size}) AS cut))")
-    return tags.withColumn("part", F.explode(part)).select("*", "part.*").drop("part")
+def _misread_halves() -> Column:
+    """Halves that ``observed_tag`` shares with tags of ``length`` characters that are one character away; else NULL.
+
+    A character that was replaced leaves the half without it as it is. Where one is missing, any character is put in
+    its place and the half without it is taken. Where there is one too many, both halves are right once it is gone.
+    """
+    tag, size = F.col("observed_tag"), F.length("observed_tag")
+    cut = lambda i, filler, skipped: F.concat(F.substring(tag, F.lit(1), i), F.lit(filler), F.substring(tag, i + 1 + skipped, size))
+    added = F.transform(F.sequence(F.lit(0), size), lambda i: F.when(i % 2 == 0, _halves(cut(i, "?", 0))[1]).otherwise(_halves(cut(i, "?", 0))[0]))
+    removed = F.transform(F.sequence(F.lit(0), size - 1), lambda i: _halves(cut(i, "", 1))[0])
+    return (F.when(F.col("length") == size, F.array(*_halves(tag))).when(F.col("length") == size + 1, added)
+            .when(F.col("length") == size - 1, removed))
 
 
 def near_ear_tags(animals: DataFrame) -> DataFrame:
     """Observed tags that the inspection's registered list lacks, with registered tags one character away.
 
-    The character that differs lies in one block of ``CUT`` characters of the registered tag, and the observed tag
-    has as many characters there, one more or one less. Without them the two are equal. So tags meet in a join on
-    what is left of them, however large the inspection is, and candidates are then compared exactly. Only the few
-    unknown tags are cut in all three ways; a registered tag has one row for each of its blocks.
+    Two such tags have every second character in common, counted from the first or the second, once a missing or
+    surplus character is made up for. So tags meet in a join on these halves, however large the inspection is, and
+    candidates are then compared exactly. A registered tag has one row for each half. An unknown tag is only
+    looked up among lengths that the inspection's registered tags have.
     ``taken`` says that the registered tag was observed as well.
     """
     tags = animals.filter("iad_eartag_no IS NOT NULL AND iad_direction IN ('FROM', 'TO')")
+    # 1: observed, 2: registered, 3: both. As one column, it is shuffled once for unknown and registered tags.
     lists = (tags.groupBy("iad_i_id", F.col("iad_eartag_no").alias("tag"))
-             .agg(F.max(F.col("iad_direction") == "FROM").alias("observed"), F.max(F.col("iad_direction") == "TO").alias("registered")))
-    unknown = lists.filter("NOT registered").select("iad_i_id", F.col("tag").alias("observed_tag"))
-    listed = lists.filter("registered").select("iad_i_id", F.col("tag").alias("registered_tag"), F.col("observed").alias("taken"))
-    shortened = reduce(DataFrame.unionByName, [_cuts(unknown, "observed_tag", size).drop("cut") for size in (CUT - 1, CUT, CUT + 1)])
-    # The registered tag is put together again after the join, so its rows carry each character once.
-    near = (shortened.join(_cuts(listed, "registered_tag", CUT).drop("registered_tag"), ["iad_i_id", "at", "rest"])
-            .withColumn("registered_tag", F.expr("concat(left(rest, at), cut, substring(rest, at + 1))"))
+             .agg(F.bit_or(F.when(F.col("iad_direction") == "FROM", 1).otherwise(2)).alias("lists")))
+    unknown = lists.filter("lists = 1").select("iad_i_id", F.col("tag").alias("observed_tag"))
+    listed = lists.filter("lists > 1").select("iad_i_id", F.col("tag").alias("registered_tag"), (F.col("lists") == 3).alias("taken"))
+    lengths = listed.select("iad_i_id", F.length("registered_tag").alias("length")).distinct()
+    sought = (unknown.join(lengths, "iad_i_id")
+              .select("iad_i_id", "observed_tag", F.explode(F.array_distinct(_misread_halves())).alias("half")))
+    near = (sought.join(listed.withColumn("half", F.explode(F.array(*_halves(F.col("registered_tag"))))), ["iad_i_id", "half"])
             .filter(F.levenshtein("observed_tag", "registered_tag") == 1)
             .select("iad_i_id", "observed_tag", "registered_tag", "taken").distinct())
     seen = observed(animals).select("iad_id", "iad_i_id", F.col("iad_eartag_no").alias("observed_tag"))

@@ -142,10 +142,20 @@ def test_near_tags_of_any_length(spark):
     assert got == {(a, b) for a in seen for b in listed if near(a, b)} and len(got) > 100
 
 
+def test_repeated_and_missing_tags_near_registered_ones(spark):
+    """Each observed row has its own result; rows without a tag, inspection or known direction have none."""
+    rows = [animal(1, "TO", tag="AB1"), animal(2, "TO", tag="AB1"), animal(3, "FROM", tag="AB2"), animal(4, "FROM", tag="AB2"),
+            animal(5, "FROM", tag=None), animal(6, "TO", tag=None), animal(7, "FROM", tag=""), animal(8, "OTHER", tag="AB3"),
+            animal(9, "FROM", tag="AB4", i_id=2), animal(10, "FROM", tag="AB5", i_id=None), animal(11, "TO", tag="AB6", i_id=None),
+            animal(12, "TO", tag="A\n2"), animal(13, "FROM", tag="A\n2")]
+    got = sorted(tuple(r) for r in ob.near_ear_tags(table(spark, "animals", rows)).collect())
+    assert got == [(i, 1, "AB2", tag, taken) for i in (3, 4) for tag, taken in (("A\n2", True), ("AB1", False))]
+
+
 def test_a_registered_tag_is_compared_through_few_rows(spark, monkeypatch):
-    """One row for each block of a tag, not one for each of its characters."""
+    """One row for each half of a tag, not one for each of its blocks or characters."""
     plans, explode = [], F.explode
     monkeypatch.setattr(ob.F, "explode", lambda c: plans.append(c) or explode(c))
     ob.near_ear_tags(table(spark, "animals", []))
     tag = spark.createDataFrame([(1, "UK123456700123", "UK123456700123")], "iad_i_id long, registered_tag string, observed_tag string")
-    assert min(tag.select(F.size(c)).first()[0] for c in plans if "registered_tag" in str(c)) <= 5
+    assert min(tag.select(F.size(c)).first()[0] for c in plans if "registered_tag" in str(c)) == 2

@@ -69,3 +69,22 @@ def test_code_filters_reach_the_scan(spark, sf001, capsys):
     for name, column, value in (("animals", "iad_direction", "FROM"), ("delivery_ledger", "bcr_file_type", "H")):
         tables[name].filter(F.col(column) == value).explain()
         assert f"EqualTo({column},{value})" in capsys.readouterr().out
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins as they are planned between large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_unknown_and_registered_tags_share_one_shuffle(spark, sf0001, no_broadcast):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = "\n".join(_plan_lines(jobs.near_ear_tags(spark, sf0001)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "ReusedExchange" in plan
+    assert plan.count("FileScan parquet") == 2
