@@ -45,14 +45,8 @@ def holding_counts(inspections: DataFrame, animals: DataFrame, findings: DataFra
                .agg(F.max(present & is_yes(F.col("iad_animal_seen"))).alias("seen_present"),
                     F.max(~present & is_yes(F.col("iad_records_seen"))).alias("gone_checked"),
                     F.max(~present).alias("gone")))
-    per_tag = flag_matches(per_tag, deleted_findings(findings), "deleted")
-    unwaived = (unwaived_findings(findings)
-                .select(F.col("cir_i_id").alias("_u_i_id"), F.col("cir_bov_eartag").alias("_u_tag"))
-                .distinct())
-    per_tag = (per_tag.join(unwaived, (per_tag["iad_i_id"] == unwaived["_u_i_id"])
-                            & (per_tag["iad_eartag_no"] == unwaived["_u_tag"]), "left")
-               .withColumn("unwaived", F.col("_u_i_id").isNotNull())
-               .drop("_u_i_id", "_u_tag"))
+    per_tag = flag_matches(per_tag, deleted_findings(findings), "deleted",
+                           anywhere={"unwaived": unwaived_findings(findings)})
     tagged = F.col("iad_eartag_no").isNotNull()
     kept = ~F.col("deleted")
     counts = (per_tag.groupBy(F.col("iad_i_id").alias("i_id"), F.col("iad_location_code").alias("location_code"))

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from herdrecon import jobs
+from herdrecon.operators.holdings import holding_counts
 from herdrecon.sources.tables import load_tables
 
 QUERIES = [
@@ -80,6 +81,14 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_counted_tags_are_shuffled_for_one_join_with_findings(spark, sf0001, no_broadcast):
+    t = load_tables(spark, sf0001)
+    counts = holding_counts(t["inspections"], t["animals"], t["findings"], None)
+    nodes = counts._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    assert len([n for n in nodes if re.match(r"\(\d+\) Exchange\n", n.strip()) and "seen_present" in n]) == 1
+
+
 def test_unknown_and_registered_tags_share_one_shuffle(spark, sf0001, no_broadcast):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

@@ -172,6 +172,18 @@ def test_combined_rate_needs_all_four_groups(spark):
     assert (r["rate_seen"], r["rate_all"]) == (58, 0)
 
 
+def test_findings_count_an_animal_once_and_without_a_tag_never(spark):
+    """Repeated findings, findings at any or another location, and animals or findings without a tag."""
+    tags = ["A", "B", "C", "D", None, None]
+    rows = [animal(k + 1, "FROM", seq=k, tag=t) for k, t in enumerate(tags)] + [animal(9, "FROM", tag="A", loc=None)]
+    fnd = [finding("DEL", tag="A"), finding("DEL", tag="A"), finding("DEL", tag="B", loc=None), finding("DEL", tag="B", loc=None),
+           finding("DEL", tag="B"), finding("DEL", tag="C", loc="other"), finding("FM", tag="A"), finding("FM", tag="A", loc=None),
+           finding("FM", tag="D", loc="other"), finding("FM", tag=None), finding("DEL", tag=None, loc=None)]
+    t = make_tables(spark, animals=rows, findings=fnd)
+    got = {tuple(r) for r in ho.holding_counts(t["inspections"], t["animals"], t["findings"], None).collect()}
+    assert got == {(1, "100000001", True, 2, 0, 2, 0), (1, None, True, 1, 0, 1, 0)}
+
+
 def test_enqueue_and_dequeue_outcomes(spark):
     t = make_tables(spark, packs=[{"ipbd_id": 1, "ipbd_i_id": i} for i in (2, 3, 4)],
                     delivery_ledger=[{"bcr_i_id": 2, "bcr_file_type": "I", "bcr_file_ref": "1"}],
